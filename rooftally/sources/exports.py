@@ -1,0 +1,139 @@
+"""Raw CSV exports: files that each bring their own header, column order and line ends.
+
+Exports come as a folder of CSV files, or packed into a Parquet table with one delivery per row.
+In a folder, a file at `.../file_id=<number>/<name>` has that id. Any other file gets a hash of its
+path, and in both cases it counts as having arrived when it was last modified.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rooftally.functions import csv_text
+from rooftally.operators.fields import null_missing_marks
+from rooftally.operators.reshape import evaluate_once, named
+from rooftally.schema import ADVERT_COLUMNS, DELIVERIES, EXPORT_HEADERS, FILE_ID, ROW_ID
+from rooftally.session import WHOLE_FILE_BYTES, size_limit
+from rooftally.sources.tables import holds_parquet, read_table
+
+RECORD_IDS = (FILE_ID, ROW_ID)
+
+_DELIVERY = (FILE_ID, "file_name", "arrived_at")
+_BLOCK_LINES = 5_000
+
+
+def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """One row per export, from a folder of CSV files or from a packed table."""
+    if holds_parquet(spark, location):
+        return read_table(spark, location, DELIVERIES)
+    return as_deliveries(spark.read.load(location, "binaryFile", recursiveFileLookup=True))
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """The rows of Spark's `binaryFile` source in the layout of a packed table."""
+    given_id = F.regexp_extract("path", rf"/{FILE_ID}=(-?[0-9]+)/", 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(given_id, F.xxhash64("path")).alias(FILE_ID),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
+def arrived_before(moment: datetime) -> Column:
+    """Whether a delivery arrived before a wall-clock time, whatever the session's time zone."""
+    return F.col("arrived_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    """Deliveries as evenly spread blocks of whole records, each with its file's header.
+
+    Parsing costs far more than moving the text, and deliveries differ widely in size.
+    """
+    text = F.col("text")
+    is_large = F.octet_length(text) > size_limit(deliveries.sparkSession, WHOLE_FILE_BYTES)
+    blocks = F.when(is_large, csv_text.split_blocks(text, _BLOCK_LINES)).otherwise(F.array(text))
+    return (
+        deliveries.select(*_DELIVERY, csv_text.without_byte_order_mark(F.col("csv_text")).alias("text"))
+        .withColumn("header", csv_text.first_record(text))
+        .select(*_DELIVERY, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .repartition(FILE_ID, "block_no")
+    )
+
+
+def _records(deliveries: DataFrame) -> DataFrame:
+    """One row per record, the header included: its text, its `fields` and its file's layout."""
+    names = F.col("names")
+    positions = (F.array_position(names, header).cast("int") - 1 for header in EXPORT_HEADERS)
+    layout = {
+        "column_count": F.size(names),
+        "has_index": names[0] == "",
+        "positions": F.array(*positions),
+    }
+    records = F.posexplode_outer(csv_text.split_records(F.col("block"))).alias("place", "record")
+    return (
+        _blocks(deliveries)
+        .withColumn("names", F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote))
+        .withColumns(layout)
+        .select(*_DELIVERY, *layout, "block_no", records)
+        .withColumn("record_no", F.col("block_no").cast("long") * _BLOCK_LINES + F.col("place"))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .transform(evaluate_once, ["fields"])
+    )
+
+
+def parse_exports(deliveries: DataFrame) -> DataFrame:
+    """One row per record under the clean column names, all as text, with missing marks null.
+
+    Absent fields are null. A record that can't be trusted has a `problem`, and keeps its whole
+    text in `record`. `row_id` is the export's index column, or follows file order without one.
+    Works on streams too.
+    """
+    fields = F.col("fields")
+    index = csv_text.unquote(fields[0]).try_cast("bigint")
+    problem = F.when(F.size(fields) > F.col("column_count"), "too_many_fields").when(
+        F.col(ROW_ID).isNull(), "unreadable_index"
+    )
+    quoted = {name: F.get(fields, F.col("positions")[at]) for at, name in enumerate(ADVERT_COLUMNS)}
+    return (
+        _records(deliveries)
+        .where(F.col("record_no") > 0)
+        .withColumn(ROW_ID, F.when(F.col("has_index"), index).otherwise(F.col("record_no") - 1))
+        .withColumns({**quoted, "problem": problem})
+        .select(
+            *_DELIVERY,
+            ROW_ID,
+            *named({name: csv_text.unquote(F.col(name)) for name in ADVERT_COLUMNS}),
+            "problem",
+            F.when(F.col("problem").isNotNull(), F.col("record")).alias("record"),
+        )
+        .transform(null_missing_marks, ADVERT_COLUMNS)
+    )
+
+
+def accepted_records(parsed: DataFrame, *also: str) -> DataFrame:
+    """The readable records of `parse_exports`, after any of its other columns that are asked for."""
+    return parsed.where(F.col("problem").isNull()).select(*also, *RECORD_IDS, *ADVERT_COLUMNS)
+
+
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The records of `parse_exports` that belong in quarantine."""
+    rejected = parsed.where(F.col("problem").isNotNull())
+    return rejected.select(FILE_ID, "file_name", ROW_ID, "problem", "record")
+
+
+def audit_exports(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's shape: its columns, its records, and how many are too short or too long."""
+    is_data, surplus = F.col("record_no") > 0, F.size("fields") - F.col("column_count")
+    damaged = F.col("short_records") + F.col("long_records")
+    return (
+        _records(deliveries)
+        .groupBy(FILE_ID, "file_name", "column_count")
+        .agg(
+            F.count_if(is_data).alias("record_count"),
+            F.count_if(is_data & (surplus < 0)).alias("short_records"),
+            F.count_if(is_data & (surplus > 0)).alias("long_records"),
+        )
+        .withColumn("is_sound", (F.col("record_count") > 0) & (damaged == 0))
+    )
