@@ -22,24 +22,24 @@ BILLIONS, MILLIONS, DONG = "tỷ/m²", "triệu/m²", "đ/m²"
 def parse_decimal(text: Column) -> Column:
     """The number in a text with a decimal comma or dot, or null if it holds anything else."""
     dotted = F.replace(text, F.lit(","), F.lit("."))
-    return F.get(F.regexp_extract_all(dotted, F.lit(_DECIMAL_NUMBER)), 0).try_cast("double")
+    return F.nullif(F.regexp_extract(dotted, _DECIMAL_NUMBER, 1), F.lit("")).try_cast("double")
 
 
-def finite(number: Column) -> Column:
-    """Null for infinity and NaN, else the number."""
-    return F.when(F.abs(number) < math.inf, number)
+def _unless_infinite(number: Column) -> Column:
+    # Unlike `when`, `nullif` evaluates its costly argument only once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_quantity(text: Column, unit: str) -> Column:
     """A count or size such as "46,5 m²" as a number. A dot is a decimal mark here."""
-    return finite(parse_decimal(remove(text, unit)))
+    return _unless_infinite(parse_decimal(remove(text, unit)))
 
 
 def parse_unit_price(text: Column) -> Column:
     """A price such as "0,12 tỷ/m²" in millions per square metre. A dot groups thousands here."""
     lowered = F.lower(text)
     factor = F.when(lowered.contains(BILLIONS), 1e3).when(lowered.contains(DONG), 1e-6).otherwise(1)
-    return finite(parse_decimal(remove(lowered, BILLIONS, MILLIONS, DONG, ".")) * factor)
+    return _unless_infinite(parse_decimal(remove(lowered, BILLIONS, MILLIONS, DONG, ".")) * factor)
 
 
 def within(number: Column, bounds: Bounds) -> Column:

@@ -19,7 +19,7 @@ WHITE_SPACE = (
 
 def null_if_missing(text: Column) -> Column:
     """Null for a missing mark, else the text as it is."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_MARKS))) == 0, text)
 
 
 def trim(text: Column) -> Column:
@@ -35,5 +35,6 @@ def remove(text: Column, *words: str) -> Column:
 
 
 def digest(*columns: str) -> Column:
-    """A 32-byte stand-in for the values of several columns, in which null differs from any text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    """A 32-byte stand-in for several text columns. Their lengths mark borders and nulls."""
+    lengths = F.array(*map(F.octet_length, columns)).cast("string")
+    return F.unhex(F.sha2(F.concat_ws("", lengths, *columns), 256))

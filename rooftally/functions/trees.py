@@ -7,6 +7,7 @@ operations rather than a walk down each tree (after Lucchese et al., "QuickScore
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,31 @@ _CHUNK_ROWS = 256
 _Box = tuple[list[float], list[float], float]
 
 
-def _leaf_boxes(tree: Mapping, width: int) -> Iterator[_Box]:
-    pending = [(0, [-np.inf] * width, [np.inf] * width)]
+class Tree(NamedTuple):
+    """A tree's weight, and its nodes as one list per field. Node 0 is the root."""
+
+    tree_weight: float
+    feature_index: Sequence[int | None]
+    threshold: Sequence[float | None]
+    left_child: Sequence[int | None]
+    right_child: Sequence[int | None]
+    leaf_value: Sequence[float | None]
+
+
+def _leaf_boxes(tree: Tree, width: int) -> Iterator[_Box]:
+    pending = [(0, 0, [-np.inf] * width, [np.inf] * width)]
     while pending:
-        position, lower, upper = pending.pop()
-        node = tree["nodes"][position]
-        if node["leaf_value"] is not None:
-            yield lower, upper, node["leaf_value"] * tree["tree_weight"]
+        node, depth, lower, upper = pending.pop()
+        if tree.leaf_value[node] is not None:
+            yield lower, upper, tree.leaf_value[node] * tree.tree_weight
             continue
-        feature, left_upper, right_lower = node["feature_index"], list(upper), list(lower)
-        left_upper[feature] = min(upper[feature], node["threshold"])
-        right_lower[feature] = max(lower[feature], node["threshold"])
-        pending.append((node["left_child"], lower, left_upper))
-        pending.append((node["right_child"], right_lower, upper))
+        if depth >= len(tree.leaf_value):
+            raise ValueError("A tree's nodes form a loop.")
+        feature, left_upper, right_lower = tree.feature_index[node], list(upper), list(lower)
+        left_upper[feature] = min(upper[feature], tree.threshold[node])
+        right_lower[feature] = max(lower[feature], tree.threshold[node])
+        pending.append((tree.left_child[node], depth + 1, lower, left_upper))
+        pending.append((tree.right_child[node], depth + 1, right_lower, upper))
 
 
 def _bit_tables(boxes: Sequence[_Box]) -> tuple[list, list, np.ndarray]:
@@ -50,7 +63,7 @@ def _bit_tables(boxes: Sequence[_Box]) -> tuple[list, list, np.ndarray]:
     return thresholds, leaf_sets, np.pad(values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
 
 
-def _blocks(trees: Sequence[Mapping], width: int) -> list[tuple]:
+def _blocks(trees: Sequence[Tree], width: int) -> list[tuple]:
     """Bit tables for one model. No word is shared by two trees, so a row sets at most one bit."""
     unreachable = ([np.inf] * width, [np.inf] * width, 0.0)
     boxes = []
@@ -62,12 +75,11 @@ def _blocks(trees: Sequence[Mapping], width: int) -> list[tuple]:
 
 
 def ensemble_predictor(
-    spark: SparkSession, models: Mapping[str, Sequence[Mapping]], width: int
+    spark: SparkSession, models: Mapping[str, Sequence[Tree]], width: int
 ) -> Callable[..., Column]:
     """A function from `width` double columns to a struct with each named model's prediction.
 
-    A model is a list of trees, each with a `tree_weight` and its `nodes`. The function is a
-    closure over numpy arrays alone, so executors don't need this package installed.
+    The function is a closure over numpy arrays alone, so executors don't need this package.
     """
     shared = spark.sparkContext.broadcast(
         {name: _blocks(trees, width) for name, trees in models.items()}

@@ -36,7 +36,7 @@ class Encoder:
         lookups = {}
         for name in columns:
             own = mappings.where(F.col("cat_col") == name).drop("cat_col")
-            lookups[name] = Measured(own.toDF(name, "_encoded"), *sizes.get(name, (0, 0)))
+            lookups[name] = Measured(own.toDF(name, encoded_name(name)), *sizes.get(name, (0, 0)))
         return cls(mappings, prior, lookups)
 
     def known_values(self, column: str) -> Measured:
@@ -46,16 +46,15 @@ class Encoder:
 
     def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add `<column>_encoded` per category, and `fallback_count`: how many took the prior."""
-        prior, found = F.lit(self.prior).cast("double"), F.col("_encoded")
-        fallbacks = F.col("fallback_count") + found.isNull().cast("int")
-        rows = rows.withColumn("fallback_count", F.lit(0))
-        for name in columns or self.lookups:
-            rows = (
-                attach(rows, self.lookups[name], [name])
-                .withColumns({encoded_name(name): F.coalesce(found, prior), "fallback_count": fallbacks})
-                .drop("_encoded")
-            )
-        return rows
+        names = list(columns or self.lookups)
+        targets = [encoded_name(name) for name in names]
+        rows = rows.drop(*targets)
+        for name in names:
+            rows = attach(rows, self.lookups[name], [name])
+        prior = F.lit(self.prior).cast("double")
+        fallbacks = F.expr(" + ".join(f"int(`{target}` IS NULL)" for target in targets))
+        filled = {target: F.coalesce(target, prior) for target in targets}
+        return rows.withColumns({**filled, "fallback_count": fallbacks})
 
 
 def label_totals(listings: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:

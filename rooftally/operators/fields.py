@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import parse_quantity, parse_unit_price, round_to_int
 from rooftally.functions.text import null_if_missing, remove, trim
-from rooftally.operators.reshape import evaluate_once
 from rooftally.schema import ADDRESS, AREA, BEDROOMS, DISTRICT, FLOORS, PRICE, STREET, WARD
 
 # The words for "urban district" and "urban ward".
@@ -76,7 +75,7 @@ def convert_numbers(frame: DataFrame) -> DataFrame:
 
 def convert_fields(frame: DataFrame) -> DataFrame:
     """Convert the places and numbers of raw listings whose missing marks are already null."""
-    return convert_locations(evaluate_once(convert_numbers(frame), NUMBER_COLUMNS))
+    return convert_locations(convert_numbers(frame))
 
 
 def round_counts(frame: DataFrame, columns: Sequence[str] = (FLOORS, BEDROOMS)) -> DataFrame:

@@ -1,7 +1,9 @@
 """The quote form as tables: the choices it offers, its defaults and its checks."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,11 @@ from rooftally.operators.encoding import Encoder
 from rooftally.operators.fields import null_empty_text
 from rooftally.operators.lookup import Measured, attach, store_measured
 from rooftally.operators.ranks import number_rows, running_totals
+from rooftally.operators.reshape import named
 from rooftally.schema import AREA, CATEGORIES, DISTRICT, FLOORS, HOUSING_TYPE, LEGAL_PAPER, WARD
-from rooftally.session import BROADCAST_BYTES, size_limit
 from rooftally.settings import FormRules
 
 LISTED_CHOICES = (HOUSING_TYPE, LEGAL_PAPER)
-CHECKS = ("location_ok", "type_ok", "legal_ok", "size_ok")
 
 
 def known_wards(listings: DataFrame) -> DataFrame:
@@ -76,17 +77,18 @@ class QuoteForm:
             flagged = choices.covering(choices.frame.withColumn(flag, F.lit(True)))
             checked = attach(checked, flagged, choices.frame.columns)
         size_ok = (F.col(AREA) >= self.rules.min_area) & (F.col(FLOORS) >= self.rules.min_floors)
-        flags = {**{flag: F.col(flag).isNotNull() for flag in offered}, "size_ok": size_ok}
-        return checked.withColumns(flags).withColumn("is_valid", F.least(*CHECKS))
+        flags = {**{flag: F.isnotnull(flag) for flag in offered}, "size_ok": size_ok}
+        is_valid = reduce(operator.and_, flags.values())
+        return checked.select(*requests.columns, *named({**flags, "is_valid": is_valid}))
 
     def every_choice(self) -> DataFrame:
         """A default-sized request for each ward, housing type and legal status on offer.
 
         Each ward's row is expanded in place by the two option lists, so nothing is joined.
         """
+        if not (self.types.fits_broadcast and self.legal_papers.fits_broadcast):
+            raise ValueError("The bundle lists too many housing types or legal statuses for a form.")
         requests = self.wards.frame
-        if self.types.size + self.legal_papers.size > size_limit(requests.sparkSession, BROADCAST_BYTES):
-            raise ValueError("The bundle lists too many housing types and legal statuses for a form.")
         requests = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
         for name, choices in zip(LISTED_CHOICES, (self.types, self.legal_papers)):
             options = choices.frame.agg(F.collect_list(name)).scalar()

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.lookup import Measured, attach, store_measured
-from rooftally.operators.quantiles import exact_quantiles
+from rooftally.operators.quantiles import with_median
 from rooftally.schema import DISTRICT, SEGMENT
 
 # The name and keys of each level, from the narrowest to the whole table.
 LEVELS = {"group": SEGMENT, "district": (DISTRICT,), "table": ()}
+GIVEN = "given"
 
 
 def source_name(column: str) -> str:
@@ -34,13 +35,13 @@ def impute_median_cascade(
         frame.select(*keys, *(F.col(name).cast("double") for name in columns))
         .unpivot(keys, None, "column_name", "value")
         .groupBy("column_name", *keys, "value")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("row_count"))
     )
     fills = _fill_gaps(counts, levels)
     for name in columns:
         own = fills.frame.where(F.col("column_name") == name)
         lookup = own.select(*keys, F.col("value").alias("_fill"), F.col("source").alias("_level"))
-        source = F.when(F.col(name).isNotNull(), "given").otherwise(F.col("_level"))
+        source = F.when(F.isnotnull(name), GIVEN).otherwise(F.col("_level"))
         frame = (
             attach(frame, fills.covering(lookup), keys)
             .withColumns({name: F.coalesce(name, "_fill"), source_name(name): source})
@@ -51,17 +52,13 @@ def impute_median_cascade(
 
 def _fill_gaps(counts: Measured, levels: Mapping[str, Sequence[str]]) -> Measured:
     """The histogram's null rows, each with the `value` it gets and that value's `source`."""
-    has_value = F.col("value").isNotNull()
-    gaps = counts.frame.where(~has_value).withColumn("source", F.lit(None).cast("string"))
-    for level, level_keys in levels.items():
-        keys = ["column_name", *level_keys]
-        known = counts.frame.unionByName(gaps.drop("source")).where(has_value)
-        medians = exact_quantiles(counts.covering(known), keys, {"median": 0.5})
-        source = F.coalesce("source", F.when(F.col("median").isNotNull(), level))
-        filled = store_measured(
-            attach(gaps, counts.covering(medians.drop("value_count")), keys)
+    rows = counts.frame.withColumn("source", F.when(F.isnotnull("value"), GIVEN))
+    weight = F.expr("IF(value IS NULL, 0, row_count)")
+    for level, keys in levels.items():
+        source = F.coalesce("source", F.when(F.isnotnull("median"), level))
+        rows = (
+            with_median(counts.covering(rows.withColumn("weight", weight)), ["column_name", *keys])
             .withColumns({"value": F.coalesce("value", "median"), "source": source})
             .drop("median")
         )
-        gaps = filled.frame
-    return filled
+    return store_measured(rows.where(F.col("source") != GIVEN))

@@ -1,13 +1,14 @@
 """Joining a side table of unknown size onto many rows, some of whose keys may be very common."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, size_limit
-from rooftally.sources.scratch import store
+from rooftally.sources.scratch import store, store_observing
 
 _FIELD_OVERHEAD_BYTES = 16
 # Bounds the broadcast list of common keys. Rarer keys still join, each within one task.
@@ -24,6 +25,18 @@ class Measured:
     rows: int
     size: int
 
+    @property
+    def tasks_needed(self) -> int:
+        return math.ceil(self.rows / size_limit(self.frame.sparkSession, ROWS_PER_TASK))
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self.tasks_needed <= 1
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= size_limit(self.frame.sparkSession, BROADCAST_BYTES)
+
     def covering(self, frame: DataFrame) -> "Measured":
         """The same bounds for a table that is derived from this one and is no larger."""
         return replace(self, frame=frame)
@@ -31,20 +44,19 @@ class Measured:
 
 def size_aggregates(frame: DataFrame) -> list[Column]:
     """The aggregates `rows` and `size` for a table of numbers, texts and arrays of numbers."""
-    row_size = F.lit(_FIELD_OVERHEAD_BYTES * len(frame.columns)).cast("long")
+    parts = [f"{_FIELD_OVERHEAD_BYTES * len(frame.columns)}L"]
     for name, data_type in frame.dtypes:
         if data_type in ("string", "binary"):
-            row_size += F.coalesce(F.octet_length(name), F.lit(0))
+            parts.append(f"coalesce(octet_length(`{name}`), 0)")
         elif data_type.startswith("array"):
-            row_size += F.coalesce(F.array_size(name), F.lit(0)) * _FIELD_OVERHEAD_BYTES
-    return [F.count("*").alias("rows"), F.coalesce(F.sum(row_size), F.lit(0)).alias("size")]
+            parts.append(f"coalesce(array_size(`{name}`), 0) * {_FIELD_OVERHEAD_BYTES}")
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({' + '.join(parts)}), 0) AS size")]
 
 
 def store_measured(frame: DataFrame) -> Measured:
     """Store the frame and measure it in the same pass."""
-    observation = Observation()
-    stored = store(frame.observe(observation, *size_aggregates(frame)))
-    return Measured(stored, **observation.get)
+    stored, measures = store_observing(frame, *size_aggregates(frame))
+    return Measured(stored, **measures)
 
 
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
@@ -53,12 +65,9 @@ def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     The table has one row per key. It is broadcast if its measured size allows. Otherwise both
     sides are shuffled, and each common key is spread over as many tasks as its rows need.
     """
-    keys = list(keys)
-    if table.size <= size_limit(rows.sparkSession, BROADCAST_BYTES):
-        joined = rows.join(F.broadcast(table.frame), keys, "left")
-    else:
-        joined = _salted_join(rows, table.frame, keys)
-    return joined.select(*rows.columns, *(name for name in table.frame.columns if name not in keys))
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.frame), list(keys), "left")
+    return _salted_join(rows, table.frame, list(keys)).drop("_key", "_ways", "_salt")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:

@@ -28,7 +28,7 @@ from rooftally.sources.versions import Versions
 FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
 
 # Fitting runs a job per tree level. With fewer rows than this, a task is mostly overhead.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 16_000
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 Result = TypeVar("Result")

@@ -12,14 +12,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.lookup import Measured, store_measured
+from rooftally.operators.lookup import Measured, attach, store_measured
 from rooftally.operators.ranks import running_totals
+from rooftally.operators.reshape import named
 
 
 def histogram(frame: DataFrame, keys: Sequence[str], column: str) -> Measured:
-    """Each group's distinct non-null values of a column (`value`) and their row counts (`weight`)."""
+    """Each group's distinct non-null values of a column (`value`) and their counts (`weight`)."""
     return store_measured(
-        frame.where(F.col(column).isNotNull())
+        frame.where(F.isnotnull(column))
         .groupBy(*keys, F.col(column).cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
@@ -27,47 +28,56 @@ def histogram(frame: DataFrame, keys: Sequence[str], column: str) -> Measured:
 
 def column_histogram(frame: DataFrame, columns: Sequence[str]) -> Measured:
     """The histograms of several columns from one scan, grouped by `column_name`."""
-    values = frame.select(*(F.col(name).cast("double") for name in columns))
-    return histogram(values.unpivot([], None, "column_name", "value"), ["column_name"], "value")
+    values = frame.unpivot([], list(columns), "column_name", "value")
+    return histogram(values, ["column_name"], "value")
 
 
-def interpolated(probability: float) -> Column:
-    """The quantile at position p * (n - 1) from 0, interpolated linearly between two values."""
-    position = probability * (F.col("total") - 1)
-    below, above = _value_at(F.floor(position) + 1), _value_at(F.ceil(position) + 1)
-    fraction = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+def interpolated(probability: float) -> str:
+    """SQL for the position p * (n - 1) from 0; between two values, the quantile is interpolated."""
+    return f"({float(probability)}D * (total - 1))"
 
 
-def discrete(probability: float) -> Column:
-    """The value at rank ceil(p * n) from 1, in integers so that p * n can't drift past a rank."""
+def discrete(probability: float) -> str:
+    """SQL for the position of rank ceil(p * n), in integers so that it can't drift past a rank."""
     share = Fraction(str(probability))
-    return _value_at(
-        F.expr(f"(total * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    )
+    return f"((total * {share.numerator} + {share.denominator - 1}) div {share.denominator} - 1)"
 
 
-def _value_at(rank: Column) -> Column:
-    return F.min(F.when(F.col("upto") >= rank, F.col("value")))
+def _value_at(position: str, over: str = "") -> Column:
+    """The value at a position of a histogram with running totals, as an aggregate or a window."""
+    below = f"min(IF(upto > floor({position}), value, NULL)) {over}"
+    above = f"min(IF(upto > ceil({position}), value, NULL)) {over}"
+    share = f"({position} - floor({position}))"
+    return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})")
 
 
 def exact_quantiles(
     counts: Measured,
     keys: Sequence[str],
     probabilities: Mapping[str, float],
-    method: Callable[[float], Column] = interpolated,
+    method: Callable[[float], str] = interpolated,
 ) -> DataFrame:
     """One row per group of a histogram: its `value_count` and one column per named probability."""
+    quantiles = {name: _value_at(method(p)) for name, p in probabilities.items()}
     return (
         running_totals(counts, keys, "value", F.col("weight"))
-        .groupBy(*keys)
-        .agg(
-            F.max("total").alias("value_count"),
-            *(method(probability).alias(name) for name, probability in probabilities.items()),
-        )
+        .groupBy(*keys, "total")
+        .agg(*named(quantiles))
+        .withColumnRenamed("total", "value_count")
     )
 
 
+def with_median(counts: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows of a histogram, each with its group's `median`."""
+    if not counts.fits_one_task:
+        medians = exact_quantiles(counts, keys, {"median": 0.5}).drop("value_count")
+        return attach(counts.frame, store_measured(medians), keys)
+    group = ", ".join(f"`{key}`" for key in keys)
+    median = _value_at(interpolated(0.5), f"OVER (PARTITION BY {group})")
+    ranked = running_totals(counts, keys, "value", F.col("weight"))
+    return ranked.withColumn("median", median).drop("upto", "total")
+
+
 def approximate_quantiles(
     frame: DataFrame,
     keys: Sequence[str],

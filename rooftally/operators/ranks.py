@@ -1,13 +1,11 @@
 """Running totals and sorted numbering that never put a large group into one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.lookup import Measured
-from rooftally.session import ROWS_PER_TASK, size_limit
 from rooftally.sources.scratch import store
 
 
@@ -18,13 +16,12 @@ def running_totals(table: Measured, keys: Sequence[str], order_by: str, weight:
     size; each slice is summed by itself and then shifted by the weight of the slices before it.
     """
     frame = table.frame
-    slices = math.ceil(table.rows / size_limit(frame.sparkSession, ROWS_PER_TASK))
-    if slices <= 1:
+    if table.fits_one_task:
         return frame.withColumns(_window_totals(keys, order_by, weight))
 
     # Slice borders come from a sample, so they are fixed by storing before two steps rely on them.
     sliced = store(
-        frame.repartitionByRange(slices, *keys, order_by, F.xxhash64(*frame.columns))
+        frame.repartitionByRange(table.tasks_needed, *keys, order_by, F.xxhash64(*frame.columns))
         .withColumn("_run", F.struct(F.spark_partition_id().alias("slice"), *keys))
     )
     run_weight = F.col("_weight")

@@ -22,9 +22,8 @@ def evaluate_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark pushes a filter down by pasting in the expression of each column it mentions, once per
     mention. It doesn't push through a generator, so each value is computed a single time.
     """
-    others = [name for name in frame.columns if name not in columns]
-    shielded = frame.select(*others, F.inline(F.array(F.struct(*columns))))
-    return shielded.select(*frame.columns)
+    packed = frame.withColumn("_packed", F.explode(F.array(F.struct(*columns))))
+    return packed.withColumns({name: F.expr(f"_packed.`{name}`") for name in columns}).drop("_packed")
 
 
 def with_every_name(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

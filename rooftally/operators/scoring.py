@@ -1,13 +1,57 @@
 """Pricing homes with a bundle: encode, predict, blend and present."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.pricing import blend, to_money
+from rooftally.functions.trees import Tree, ensemble_predictor
+from rooftally.operators.encoding import Encoder
+from rooftally.operators.models import MODEL_NAMES, prediction_name
 from rooftally.operators.split import derive_label
 from rooftally.schema import AREA, DISTRICT, LISTING_ID, TOTAL_PRICE
 from rooftally.settings import FOREST_WEIGHT
-from rooftally.sources.bundle import Bundle
+
+# The trees are sent to every executor, so their number and size are limited.
+MAX_TREES = 1_000
+MAX_NODES_PER_TREE = 1 << 14
+
+
+class BundleError(ValueError):
+    """The bundle is missing, incomplete or unusable."""
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """An encoder, the trees that take its output, and optionally the wards that were on offer."""
+
+    encoder: Encoder
+    features: tuple[str, ...]
+    trees: DataFrame
+    wards: DataFrame | None = None
+
+    @cached_property
+    def predictor(self) -> Callable[..., Column]:
+        """A column function from the features to a struct of both models' log prices."""
+        nodes = F.when(F.size("nodes") <= MAX_NODES_PER_TREE, F.col("nodes"))
+        node_fields = (f"nodes.{name}" for name in Tree._fields[1:])
+        columns = ("tree_id", "model_name", "tree_weight", *node_fields)
+        rows = self.trees.withColumn("nodes", nodes).select(*columns).take(MAX_TREES + 1)
+        if len(rows) > MAX_TREES or any(None in row for row in rows):
+            raise BundleError(
+                f"A bundle holds up to {MAX_TREES} complete trees of up to {MAX_NODES_PER_TREE} nodes."
+            )
+        rows.sort(key=lambda row: row.tree_id)
+        models = {}
+        for name in MODEL_NAMES:
+            trees = [Tree(*row[2:]) for row in rows if row.model_name == name]
+            if not trees:
+                raise BundleError(f"The bundle has no trees for the model '{name}'.")
+            models[prediction_name(name)] = trees
+        return ensemble_predictor(self.trees.sparkSession, models, len(self.features))
 
 
 def predict_models(encoded: DataFrame, bundle: Bundle) -> DataFrame:

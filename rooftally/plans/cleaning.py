@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import within
 from rooftally.functions.text import digest
+from rooftally.operators import records
 from rooftally.operators.dedup import dedup_listings
 from rooftally.operators.fields import (
     convert_fields,
@@ -21,7 +22,7 @@ from rooftally.operators.impute import impute_median_cascade
 from rooftally.operators.lookup import attach, store_measured
 from rooftally.operators.outliers import filter_group_iqr, filter_valid_ranges, mark_group_outliers
 from rooftally.operators.profile import describe_numeric, profile_columns
-from rooftally.operators.reshape import named, one_row_each
+from rooftally.operators.reshape import evaluate_once, named, one_row_each
 from rooftally.schema import (
     ADVERT_COLUMNS,
     AREA,
@@ -39,9 +40,9 @@ from rooftally.schema import (
     WARD,
 )
 from rooftally.settings import CleaningRules
-from rooftally.sources import exports
 from rooftally.sources.cleaned import write_clean_csv
-from rooftally.sources.scratch import store
+from rooftally.sources.deliveries import read_deliveries
+from rooftally.sources.scratch import store, store_observing
 from rooftally.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -57,14 +58,15 @@ class Cleaned:
     report: dict
 
 
-def distinct_listings(raw: DataFrame) -> DataFrame:
+def distinct_listings(raw: DataFrame, ids: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """The first of each set of reposts in a raw table, still as text."""
-    return dedup_listings(null_missing_marks(raw, ADVERT_COLUMNS))
+    return dedup_listings(null_missing_marks(raw, ADVERT_COLUMNS), ids)
 
 
 def plausible_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The distinct, typed listings whose area, price and floors are within range."""
-    return filter_valid_ranges(convert_fields(distinct_listings(raw)), rules.ranges)
+    typed = evaluate_once(convert_fields(distinct_listings(raw)), list(rules.ranges))
+    return filter_valid_ranges(typed, rules.ranges)
 
 
 def clean_listings(
@@ -76,9 +78,12 @@ def clean_listings(
     of its stored result and are joined back. A listing without floors fails the range check, so
     only bedrooms are left to fill.
     """
-    typed = store(convert_fields(dedup_listings(null_missing_marks(raw, ADVERT_COLUMNS), ids)))
-    counts = typed.agg(_raw_rows().alias("raw_rows"), F.count("*").alias("distinct_rows")).first()
-    log.info("%d rows before dropping repeats, %d after", *counts)
+    typed, counts = store_observing(
+        convert_fields(distinct_listings(raw, ids)),
+        _raw_rows().alias("raw_rows"),
+        F.count("*").alias("distinct_rows"),
+    )
+    log.info("%(raw_rows)d rows before dropping repeats, %(distinct_rows)d after", counts)
     listings = (
         typed.transform(filter_valid_ranges, rules.ranges)
         .transform(filter_group_iqr, SEGMENT, PRICE, rules.price_fence)
@@ -88,7 +93,7 @@ def clean_listings(
         .transform(null_empty_text, [DISTRICT, WARD, STREET])
         .select(*ids, *CLEANED_LISTINGS)
     )
-    return Cleaned(listings, counts.asDict())
+    return Cleaned(listings, counts)
 
 
 def _raw_rows() -> Column:
@@ -165,9 +170,9 @@ def rejected_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
 def read_raw_csv(deliveries: DataFrame, quarantine: str) -> DataFrame:
     """Parse exports once, write their unreadable records to `quarantine` and return the others."""
-    parsed = store(exports.parse_exports(deliveries))
-    write_table(exports.rejected_records(parsed), quarantine)
-    return exports.accepted_records(parsed)
+    parsed = store(records.parse_exports(deliveries))
+    write_table(records.rejected_records(parsed), quarantine)
+    return records.accepted_records(parsed)
 
 
 def run_clean_table(
@@ -193,9 +198,9 @@ def run_clean_exports(
     Writes `<output>/cleaned`, the CSV that training reads, and `<output>/quarantine`. The report,
     which is also kept with the CSV, has the row counts, the column profile and summary statistics.
     """
-    records = read_raw_csv(exports.read_deliveries(spark, source), join(output, "quarantine"))
-    cleaned = clean_listings(records, rules, exports.RECORD_IDS)
-    published = cleaned.listings.drop(*exports.RECORD_IDS)
+    raw = read_raw_csv(read_deliveries(spark, source), join(output, "quarantine"))
+    cleaned = clean_listings(raw, rules, records.RECORD_IDS)
+    published = cleaned.listings.drop(*records.RECORD_IDS)
     columns = [row.asDict() for row in profile_columns(published).collect()]
     statistics = [row.asDict() for row in describe_numeric(published).collect()]
     for line in (*columns, *statistics):

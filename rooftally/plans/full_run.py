@@ -1,13 +1,13 @@
 """Clean, train and quote in order, as one job that can be stopped and started again."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.numbers import finite
 from rooftally.plans.cleaning import run_clean_exports
 from rooftally.plans.quoting import run_quotes
 from rooftally.plans.training import run_training
@@ -69,7 +69,7 @@ def run_all(
 
     def quote() -> dict:
         quotes = run_quotes(spark, requests, bundle, join(output, "quotes"))
-        return {"quoted_requests": quotes.where(finite(F.col("pred_real")).isNotNull()).count()}
+        return {"quoted_requests": quotes.where(F.abs("pred_real") < math.inf).count()}
 
     cleaned = stage("clean", clean, source=source, rules=repr(rules))
     trained = stage("train", train, after=cleaned.path, settings=repr(settings))

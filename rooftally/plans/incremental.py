@@ -8,15 +8,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators import encoding
+from rooftally.operators import encoding, records
 from rooftally.operators.changes import CHANGE_KINDS, UNCHANGED, diff_states, state_after
 from rooftally.operators.lookup import Measured, attach, store_measured
+from rooftally.operators.split import derive_label
 from rooftally.plans.cleaning import clean_listings
 from rooftally.schema import FILE_ID
 from rooftally.settings import CleaningRules, TrainingSettings
-from rooftally.sources import exports
+from rooftally.sources.cleaned import read_cleaned_listings
+from rooftally.sources.deliveries import arrived_before, read_deliveries
 from rooftally.sources.scratch import store
-from rooftally.sources.versions import MAX_PARTS, VersionedTable
+from rooftally.sources.versions import MAX_PARTS, VersionedTable, current_path
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ class CurrentExports:
             return 0
 
         fresh = attach(deliveries, ledger.covering(winners), [FILE_ID]).where(is_new)
-        self._records.append(exports.parse_exports(fresh).withColumn("load_id", F.lit(load_id)))
+        self._records.append(records.parse_exports(fresh).withColumn("load_id", F.lit(load_id)))
         self._ledger.replace(ledger.frame, {"rows": ledger.rows, "size": ledger.size})
         if self._records.part_count() > MAX_PARTS:
             self._records.replace(self._current())
@@ -66,11 +68,11 @@ class CurrentExports:
 
     def read(self) -> DataFrame:
         """The readable records of the current deliveries."""
-        return exports.accepted_records(self._current(), "file_name")
+        return records.accepted_records(self._current(), "file_name")
 
     def read_quarantine(self) -> DataFrame:
         """The unreadable records of the current deliveries."""
-        return exports.rejected_records(self._current())
+        return records.rejected_records(self._current())
 
 
 class EncodingStore:
@@ -107,10 +109,19 @@ class EncodingStore:
 def run_merge_exports(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Merge the deliveries at `source` into the raw table at `table`, and return its content."""
     current = CurrentExports(spark, table)
-    log.info("%d deliveries are new", current.merge(exports.read_deliveries(spark, source)))
+    log.info("%d deliveries are new", current.merge(read_deliveries(spark, source)))
     return current.read()
 
 
+def run_refresh_encodings(
+    spark: SparkSession, listings: str, table: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Fold all the cleaned `listings` into the encodings at `table`, unless they already are."""
+    encodings = EncodingStore(spark, table, settings.smoothing)
+    encodings.add(derive_label(read_cleaned_listings(spark, listings)), current_path(spark, listings))
+    return encodings.read()
+
+
 def run_refresh_cleaned(
     spark: SparkSession,
     source: str,
@@ -124,17 +135,17 @@ def run_refresh_cleaned(
     that arrived `before` the given time count. Returns every row with its `change_kind`. If no row
     changed, the table is left untouched.
     """
-    deliveries = exports.read_deliveries(spark, source)
+    deliveries = read_deliveries(spark, source)
     if before is not None:
-        deliveries = deliveries.where(exports.arrived_before(before))
-    records = exports.accepted_records(exports.parse_exports(deliveries))
-    new = clean_listings(records, rules, exports.RECORD_IDS).listings
+        deliveries = deliveries.where(arrived_before(before))
+    raw = records.accepted_records(records.parse_exports(deliveries))
+    new = clean_listings(raw, rules, records.RECORD_IDS).listings
     stored = VersionedTable(spark, table)
     if stored.latest() is None:
         stored.replace(new)
-        return diff_states(new.limit(0), stored.read(), exports.RECORD_IDS)
+        return diff_states(new.limit(0), stored.read(), records.RECORD_IDS)
 
-    changes = store(diff_states(stored.read(), new, exports.RECORD_IDS))
+    changes = store(diff_states(stored.read(), new, records.RECORD_IDS))
     tally = (F.count_if(F.col("change_kind") == kind).alias(kind) for kind in CHANGE_KINDS)
     report = changes.agg(*tally).first().asDict()
     log.info("Refreshing %s: %s", table, report)

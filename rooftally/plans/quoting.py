@@ -9,6 +9,8 @@ from rooftally.functions.pricing import percent_error
 from rooftally.operators.encoding import assemble_features
 from rooftally.operators.form import QuoteForm, fill_defaults
 from rooftally.operators.scoring import (
+    Bundle,
+    BundleError,
     appraise,
     blend_predictions,
     predict_models,
@@ -18,6 +20,7 @@ from rooftally.operators.scoring import (
 from rooftally.operators.split import derive_label
 from rooftally.plans.cleaning import clean_listings
 from rooftally.schema import (
+    AREA,
     BEDROOMS,
     CATEGORIES,
     DISTRICT,
@@ -32,9 +35,10 @@ from rooftally.schema import (
     STREET,
     TOTAL_PRICE,
     WARD,
+    ddl,
 )
 from rooftally.settings import CleaningRules, FormRules
-from rooftally.sources.bundle import Bundle, BundleError, load_bundle
+from rooftally.sources.bundle import load_bundle
 from rooftally.sources.cleaned import read_cleaned_listings
 from rooftally.sources.tables import read_table, write_table
 
@@ -114,19 +118,48 @@ def form_defaults_error(
 
 
 def run_quotes(
-    spark: SparkSession, requests: str, bundle: str, output: str, listings: str | None = None
+    spark: SparkSession,
+    requests: str,
+    bundle: str,
+    output: str,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
 ) -> DataFrame:
     """Check and price every request in the table at `requests`, and write the quotes to `output`."""
-    quoter = Quoter.load(spark, bundle, listings)
+    quoter = Quoter.load(spark, bundle, listings, rules)
     quotes = quoter.quote(distinct_requests(read_table(spark, requests, QUOTE_REQUESTS)))
     return write_table(quotes.select(*QUOTE_COLUMNS), output)
 
 
+def quote_one(
+    spark: SparkSession,
+    bundle: str,
+    district: str,
+    ward: str,
+    housing_type: str,
+    legal_paper: str,
+    area: float | None = None,
+    floors: int | None = None,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
+) -> DataFrame:
+    """Try a bundle out on a single filled-in form."""
+    choices = {DISTRICT: district, WARD: ward, HOUSING_TYPE: housing_type, LEGAL_PAPER: legal_paper}
+    sizes = {AREA: None if area is None else float(area), FLOORS: floors}
+    request = spark.createDataFrame([{**choices, **sizes}], ddl(QUOTE_REQUESTS))
+    quote = Quoter.load(spark, bundle, listings, rules).quote(request)
+    return quote.select(*QUOTE_COLUMNS).drop(REQUEST_ID)
+
+
 def run_price_list(
-    spark: SparkSession, bundle: str, output: str, listings: str | None = None
+    spark: SparkSession,
+    bundle: str,
+    output: str,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
 ) -> DataFrame:
     """Write a quote for every ward, housing type and legal status on offer to `output`."""
-    return write_table(Quoter.load(spark, bundle, listings).price_list(), output)
+    return write_table(Quoter.load(spark, bundle, listings, rules).price_list(), output)
 
 
 def run_appraisal(

@@ -5,10 +5,11 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.operators.records import audit_exports
 from rooftally.plans import cleaning, incremental
 from rooftally.queries import inputs
-from rooftally.sources import exports
 from rooftally.sources.cleaned import read_clean_csv, write_clean_csv
+from rooftally.sources.deliveries import arrived_before
 from rooftally.sources.scratch import scratch_folder
 
 # The incremental jobs first take what arrived before this time, and then catch up.
@@ -22,7 +23,7 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and the damaged records of each delivered export."""
-    return exports.audit_exports(inputs.deliveries(spark, data_dir))
+    return audit_exports(inputs.deliveries(spark, data_dir))
 
 
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_export_files(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """The records of each file name's newest delivery, merged in before and after a cut-off."""
-    deliveries, is_early = inputs.deliveries(spark, data_dir), exports.arrived_before(cut_off)
+    deliveries, is_early = inputs.deliveries(spark, data_dir), arrived_before(cut_off)
     table = incremental.CurrentExports(spark, scratch_folder(spark))
     table.merge(deliveries.where(is_early))
     table.merge(deliveries.where(~is_early))

@@ -5,7 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.schema import ARCHIVE_LISTINGS, QUOTE_REQUESTS, RAW_LISTINGS
-from rooftally.sources.exports import read_deliveries
+from rooftally.sources.deliveries import read_deliveries
 from rooftally.sources.tables import read_table
 
 RAW = "raw_listings.parquet"

@@ -12,7 +12,7 @@ _DEFAULT_LIMITS = {
     # A group or join key with more rows than this is spread over several tasks.
     ROWS_PER_TASK: 1_000_000,
     # A CSV export up to this size is parsed by one task; a larger one is cut into blocks.
-    WHOLE_FILE_BYTES: 8 << 20,
+    WHOLE_FILE_BYTES: 16 << 20,
 }
 
 

@@ -1,6 +1,7 @@
 """The business rules and model settings, with the defaults that the jobs run with."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields, is_dataclass, replace
 
 from rooftally.schema import AREA, BEDROOMS, FLOORS, PRICE, STREET
 
@@ -74,3 +75,35 @@ class FormRules:
     @property
     def defaults(self) -> dict[str, str | float]:
         return {STREET: self.street, FLOORS: self.floors, BEDROOMS: self.bedrooms, AREA: self.area}
+
+
+_SECTIONS = {"cleaning": CleaningRules, "training": TrainingSettings, "form": FormRules}
+
+
+def read_settings(path: str) -> dict[type, object]:
+    """The settings in a TOML file, by class. What the file leaves out keeps its default.
+
+        [cleaning]
+        area = [15, 500]
+        price_fence.iqr_multiple = 1.5
+
+        [training]
+        boosting_rounds = 50
+    """
+    with open(path, "rb") as file:
+        sections = tomllib.load(file)
+    _check_names(sections, set(_SECTIONS))
+    return {kind: _changed(kind(), sections.get(name, {})) for name, kind in _SECTIONS.items()}
+
+
+def _check_names(given: dict, known: set[str]) -> None:
+    if unknown := sorted(set(given) - known):
+        raise ValueError(f"Unknown settings {unknown}; the known ones are {sorted(known)}.")
+
+
+def _changed(default: object, change: object) -> object:
+    if not is_dataclass(default):
+        return tuple(change) if isinstance(change, list) else change
+    _check_names(change, {field.name for field in fields(default)})
+    values = {name: _changed(getattr(default, name), value) for name, value in change.items()}
+    return replace(default, **values)

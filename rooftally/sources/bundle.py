@@ -9,17 +9,14 @@ A row goes to a node's left child if its feature is at most the threshold. A mod
 the weighted sum of the leaves reached. Any tool can write this format, and loading runs no code.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Mapping
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.trees import ensemble_predictor
 from rooftally.operators.encoding import Encoder
-from rooftally.operators.models import MODEL_NAMES, prediction_name
+from rooftally.operators.scoring import Bundle, BundleError
 from rooftally.schema import DISTRICT, WARD
 from rooftally.sources.files import Folder
 from rooftally.sources.versions import Versions, current_path
@@ -27,38 +24,6 @@ from rooftally.sources.versions import Versions, current_path
 HEADER, MAPPINGS = "bundle_header.parquet", "bundle_mappings.parquet"
 TREES, WARDS = "bundle_trees.parquet", "bundle_wards.parquet"
 
-# The trees are sent to every executor. This is some forty times the largest default model.
-MAX_NODES = 6_000_000
-
-
-class BundleError(ValueError):
-    """The bundle is missing, incomplete or unusable."""
-
-
-@dataclass(frozen=True)
-class Bundle:
-    """An encoder, the trees that take its output, and optionally the wards that were on offer."""
-
-    encoder: Encoder
-    features: tuple[str, ...]
-    trees: DataFrame
-    wards: DataFrame | None = None
-
-    @cached_property
-    def predictor(self) -> Callable[..., Column]:
-        """A column function from the features to a struct of both models' log prices."""
-        node_count = self.trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if node_count > MAX_NODES:
-            raise BundleError(f"The bundle has {node_count} tree nodes; the limit is {MAX_NODES}.")
-        trees = self.trees.toArrow().sort_by("tree_id").to_pylist()
-        models = {}
-        for name in MODEL_NAMES:
-            own = [tree for tree in trees if tree["model_name"] == name]
-            if not own:
-                raise BundleError(f"The bundle has no trees for the model '{name}'.")
-            models[prediction_name(name)] = own
-        return ensemble_predictor(self.trees.sparkSession, models, len(self.features))
-
 
 def save_bundle(bundle: Bundle, location: str, notes: Mapping | None = None) -> str:
     """Publish all the tables at once, in place of any earlier bundle. Returns their folder."""

@@ -7,7 +7,7 @@ executor, cuts the lineage, and lets each reader scan only the columns it needs.
 import tempfile
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rooftally.sources.files import Folder
 
@@ -38,3 +38,9 @@ def store(frame: DataFrame) -> DataFrame:
     path = join(scratch_folder(spark), "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_observing(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `store`, and also returns named aggregates of the rows, gathered in the same pass."""
+    observation = Observation()
+    return store(frame.observe(observation, *aggregates)), observation.get

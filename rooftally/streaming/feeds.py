@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rooftally.schema import DELIVERIES, Layout, ddl
-from rooftally.sources.exports import as_deliveries
+from rooftally.sources.deliveries import from_packed, from_whole_files
 from rooftally.sources.scratch import scratch_folder
 from rooftally.sources.tables import holds_parquet
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,9 +39,9 @@ class Feed:
     def deliveries(self, spark: SparkSession) -> DataFrame:
         """The exports that land: CSV files, unless the folder already holds packed Parquet."""
         if holds_parquet(spark, self.location):
-            return self.rows(spark, DELIVERIES)
-        reader = self._reader(spark).option("recursiveFileLookup", True)
-        return as_deliveries(reader.load(self.location, "binaryFile", _BINARY_FILE))
+            return from_packed(self.rows(spark, DELIVERIES))
+        files = self._reader(spark).text(self.location, wholetext=True, recursiveFileLookup=True)
+        return from_whole_files(files)
 
 
 def backfill_feed(spark: SparkSession, location: str, batches: int = 2) -> Feed:

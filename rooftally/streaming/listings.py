@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rooftally.functions.text import digest
 from rooftally.operators.fields import NUMBER_COLUMNS, convert_fields, null_missing_marks
 from rooftally.operators.outliers import filter_valid_ranges, in_ranges
+from rooftally.operators.records import RECORD_IDS, parse_exports, rejected_records
+from rooftally.operators.reshape import evaluate_once
 from rooftally.operators.split import TRAIN, derive_label, side, split_train_test
 from rooftally.plans.incremental import EncodingStore
 from rooftally.schema import (
@@ -19,7 +21,6 @@ from rooftally.schema import (
     ddl,
 )
 from rooftally.settings import CleaningRules, TrainingSettings
-from rooftally.sources.exports import RECORD_IDS, parse_exports, rejected_records
 from rooftally.streaming.feeds import Feed
 from rooftally.streaming.sinks import STREAM, append_to_table, for_each_batch
 from rooftally.streaming.state import first_arrivals
@@ -41,9 +42,14 @@ def start_export_ingest(
     table, so each file is parsed once and both kinds are committed together.
     """
     status = F.when(F.col("problem").isNotNull(), "quarantined").when(in_ranges(rules.ranges), "kept")
-    records = convert_fields(parse_exports(feed.deliveries(spark))).withColumn("status", status)
-    wanted = records.where(F.col("status").isNotNull()).select(*_INGESTED)
-    return append_to_table(wanted, feed, output, "status")
+    records = (
+        parse_exports(feed.deliveries(spark))
+        .transform(convert_fields)
+        .transform(evaluate_once, list(rules.ranges))
+        .withColumn("status", status)
+        .where(F.isnotnull("status"))
+    )
+    return append_to_table(records.select(*_INGESTED), feed, output, "status")
 
 
 def _ingested(spark: SparkSession, output: str, status: str) -> DataFrame:
@@ -73,6 +79,7 @@ def start_distinct_listings(
         .transform(null_missing_marks)
         .withColumn("advert", digest(*ADVERT_COLUMNS))
         .transform(convert_fields)
+        .transform(evaluate_once, list(rules.ranges))
         .transform(filter_valid_ranges, rules.ranges)
     )
     return append_to_table(first_arrivals(adverts, "advert").select(*_TYPED), feed, output)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rooftally.operators.reshape import named
 from rooftally.plans.quoting import Quoter
 from rooftally.schema import DISTRICT, QUOTE_REQUESTS, REQUEST_ID, Layout, ddl
+from rooftally.settings import FormRules
 from rooftally.streaming.feeds import Feed
 from rooftally.streaming.sinks import UpsertTable, append_to_table, for_each_batch
 from rooftally.streaming.state import first_arrivals
@@ -35,10 +36,15 @@ def _new_requests(spark: SparkSession, feed: Feed) -> DataFrame:
 
 
 def start_quotes(
-    spark: SparkSession, feed: Feed, bundle: str, output: str, listings: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    bundle: str,
+    output: str,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Check and price each request once, and append its quote to the table at `output`."""
-    quotes = Quoter.load(spark, bundle, listings).quote(_new_requests(spark, feed))
+    quotes = Quoter.load(spark, bundle, listings, rules).quote(_new_requests(spark, feed))
     return append_to_table(quotes.select(*_QUOTES), feed, output)
 
 
@@ -62,12 +68,17 @@ def session_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def start_session_quotes(
-    spark: SparkSession, feed: Feed, bundle: str, output: str, listings: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    bundle: str,
+    output: str,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Keep the `session_table` at `output` current. A late request never displaces a newer one."""
     requests = _new_requests(spark, feed).where(F.col("session_id").isNotNull())
     quotes = (
-        Quoter.load(spark, bundle, listings)
+        Quoter.load(spark, bundle, listings, rules)
         .quote(requests)
         .select("session_id", "requested_at", REQUEST_ID, "is_valid", "pred_real")
         .withColumn("request_count", F.lit(1))
@@ -86,10 +97,15 @@ def request_count_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def start_request_counts(
-    spark: SparkSession, feed: Feed, bundle: str, output: str, listings: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    bundle: str,
+    output: str,
+    listings: str | None = None,
+    rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Keep the `request_count_table` at `output` current. A late request counts on its own day."""
-    checked = Quoter.load(spark, bundle, listings).form.complete(_new_requests(spark, feed))
+    checked = Quoter.load(spark, bundle, listings, rules).form.complete(_new_requests(spark, feed))
     ones = checked.select(
         F.col("requested_at").cast("date").alias("request_day"),
         DISTRICT,

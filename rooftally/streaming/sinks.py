@@ -12,27 +12,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rooftally.sources.versions import MAX_PARTS, VersionedTable
 from rooftally.streaming.feeds import Feed
+from rooftally.streaming.state import state_on_disk
 
 # The name under which a table records the batches that its stream has written.
 STREAM = "stream"
 
 
-def _start(writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
+def _start(rows: DataFrame, writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
     checkpoint = join(output, "_checkpoint")
-    return writer.option("checkpointLocation", checkpoint).trigger(**feed.trigger).start()
+    with state_on_disk(rows.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).trigger(**feed.trigger).start()
 
 
 def append_to_table(rows: DataFrame, feed: Feed, output: str, *partition_by: str) -> StreamingQuery:
     """Append to a Parquet folder through Spark's file sink, whose log hides unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return _start(writer, feed, output)
+    return _start(rows, writer, feed, output)
 
 
 def for_each_batch(
     rows: DataFrame, feed: Feed, output: str, apply: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
     """Hand each batch and its number to `apply`, which has to ignore a number it has seen."""
-    return _start(rows.writeStream.foreachBatch(apply), feed, output)
+    return _start(rows, rows.writeStream.foreachBatch(apply), feed, output)
 
 
 class UpsertTable:
