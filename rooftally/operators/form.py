@@ -13,7 +13,16 @@ from rooftally.operators.fields import null_empty_text
 from rooftally.operators.lookup import Measured, attach, store_measured
 from rooftally.operators.ranks import number_rows, running_totals
 from rooftally.operators.reshape import named
-from rooftally.schema import AREA, CATEGORIES, DISTRICT, FLOORS, HOUSING_TYPE, LEGAL_PAPER, WARD
+from rooftally.schema import (
+    AREA,
+    BEDROOMS,
+    CATEGORIES,
+    DISTRICT,
+    FLOORS,
+    HOUSING_TYPE,
+    LEGAL_PAPER,
+    WARD,
+)
 from rooftally.settings import FormRules
 
 LISTED_CHOICES = (HOUSING_TYPE, LEGAL_PAPER)
@@ -52,6 +61,11 @@ def fill_defaults(requests: DataFrame, rules: FormRules = FormRules()) -> DataFr
     return null_empty_text(requests, CATEGORIES).fillna(rules.defaults)
 
 
+def fill_default_counts(listings: DataFrame, rules: FormRules = FormRules()) -> DataFrame:
+    """Use the form's defaults for floors and bedrooms that cleaning could not fill or round."""
+    return listings.fillna({FLOORS: rules.floors, BEDROOMS: rules.bedrooms})
+
+
 @dataclass(frozen=True)
 class QuoteForm:
     """The places, housing types and legal statuses that a request may choose from."""

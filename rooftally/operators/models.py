@@ -125,9 +125,7 @@ class PriceModels:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "PriceModels":
-        version = Versions(spark, location).latest()
-        if version is None:
-            raise FileNotFoundError(f"No saved models at {location}")
+        version = Versions(spark, location).current()
         names = version.notes["models"]
         return cls({name: _MODEL_TYPES[name].load(join(version.path, name)) for name in names})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.pricing import percent_error
 from rooftally.operators.encoding import assemble_features
-from rooftally.operators.form import QuoteForm, fill_defaults
+from rooftally.operators.form import QuoteForm, fill_default_counts, fill_defaults
 from rooftally.operators.scoring import (
     Bundle,
     BundleError,
@@ -173,8 +173,7 @@ def run_appraisal(
     """Clean the raw listings at `raw` and write each asking price next to its estimate."""
     loaded = load_bundle(spark, bundle)
     cleaned = clean_listings(read_table(spark, raw, RAW_LISTINGS), rules).listings
-    complete = cleaned.fillna({FLOORS: form_rules.floors, BEDROOMS: form_rules.bedrooms})
-    appraisals = appraise(complete, loaded)
+    appraisals = appraise(fill_default_counts(cleaned, form_rules), loaded)
     return write_table(
         appraisals.select(ROW_ID, DISTRICT, TOTAL_PRICE, "pred_real", "price_ratio"), output
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.encoding import Encoder, assemble_features, fit_target_encoding
-from rooftally.operators.form import known_wards
+from rooftally.operators.form import fill_default_counts, known_wards
 from rooftally.operators.metrics import regression_metrics
 from rooftally.operators.models import MODEL_NAMES, PriceModels, prediction_name, training_matrix
 from rooftally.operators.outliers import filter_quantile_fence
@@ -56,7 +56,8 @@ class FeatureTable:
         encoder = fit_target_encoding(side(split, TRAIN), settings.smoothing)
         ids = [LISTING_ID] if LISTING_ID in split.columns else []
         features = (F.col(name).cast("double") for name in FEATURES)
-        return cls(encoder.encode(split).select(*ids, SPLIT, *features, TOTAL_PRICE, LABEL), encoder)
+        encoded = encoder.encode(fill_default_counts(split))
+        return cls(encoded.select(*ids, SPLIT, *features, TOTAL_PRICE, LABEL), encoder)
 
     def with_vectors(self) -> DataFrame:
         """The rows with their features as one vector as well."""

@@ -19,7 +19,7 @@ from rooftally.operators.encoding import Encoder
 from rooftally.operators.scoring import Bundle, BundleError
 from rooftally.schema import DISTRICT, WARD
 from rooftally.sources.files import Folder
-from rooftally.sources.versions import Versions, current_path
+from rooftally.sources.versions import Versions
 
 HEADER, MAPPINGS = "bundle_header.parquet", "bundle_mappings.parquet"
 TREES, WARDS = "bundle_trees.parquet", "bundle_wards.parquet"
@@ -49,7 +49,7 @@ def save_bundle(bundle: Bundle, location: str, notes: Mapping | None = None) ->
 def load_bundle(spark: SparkSession, location: str) -> Bundle:
     """Open a published bundle, or a plain folder that holds the tables."""
     published = Versions(spark, location).latest()
-    folder = Folder(spark, current_path(spark, location))
+    folder = Folder(spark, published.path if published else location)
     expected = published.notes["tables"] if published else (HEADER, MAPPINGS, TREES)
     missing = [name for name in expected if not folder.has(name)]
     if missing:

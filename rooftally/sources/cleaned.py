@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.csv_text import BYTE_ORDER_MARK
 from rooftally.schema import ARCHIVE_LISTINGS, CLEANED_LISTINGS, DATE, LISTING_ID, ddl
+from rooftally.sources.files import Folder
 from rooftally.sources.tables import conform, holds_parquet, read_table
 from rooftally.sources.versions import Versions, current_path
 
@@ -20,6 +21,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # By default this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 # CSV with line breaks inside fields can't be split on reading, so files are kept task-sized.
 _RECORDS_PER_FILE = 500_000
 
@@ -41,11 +49,15 @@ def write_clean_csv(listings: DataFrame, location: str, notes: Mapping | None =
 def read_clean_csv(spark: SparkSession, location: str, infer: bool = False) -> DataFrame:
     """Read cleaned CSV with the declared types, or with inferred ones at the cost of a second scan.
 
-    A missing location, an unexpected header or a damaged record is an error.
+    A missing or empty folder, an unexpected header or a damaged record is an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    path = current_path(spark, location)
+    reader = spark.read.options(**_DIALECT, **_READING)
     reader = reader.option("inferSchema", True) if infer else reader.schema(ddl(_CSV_LAYOUT))
-    return reader.csv(current_path(spark, location)).withColumnRenamed(_DATE_HEADER, DATE)
+    listings = reader.csv(path)
+    if Folder(spark, path).first_data_file() is None:
+        raise FileNotFoundError(f"There are no files in {path}")
+    return listings.withColumnRenamed(_DATE_HEADER, DATE)
 
 
 def read_cleaned_listings(spark: SparkSession, location: str) -> DataFrame:

@@ -17,7 +17,7 @@ def conform(frame: DataFrame, layout: Layout) -> DataFrame:
 def read_table(spark: SparkSession, location: str, layout: Layout | None = None) -> DataFrame:
     """A plain Parquet file or folder, or the current rows of a table that a job here wrote."""
     table = VersionedTable(spark, location)
-    frame = table.read() if table.latest() else spark.read.parquet(location)
+    frame = table.read() if table.names() else spark.read.parquet(location)
     return conform(frame, layout) if layout else frame
 
 

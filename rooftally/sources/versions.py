@@ -38,22 +38,30 @@ class Versions:
         self.location = location
         self._folder = Folder(spark, location)
 
-    def _names(self) -> list[str]:
+    def names(self) -> list[str]:
+        """The names of all version folders, finished or not, from the oldest to the newest."""
         names = (name for name in self._folder.names("v[0-9]*") if name[1:].isdigit())
         return sorted(names, key=lambda name: int(name[1:]))
 
     def latest(self) -> Version | None:
         """The version in force, or None if none was ever finished."""
-        for name in reversed(self._names()):
+        for name in reversed(self.names()):
             note = join(name, _COMMIT_NOTE)
             if self._folder.has(note):
                 return Version(join(self.location, name), json.loads(self._folder.read_text(note)))
         return None
 
+    def current(self) -> Version:
+        """The version in force, which has to exist."""
+        latest = self.latest()
+        if latest is None:
+            raise FileNotFoundError(f"There is no finished output at {self.location}")
+        return latest
+
     @contextmanager
     def draft(self, notes: Mapping | None = None) -> Iterator[Version]:
         """A fresh version to write to. It comes into force if the block ends without an error."""
-        names = self._names()
+        names = self.names()
         name = f"v{int(names[-1][1:]) + 1 if names else 1:06d}"
         version = Version(join(self.location, name), dict(notes or {}))
         yield version
@@ -65,7 +73,7 @@ class Versions:
         latest = self.latest()
         if latest is None:
             return []
-        names = self._names()
+        names = self.names()
         older = names[: names.index(basename(latest.path))]
         in_use = latest.notes.get("parts", [])
         return [join(self.location, name) for name in older if name not in in_use]
@@ -91,9 +99,7 @@ class VersionedTable(Versions):
         return {"batches": {**self.notes().get("batches", {}), source: batch_no}}
 
     def read(self) -> DataFrame:
-        notes = self.notes()
-        if not notes:
-            raise FileNotFoundError(f"No finished table at {self.location}")
+        notes = self.current().notes
         paths = [join(self.location, part) for part in notes["parts"]]
         return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*paths)
 
@@ -112,5 +118,5 @@ class VersionedTable(Versions):
 
 def current_path(spark: SparkSession, location: str) -> str:
     """The folder of the version in force, or the location itself if it has no versions."""
-    latest = Versions(spark, location).latest()
-    return latest.path if latest else location
+    versions = Versions(spark, location)
+    return versions.current().path if versions.names() else location

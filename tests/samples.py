@@ -134,6 +134,12 @@ def delivery(file_id: int, name: str, day: int, text: str) -> dict:
     return {"file_id": file_id, "file_name": name, "arrived_at": arrived_at, "csv_text": text}
 
 
+def land_export(folder: Path, file_id: int, text: str) -> None:
+    """Put an export into a landing folder under a given id."""
+    (folder / f"file_id={file_id}").mkdir(parents=True)
+    (folder / f"file_id={file_id}" / f"export-{file_id}.csv").write_bytes(text.encode())
+
+
 def _home(chance: random.Random) -> dict:
     return {
         schema.DISTRICT: chance.choice(["A"] * 5 + ["Huyện B", "a", DECOMPOSED, None]),

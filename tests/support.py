@@ -1,11 +1,21 @@
-"""Comparing results, and running SQL over a data folder."""
+"""Building frames, comparing results, and running SQL over a data folder."""
 
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rooftally.schema import Layout, ddl
+from rooftally.sources.files import Folder
+from tests import samples
 
 
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
@@ -39,3 +49,46 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         elif not ours.equals(theirs):
             pairs = zip(ours.to_pylist(), theirs.to_pylist())
             raise AssertionError(f"{name}: {[pair for pair in pairs if pair[0] != pair[1]][:5]}")
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or some of its columns, as sorted tuples with nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def frame_of(spark: SparkSession, rows: list[dict], layout: Layout) -> DataFrame:
+    """A frame with the layout's columns; those that a row leaves out are null."""
+    return spark.createDataFrame(samples.table(rows, layout), ddl(layout))
+
+
+def values_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A frame from tuples. It goes through Arrow, which is quicker than Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_before_commit(output_name: str) -> Iterator[None]:
+    """Stops a job at its worst moment: when an output's files are written but not yet in force."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder: Folder, name: str, text: str) -> None:
+        if Path(folder.location).name == output_name:
+            raise Stopped
+        write_text(folder, name, text)
+
+    with patch.object(Folder, "write_text", write_or_stop):
+        yield
