@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.plans import cleaning, full_run, incremental, quoting, training
 from rooftally.queries.catalog import run_query
-from rooftally.session import build_session
+from rooftally.session import session_builder
 from rooftally.settings import read_settings
 from rooftally.sources.versions import current_path
 from rooftally.streaming import listings, requests
@@ -95,7 +95,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rooftally").setLevel(logging.INFO)
     job = JOBS[given.job]
     settings = read_settings(given.settings) if given.settings else {}
-    result = job(build_session(f"rooftally {given.job}"), **_arguments(job, given, settings))
+    spark = session_builder(f"rooftally {given.job}").getOrCreate()
+    result = job(spark, **_arguments(job, given, settings))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -1,16 +1,17 @@
 """Joining a side table of unknown size onto many rows, some of whose keys may be very common."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, size_limit
-from rooftally.sources.scratch import store, store_observing
+from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, size_limit, task_count
+from rooftally.sources.scratch import store
 
 _FIELD_OVERHEAD_BYTES = 16
+# Sorting fewer rows than this in one task is quicker than sharing them out.
+_WORTHWHILE_ROWS = 200_000
 # Bounds the broadcast list of common keys. Rarer keys still join, each within one task.
 _MAX_COMMON_KEYS = 200_000
 # A stream's keys can't be counted beforehand, so each one is spread this many ways.
@@ -27,11 +28,11 @@ class Measured:
 
     @property
     def tasks_needed(self) -> int:
-        return math.ceil(self.rows / size_limit(self.frame.sparkSession, ROWS_PER_TASK))
+        return task_count(self.frame.sparkSession, self.rows, _WORTHWHILE_ROWS)
 
     @property
     def fits_one_task(self) -> bool:
-        return self.tasks_needed <= 1
+        return self.tasks_needed == 1
 
     @property
     def fits_broadcast(self) -> bool:
@@ -55,8 +56,9 @@ def size_aggregates(frame: DataFrame) -> list[Column]:
 
 def store_measured(frame: DataFrame) -> Measured:
     """Store the frame and measure it in the same pass."""
-    stored, measures = store_observing(frame, *size_aggregates(frame))
-    return Measured(stored, **measures)
+    measures = Observation()
+    stored = store(frame.observe(measures, *size_aggregates(frame)))
+    return Measured(stored, **measures.get)
 
 
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """Fitting the random forest and the boosted trees with MLlib."""
 
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,15 +19,15 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.encoding import VECTOR, assemble_features
 from rooftally.schema import FEATURES, LABEL
-from rooftally.session import ROWS_PER_TASK, size_limit
+from rooftally.session import task_count
 from rooftally.settings import TrainingSettings
-from rooftally.sources.scratch import scratch_folder, shared_folder
+from rooftally.sources.scratch import checkpoint, scratch_folder
 from rooftally.sources.versions import Versions
 
 FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
 
 # Fitting runs a job per tree level. With fewer rows than this, a task is mostly overhead.
-_MIN_ROWS_PER_TASK = 16_000
+_WORTHWHILE_ROWS = 16_000
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 Result = TypeVar("Result")
@@ -52,13 +51,10 @@ def training_matrix(train: DataFrame, rows: int) -> DataFrame:
     Bootstrap samples are drawn by position. Fixing the rows' order on shared storage means that
     a partition recomputed after an executor is lost gets the same sample again.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    partitions = max(1, worthwhile, math.ceil(rows / size_limit(spark, ROWS_PER_TASK)))
+    partitions = task_count(train.sparkSession, rows, _WORTHWHILE_ROWS)
     columns = [LABEL, *FEATURES]
     spread = train.select(*columns).repartition(partitions).sortWithinPartitions(*columns)
-    return assemble_features(spread).select(VECTOR, LABEL).checkpoint()
+    return checkpoint(assemble_features(spread).select(VECTOR, LABEL))
 
 
 def train_random_forest(

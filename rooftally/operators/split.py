@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.pricing import to_log_price
 from rooftally.schema import AREA, LABEL, PRICE, TOTAL_PRICE
+from rooftally.sources.scratch import store
 
-SPLIT = "split_name"
+SPLIT, BUCKET = "split_name", "split_bucket"
 TRAIN, TEST = "train", "test"
 
 
@@ -33,8 +34,19 @@ def split_train_test(
     Unlike `randomSplit`, a row's side depends neither on partitioning nor on task retries, and it
     stays the same when more rows arrive. `split_bucket` is the row's draw, for making folds.
     """
-    side = F.when(F.col("split_bucket") < train_percent, TRAIN).otherwise(TEST)
-    return listings.withColumn("split_bucket", hash_bucket(keys, seed)).withColumn(SPLIT, side)
+    return _with_sides(listings.withColumn(BUCKET, hash_bucket(keys, seed)), train_percent)
+
+
+def split_at_random(listings: DataFrame, train_percent: int = 80, seed: int = 42) -> DataFrame:
+    """Like `split_train_test` with a draw per row, so that equal rows can land on both sides.
+
+    The draws depend on the table's layout. They are stored, so that all later steps see the same.
+    """
+    return _with_sides(store(listings.withColumn(BUCKET, F.floor(F.rand(seed) * 100))), train_percent)
+
+
+def _with_sides(drawn: DataFrame, train_percent: int) -> DataFrame:
+    return drawn.withColumn(SPLIT, F.when(F.col(BUCKET) < train_percent, TRAIN).otherwise(TEST))
 
 
 def side(listings: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import within
@@ -33,7 +33,6 @@ from rooftally.schema import (
     HOUSING_TYPE,
     LEGAL_PAPER,
     PRICE,
-    RAW_LISTINGS,
     ROW_ID,
     SEGMENT,
     STREET,
@@ -42,8 +41,8 @@ from rooftally.schema import (
 from rooftally.settings import CleaningRules
 from rooftally.sources.cleaned import write_clean_csv
 from rooftally.sources.deliveries import read_deliveries
-from rooftally.sources.scratch import store, store_observing
-from rooftally.sources.tables import read_table, write_table
+from rooftally.sources.scratch import scratch_scope, store
+from rooftally.sources.tables import read_raw_listings, write_table
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +77,13 @@ def clean_listings(
     of its stored result and are joined back. A listing without floors fails the range check, so
     only bedrooms are left to fill.
     """
-    typed, counts = store_observing(
-        convert_fields(distinct_listings(raw, ids)),
-        _raw_rows().alias("raw_rows"),
-        F.count("*").alias("distinct_rows"),
-    )
-    log.info("%(raw_rows)d rows before dropping repeats, %(distinct_rows)d after", counts)
+    counts = Observation()
     listings = (
-        typed.transform(filter_valid_ranges, rules.ranges)
+        distinct_listings(raw, ids)
+        .transform(convert_fields)
+        .observe(counts, _raw_rows().alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .transform(filter_valid_ranges, rules.ranges)
+        .transform(store)
         .transform(filter_group_iqr, SEGMENT, PRICE, rules.price_fence)
         .transform(impute_median_cascade, [BEDROOMS])
         .transform(round_counts)
@@ -93,7 +91,8 @@ def clean_listings(
         .transform(null_empty_text, [DISTRICT, WARD, STREET])
         .select(*ids, *CLEANED_LISTINGS)
     )
-    return Cleaned(listings, counts)
+    log.info("%(raw_rows)d rows before dropping repeats, %(distinct_rows)d after", counts.get)
+    return Cleaned(listings, counts.get)
 
 
 def _raw_rows() -> Column:
@@ -175,19 +174,21 @@ def read_raw_csv(deliveries: DataFrame, quarantine: str) -> DataFrame:
     return records.accepted_records(parsed)
 
 
+@scratch_scope()
 def run_clean_table(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = CleaningRules()
 ) -> Cleaned:
     """Clean the raw listings table at `raw` into a typed table at `output`."""
-    cleaned = clean_listings(read_table(spark, raw, RAW_LISTINGS), rules)
+    cleaned = clean_listings(read_raw_listings(spark, raw), rules)
     return Cleaned(write_table(cleaned.listings, output, {"report": cleaned.report}), cleaned.report)
 
 
+@scratch_scope()
 def run_quarantine_rejects(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Write the rows that cleaning drops from the table at `raw`, with reasons, to `output`."""
-    return write_table(rejected_listings(read_table(spark, raw, RAW_LISTINGS), rules), output)
+    return write_table(rejected_listings(read_raw_listings(spark, raw), rules), output)
 
 
 def run_clean_exports(

@@ -13,6 +13,7 @@ from rooftally.plans.quoting import run_quotes
 from rooftally.plans.training import run_training
 from rooftally.schema import Layout, ddl
 from rooftally.settings import CleaningRules, TrainingSettings
+from rooftally.sources.scratch import scratch_scope
 from rooftally.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def _run_stage(receipts: Versions, inputs: Mapping[str, str], work: Callable[[],
     if receipt and receipt.notes["inputs"] == inputs:
         log.info("Already done: %s", receipt.path)
         return receipt
-    with receipts.draft({"inputs": inputs}) as receipt:
+    with receipts.draft({"inputs": inputs}) as receipt, scratch_scope():
         receipt.notes["report"] = work()
     return receipt
 

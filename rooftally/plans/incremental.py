@@ -17,7 +17,7 @@ from rooftally.schema import FILE_ID
 from rooftally.settings import CleaningRules, TrainingSettings
 from rooftally.sources.cleaned import read_cleaned_listings
 from rooftally.sources.deliveries import arrived_before, read_deliveries
-from rooftally.sources.scratch import store
+from rooftally.sources.scratch import scratch_scope, store
 from rooftally.sources.versions import MAX_PARTS, VersionedTable, current_path
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ class CurrentExports:
         self._records = VersionedTable(spark, join(location, "records"))
         self._ledger = VersionedTable(spark, join(location, "ledger"))
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame) -> int:
         """Apply a batch of deliveries, in any order and as often as needed. Returns how many won."""
         load_id = uuid4().hex
@@ -84,6 +85,7 @@ class EncodingStore:
         self._table = VersionedTable(spark, location)
         self._smoothing = smoothing
 
+    @scratch_scope()
     def add(self, labelled: DataFrame, source: str, batch_no: int = 0) -> bool:
         """Fold labelled listings in, unless this batch of this source already was.
 

@@ -28,7 +28,6 @@ from rooftally.schema import (
     HOUSING_TYPE,
     LEGAL_PAPER,
     QUOTE_REQUESTS,
-    RAW_LISTINGS,
     REQUEST_ID,
     ROW_ID,
     SIZES,
@@ -40,7 +39,8 @@ from rooftally.schema import (
 from rooftally.settings import CleaningRules, FormRules
 from rooftally.sources.bundle import load_bundle
 from rooftally.sources.cleaned import read_cleaned_listings
-from rooftally.sources.tables import read_table, write_table
+from rooftally.sources.scratch import scratch_scope
+from rooftally.sources.tables import read_raw_listings, read_table, write_table
 
 QUOTE_COLUMNS = (
     REQUEST_ID,
@@ -117,6 +117,7 @@ def form_defaults_error(
     )
 
 
+@scratch_scope()
 def run_quotes(
     spark: SparkSession,
     requests: str,
@@ -151,6 +152,7 @@ def quote_one(
     return quote.select(*QUOTE_COLUMNS).drop(REQUEST_ID)
 
 
+@scratch_scope()
 def run_price_list(
     spark: SparkSession,
     bundle: str,
@@ -162,6 +164,7 @@ def run_price_list(
     return write_table(Quoter.load(spark, bundle, listings, rules).price_list(), output)
 
 
+@scratch_scope()
 def run_appraisal(
     spark: SparkSession,
     raw: str,
@@ -172,7 +175,7 @@ def run_appraisal(
 ) -> DataFrame:
     """Clean the raw listings at `raw` and write each asking price next to its estimate."""
     loaded = load_bundle(spark, bundle)
-    cleaned = clean_listings(read_table(spark, raw, RAW_LISTINGS), rules).listings
+    cleaned = clean_listings(read_raw_listings(spark, raw), rules).listings
     appraisals = appraise(fill_default_counts(cleaned, form_rules), loaded)
     return write_table(
         appraisals.select(ROW_ID, DISTRICT, TOTAL_PRICE, "pred_real", "price_ratio"), output

@@ -13,7 +13,15 @@ from rooftally.operators.metrics import regression_metrics
 from rooftally.operators.models import MODEL_NAMES, PriceModels, prediction_name, training_matrix
 from rooftally.operators.outliers import filter_quantile_fence
 from rooftally.operators.scoring import blend_predictions
-from rooftally.operators.split import SPLIT, TEST, TRAIN, derive_label, side, split_train_test
+from rooftally.operators.split import (
+    SPLIT,
+    TEST,
+    TRAIN,
+    derive_label,
+    side,
+    split_at_random,
+    split_train_test,
+)
 from rooftally.schema import (
     AREA,
     CLEANED_LISTINGS,
@@ -36,12 +44,11 @@ def split_listings(listings: DataFrame, settings: TrainingSettings = TrainingSet
 
     Listings without a `listing_id` are split by content, which keeps equal rows on the same side.
     """
+    fenced = derive_label(filter_quantile_fence(listings, [PRICE, AREA], settings.fence))
+    if settings.random_split:
+        return split_at_random(fenced, settings.train_percent, settings.seed)
     keys = [LISTING_ID] if LISTING_ID in listings.columns else list(CLEANED_LISTINGS)
-    return (
-        listings.transform(filter_quantile_fence, [PRICE, AREA], settings.fence)
-        .transform(split_train_test, keys, settings.train_percent, settings.seed)
-        .transform(derive_label)
-    )
+    return split_train_test(fenced, keys, settings.train_percent, settings.seed)
 
 
 @dataclass(frozen=True)

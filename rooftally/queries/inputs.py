@@ -4,9 +4,9 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.schema import ARCHIVE_LISTINGS, QUOTE_REQUESTS, RAW_LISTINGS
+from rooftally.schema import ARCHIVE_LISTINGS, QUOTE_REQUESTS
 from rooftally.sources.deliveries import read_deliveries
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import read_raw_listings, read_table
 
 RAW = "raw_listings.parquet"
 EXPORTS = "listing_files.parquet"
@@ -16,7 +16,7 @@ REQUESTS = "quote_requests.parquet"
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped adverts as text."""
-    return read_table(spark, join(data_dir, RAW), RAW_LISTINGS)
+    return read_raw_listings(spark, join(data_dir, RAW))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

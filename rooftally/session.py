@@ -1,5 +1,7 @@
 """The Spark session, and the session settings that decide when data counts as large."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.rooftally.broadcastBytes"
@@ -21,11 +23,21 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
-def build_session(app_name: str = "rooftally") -> SparkSession:
-    """A session for the command line. Master, memory and partitions come from spark-submit."""
+def task_count(spark: SparkSession, rows: int, worthwhile_rows: int) -> int:
+    """How many tasks to give some rows: all cores once each gets `worthwhile_rows`, then more."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / worthwhile_rows))
+    return max(1, worthwhile, math.ceil(rows / size_limit(spark, ROWS_PER_TASK)))
+
+
+def session_builder(app_name: str = "rooftally") -> SparkSession.Builder:
+    """A builder with settings that suit these jobs. The library works with any other session too."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A job runs more distinct stages than the default cache of generated code holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the call site of every column expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

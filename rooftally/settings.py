@@ -52,6 +52,7 @@ class TrainingSettings:
 
     fence: TableFence = TableFence()
     train_percent: int = 80
+    random_split: bool = False
     seed: int = 42
     smoothing: float = 10.0
     forest_trees: int = 50

@@ -59,9 +59,16 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(join(self.location, name))
 
-    def make_temporary(self) -> str:
-        """Create a new subfolder that is removed when the application ends."""
-        name = f"rooftally-{uuid4().hex}"
-        self._system.mkdirs(self._child(name))
-        self._system.deleteOnExit(self._child(name))
-        return join(self.location, name)
+
+class TemporaryFolder(Folder):
+    """A folder with a new, random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, join(parent, f"rooftally-{uuid4().hex}"))
+        self._created = self._path(self.location)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

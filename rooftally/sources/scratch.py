@@ -5,14 +5,19 @@ executor, cuts the lineage, and lets each reader scan only the columns it needs.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.sources.files import Folder
+from rooftally.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may leave that setting out."""
@@ -21,15 +26,26 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = Folder(spark, f"file://{tempfile.gettempdir()}").make_temporary()
+        folder = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary()
+    """A new, empty folder on shared storage. It lasts until its scope or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Frees the scratch folders made inside the block, for work whose result is kept elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -40,7 +56,7 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def store_observing(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `store`, and also returns named aggregates of the rows, gathered in the same pass."""
-    observation = Observation()
-    return store(frame.observe(observation, *aggregates)), observation.get
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `store`, for a frame whose partitions and row order have to stay as they are."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()

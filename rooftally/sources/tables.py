@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rooftally.schema import Layout
+from rooftally.schema import EXPORT_HEADERS, LENGTH, RAW_LISTINGS, SIDE_HEADERS, WIDTH, Layout
 from rooftally.sources.files import Folder
 from rooftally.sources.versions import VersionedTable, current_path
 
@@ -21,6 +22,13 @@ def read_table(spark: SparkSession, location: str, layout: Layout | None = None)
     return conform(frame, layout) if layout else frame
 
 
+def read_raw_listings(spark: SparkSession, location: str) -> DataFrame:
+    """A table of raw adverts, under the export's headers or ours. Length and width are optional."""
+    raw = read_table(spark, location).withColumnsRenamed(EXPORT_HEADERS | SIDE_HEADERS)
+    absent = {name: F.lit(None) for name in (LENGTH, WIDTH) if name not in raw.columns}
+    return conform(raw.withColumns(absent), RAW_LISTINGS)
+
+
 def write_table(rows: DataFrame, location: str, notes: Mapping | None = None) -> DataFrame:
     """Make the rows the table's content, in place of any earlier one, and return a scan of it."""
     table = VersionedTable(rows.sparkSession, location)

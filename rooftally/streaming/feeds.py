@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rooftally.schema import DELIVERIES, Layout, ddl
+from rooftally.session import task_count
 from rooftally.sources.deliveries import from_packed, from_whole_files
 from rooftally.sources.scratch import scratch_folder
 from rooftally.sources.tables import holds_parquet
 
+_WORTHWHILE_ROWS = 15_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,15 +48,15 @@ class Feed:
 
 
 def backfill_feed(spark: SparkSession, location: str, batches: int = 2) -> Feed:
-    """A stored Parquet table as a feed of at least `batches` batches, for filling a new stream.
+    """A stored Parquet table as a feed of about `batches` batches, for filling a new stream.
 
     A table with enough files is streamed where it lies. One with fewer is first copied, in order
-    and unchanged, into smaller files.
+    and unchanged, into files small enough for each batch to keep the cluster busy.
     """
     table = spark.read.parquet(location)
     if len(table.inputFiles()) < max(batches, 2):
-        location = join(scratch_folder(spark), "feed")
-        rows_per_file = max(1, math.ceil(table.count() / batches))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        location, batch_rows = join(scratch_folder(spark), "feed"), math.ceil(table.count() / batches)
+        file_rows = math.ceil(batch_rows / task_count(spark, batch_rows, _WORTHWHILE_ROWS))
+        table.write.option("maxRecordsPerFile", file_rows).parquet(location)
         table = spark.read.schema(table.schema).parquet(location)
-    return Feed(location, max(1, len(table.inputFiles()) // batches))
+    return Feed(location, math.ceil(len(table.inputFiles()) / batches))

@@ -2,25 +2,21 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES
+from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES, session_builder
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder("rooftally tests")
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

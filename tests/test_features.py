@@ -7,7 +7,7 @@ from pyspark.ml.feature import TargetEncoder
 from pyspark.sql import functions as F
 
 from rooftally.operators.encoding import VECTOR, fit_target_encoding
-from rooftally.operators.split import SPLIT, TRAIN, split_train_test
+from rooftally.operators.split import SPLIT, TRAIN, side, split_at_random, split_train_test
 from rooftally.plans.training import FeatureTable, split_listings
 from rooftally.queries import inputs
 from rooftally.schema import FEATURES, LABEL
@@ -31,6 +31,15 @@ def test_rows_without_ids_are_split_by_content(spark):
     assert sum(row[SPLIT] == TRAIN for row in sides) == pytest.approx(2_400, abs=90)
 
 
+def test_a_random_split_is_drawn_once(spark):
+    split = split_at_random(spark.range(3_000).repartition(4))
+    trained = rows_of(side(split, TRAIN), "id")
+    assert len(trained) == pytest.approx(2_400, abs=90)
+    assert rows_of(side(split.where("id < 500").coalesce(1), TRAIN), "id") == [
+        row for row in trained if row < (500,)
+    ]
+
+
 def test_null_counts_towards_the_prior_and_takes_it(spark, either_size):
     rows = [("a", 1), ("a", 3), ("b", 8), (None, 12)]
     encoder = fit_target_encoding(values_of(spark, rows, f"c string, {LABEL} double"), 10, ["c"])
