@@ -19,7 +19,7 @@ from rooftally.plans import cleaning, full_run, incremental, quoting, training
 from rooftally.queries.catalog import run_query
 from rooftally.session import session_builder
 from rooftally.settings import read_settings
-from rooftally.sources.versions import current_path
+from rooftally.sources.versions import current_path, superseded_paths
 from rooftally.streaming import listings, requests
 from rooftally.streaming.feeds import Feed
 
@@ -44,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "stream-counts": requests.start_request_counts,
     "query": run_query,
     "current-path": current_path,
+    "superseded-paths": superseded_paths,
 }
 
 _READERS = {int: int, float: float, datetime: datetime.fromisoformat}
@@ -79,13 +80,13 @@ def _arguments(target: Callable, given: argparse.Namespace, settings: dict[type,
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rooftally", description="Clean, model and price listings.")
+    parser = argparse.ArgumentParser("rooftally", description="Clean, model and price listings.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         options = jobs.add_parser(name, help=description.splitlines()[0], description=description)
         _add_arguments(options, job)
-        options.add_argument("--settings", metavar="TOML", help="a file of rules and model settings")
+        options.add_argument("--settings", metavar="TOML", help="rules and model settings")
     return parser
 
 
@@ -103,3 +104,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
     elif isinstance(result, str):
         print(result)
+    elif isinstance(result, list):
+        print(*result, sep="\n")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -16,6 +17,22 @@ from rooftally.sources.scratch import store
 VECTOR = "features"
 
 
+def category_lookups(mappings: DataFrame, columns: Sequence[str]) -> dict[str, Measured]:
+    """Mappings as one table of (<column>, <column>_encoded) per category column.
+
+    Each is measured by itself, so that a long list of streets doesn't stop the others being
+    broadcast.
+    """
+    wanted = mappings.where(F.col("cat_col").isin(*columns))
+    measures = wanted.groupBy("cat_col").agg(*size_aggregates(mappings)).collect()
+    sizes = {name: (rows, size) for name, rows, size in measures}
+    lookups = {}
+    for name in columns:
+        own = mappings.where(F.col("cat_col") == name).select("category", "encoded")
+        lookups[name] = Measured(own.toDF(name, encoded_name(name)), *sizes.get(name, (0, 0)))
+    return lookups
+
+
 @dataclass(frozen=True)
 class Encoder:
     """`mappings` has (cat_col, category, encoded); null and unlisted categories take `prior`."""
@@ -27,22 +44,9 @@ class Encoder:
     @classmethod
     def from_mappings(
         cls, mappings: DataFrame, prior: float | None, columns: Sequence[str] = CATEGORIES
-    ) -> "Encoder":
-        """Measures each column's share, so that many streets don't stop districts being broadcast."""
+    ) -> Self:
         mappings = mappings.select("cat_col", "category", "encoded")
-        listed = mappings.where(F.col("cat_col").isin(*columns))
-        measured = listed.groupBy("cat_col").agg(*size_aggregates(mappings)).collect()
-        sizes = {name: (rows, size) for name, rows, size in measured}
-        lookups = {}
-        for name in columns:
-            own = mappings.where(F.col("cat_col") == name).drop("cat_col")
-            lookups[name] = Measured(own.toDF(name, encoded_name(name)), *sizes.get(name, (0, 0)))
-        return cls(mappings, prior, lookups)
-
-    def known_values(self, column: str) -> Measured:
-        """The listed values of one category, under that category's column name."""
-        lookup = self.lookups[column]
-        return lookup.covering(lookup.frame.select(column))
+        return cls(mappings, prior, category_lookups(mappings, columns))
 
     def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add `<column>_encoded` per category, and `fallback_count`: how many took the prior."""
@@ -67,7 +71,7 @@ def label_totals(listings: DataFrame, columns: Sequence[str] = CATEGORIES) -> Da
 
 
 def prior_of(totals: DataFrame) -> float | None:
-    """The mean label behind `label_totals`. Every listing is in it equally often, once per column."""
+    """The mean label behind `label_totals`, which counts every listing once per column."""
     return totals.agg(F.try_divide(F.sum("label_sum"), F.sum("listing_count"))).first()[0]
 
 

@@ -1,14 +1,14 @@
 """The quote form as tables: the choices it offers, its defaults and its checks."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.encoding import Encoder
 from rooftally.operators.fields import null_empty_text
 from rooftally.operators.lookup import Measured, attach, store_measured
 from rooftally.operators.ranks import number_rows, running_totals
@@ -77,10 +77,12 @@ class QuoteForm:
 
     @classmethod
     def offering(
-        cls, listings: DataFrame, encoder: Encoder, rules: FormRules = FormRules()
-    ) -> "QuoteForm":
-        """A form with the places of some listings and the other choices that an encoder knows."""
-        types, legal_papers = map(encoder.known_values, LISTED_CHOICES)
+        cls, listings: DataFrame, lookups: Mapping[str, Measured], rules: FormRules = FormRules()
+    ) -> Self:
+        """A form with the places of some listings and the other choices in an encoder's lookups."""
+        types, legal_papers = (
+            lookups[name].covering(lookups[name].frame.select(name)) for name in LISTED_CHOICES
+        )
         return cls(store_measured(known_wards(listings)), types, legal_papers, rules)
 
     def complete(self, requests: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ class QuoteForm:
         Each ward's row is expanded in place by the two option lists, so nothing is joined.
         """
         if not (self.types.fits_broadcast and self.legal_papers.fits_broadcast):
-            raise ValueError("The bundle lists too many housing types or legal statuses for a form.")
+            raise ValueError("The bundle lists too many types or legal statuses for a form.")
         requests = self.wards.frame
         requests = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
         for name, choices in zip(LISTED_CHOICES, (self.types, self.legal_papers)):

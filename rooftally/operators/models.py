@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from posixpath import join
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.regression import (
@@ -28,6 +28,8 @@ FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
 
 # Fitting runs a job per tree level. With fewer rows than this, a task is mostly overhead.
 _WORTHWHILE_ROWS = 16_000
+# From fewer rows, a bootstrap sample may come out empty, and its tree would predict zero.
+_MIN_BOOTSTRAP_ROWS = 30
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 Result = TypeVar("Result")
@@ -52,7 +54,7 @@ def training_matrix(train: DataFrame, rows: int) -> DataFrame:
     a partition recomputed after an executor is lost gets the same sample again.
     """
     partitions = task_count(train.sparkSession, rows, _WORTHWHILE_ROWS)
-    columns = [LABEL, *FEATURES]
+    columns = [*FEATURES, LABEL]
     spread = train.select(*columns).repartition(partitions).sortWithinPartitions(*columns)
     return checkpoint(assemble_features(spread).select(VECTOR, LABEL))
 
@@ -68,6 +70,7 @@ def train_random_forest(
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
         seed=settings.seed,
+        bootstrap=len(matrix.take(_MIN_BOOTSTRAP_ROWS)) == _MIN_BOOTSTRAP_ROWS,
         # Rows remember their node, so the growing forest isn't sent to the tasks at each level.
         cacheNodeIds=True,
     ).fit(matrix)
@@ -85,6 +88,8 @@ def train_gbt(
         maxDepth=settings.boosting_depth,
         stepSize=settings.boosting_step,
         seed=settings.seed,
+        # Keeps the lineage short, which every task carries and a lost executor has to replay.
+        checkpointInterval=5,
     ).fit(matrix)
 
 
@@ -101,7 +106,7 @@ class PriceModels:
     @classmethod
     def fit(
         cls, matrix: DataFrame, settings: TrainingSettings, names: Sequence[str] = MODEL_NAMES
-    ) -> "PriceModels":
+    ) -> Self:
         fits = [partial(_TRAINERS[name], matrix, settings) for name in names]
         return cls(dict(zip(names, side_by_side(matrix.sparkSession, fits))))
 
@@ -120,7 +125,7 @@ class PriceModels:
         return version.path
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "PriceModels":
+    def load(cls, spark: SparkSession, location: str) -> Self:
         version = Versions(spark, location).current()
         names = version.notes["models"]
         return cls({name: _MODEL_TYPES[name].load(join(version.path, name)) for name in names})

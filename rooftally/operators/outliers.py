@@ -63,7 +63,7 @@ def _outside_fences(column: str, fence: GroupFence) -> Column:
 def group_quartiles(
     frame: DataFrame, keys: Sequence[str], column: str, fence: GroupFence = GroupFence()
 ) -> DataFrame:
-    """Each group's size, exact quartiles and fences, and whether it is large enough to be fenced."""
+    """Each group's size, exact quartiles and fences, and whether it is large enough to fence."""
     counts = histogram(with_group(frame, keys), keys, column)
     quartiles = _quartile_fences(counts, keys, fence, median=0.5)
     return quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -148,7 +148,7 @@ def trim_until_stable(
 def table_fences(
     frame: DataFrame, columns: Sequence[str], fence: TableFence = TableFence()
 ) -> DataFrame:
-    """Per column: its `value_count`, the actual values at the `low` and `high` ranks, and fences."""
+    """Per column: its `value_count`, its values at the `low` and `high` ranks, and its fences."""
     probabilities = {"low": fence.low, "high": fence.high}
     counts = column_histogram(frame, columns)
     quantiles = exact_quantiles(counts, ["column_name"], probabilities, discrete)

@@ -9,7 +9,9 @@ from rooftally.operators.lookup import Measured
 from rooftally.sources.scratch import store
 
 
-def running_totals(table: Measured, keys: Sequence[str], order_by: str, weight: Column) -> DataFrame:
+def running_totals(
+    table: Measured, keys: Sequence[str], order_by: str, weight: Column
+) -> DataFrame:
     """Add `upto`, the weight of a group's rows up to and including each row, and its `total`.
 
     A table that fits one task needs only a window. A larger one is cut into sorted slices of even
@@ -29,7 +31,7 @@ def running_totals(table: Measured, keys: Sequence[str], order_by: str, weight:
     offsets = (
         sliced.groupBy("_run")
         .agg(F.sum(weight).alias("_weight"))
-        .select("_run", (across["upto"] - run_weight).alias("_before"), across["total"].alias("total"))
+        .withColumns({"_before": across["upto"] - run_weight, "total": across["total"]})
     )
     inside = _window_totals(["_run"], order_by, weight)
     return sliced.join(offsets.hint("merge"), "_run").select(

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from rooftally.functions import csv_text
 from rooftally.operators.fields import null_missing_marks
 from rooftally.operators.reshape import evaluate_once, named
-from rooftally.schema import ADVERT_COLUMNS, EXPORT_HEADERS, FILE_ID, ROW_ID
+from rooftally.schema import ADVERT_COLUMNS, EXPORT_HEADERS, FILE_ID, RECORD_IDS, ROW_ID
 from rooftally.session import WHOLE_FILE_BYTES, size_limit
 from rooftally.sources.deliveries import DELIVERY
 
-RECORD_IDS = (FILE_ID, ROW_ID)
-
 _BLOCK_LINES = 5_000
 # More than a part can hold, so that numbering each part from a multiple of it keeps file order.
 _PART_STRIDE = 1 << 31
@@ -25,10 +23,11 @@ def _blocks(deliveries: DataFrame, block_lines: int) -> DataFrame:
     text = F.col("csv_text")
     is_large = F.octet_length(text) > size_limit(deliveries.sparkSession, WHOLE_FILE_BYTES)
     blocks = F.when(is_large, csv_text.split_blocks(text, block_lines)).otherwise(F.array(text))
+    numbered_blocks = F.posexplode_outer(blocks).alias("block_no", "block")
     return (
         deliveries.withColumn("csv_text", csv_text.without_byte_order_mark(text))
         .withColumn("header", csv_text.first_record(text))
-        .select(*DELIVERY, "part_no", "header", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .select(*DELIVERY, "part_no", "header", numbered_blocks)
         .repartition(FILE_ID, "part_no", "block_no")
     )
 
@@ -68,7 +67,9 @@ def parse_exports(deliveries: DataFrame, block_lines: int = _BLOCK_LINES) -> Dat
         .when(F.size("fields") > F.col("column_count"), "too_many_fields")
         .when(F.isnull(ROW_ID), "unreadable_index")
     )
-    quoted = {name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(ADVERT_COLUMNS)}
+    quoted = {
+        name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(ADVERT_COLUMNS)
+    }
     return (
         _records(deliveries, block_lines)
         .where("record_no > 0")

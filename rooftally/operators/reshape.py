@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """A single row of literals. Unlike `createDataFrame`, it needs no Python worker."""
+    return spark.sql("SELECT 1").select(*(F.lit(values[name]).alias(name) for name in values))
+
+
 def one_row_each(rows: Iterable[Mapping[str, Column]]) -> Column:
     """For `select`: turns each input row into the given rows, which share their column names."""
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
@@ -23,10 +28,11 @@ def evaluate_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     mention. It doesn't push through a generator, so each value is computed a single time.
     """
     packed = frame.withColumn("_packed", F.explode(F.array(F.struct(*columns))))
-    return packed.withColumns({name: F.expr(f"_packed.`{name}`") for name in columns}).drop("_packed")
+    unpacked = {name: F.expr(f"_packed.`{name}`") for name in columns}
+    return packed.withColumns(unpacked).drop("_packed")
 
 
 def with_every_name(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """A report with one row per name, where names that it lacked have nulls."""
-    expected = report.sparkSession.sql("SELECT 1").select(F.explode(F.lit(list(names))).alias(column))
-    return expected.join(F.broadcast(report), column, "left")
+    listed = constant_row(report.sparkSession, {"names": list(names)})
+    return listed.select(F.explode("names").alias(column)).join(F.broadcast(report), column, "left")

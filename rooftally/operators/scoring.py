@@ -26,12 +26,11 @@ class BundleError(ValueError):
 
 @dataclass(frozen=True)
 class Bundle:
-    """An encoder, the trees that take its output, and optionally the wards that were on offer."""
+    """An encoder, the order of the features, and the table of trees that take them."""
 
     encoder: Encoder
     features: tuple[str, ...]
     trees: DataFrame
-    wards: DataFrame | None = None
 
     @cached_property
     def predictor(self) -> Callable[..., Column]:
@@ -42,7 +41,8 @@ class Bundle:
         rows = self.trees.withColumn("nodes", nodes).select(*columns).take(MAX_TREES + 1)
         if len(rows) > MAX_TREES or any(None in row for row in rows):
             raise BundleError(
-                f"A bundle holds up to {MAX_TREES} complete trees of up to {MAX_NODES_PER_TREE} nodes."
+                f"A bundle holds up to {MAX_TREES} trees, "
+                f"each complete and of up to {MAX_NODES_PER_TREE} nodes."
             )
         rows.sort(key=lambda row: row.tree_id)
         models = {}
@@ -57,7 +57,7 @@ class Bundle:
 def predict_models(encoded: DataFrame, bundle: Bundle) -> DataFrame:
     """Add both models' log prices, `p_rf` and `p_gbt`. Only the features leave the JVM."""
     predictions = bundle.predictor(*(F.col(name).cast("double") for name in bundle.features))
-    return encoded.withColumn("_predictions", predictions).select(*encoded.columns, "_predictions.*")
+    return encoded.withColumn("_logs", predictions).select(*encoded.columns, "_logs.*")
 
 
 def blend_predictions(predicted: DataFrame, forest_weight: float = FOREST_WEIGHT) -> DataFrame:

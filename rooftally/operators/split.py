@@ -42,7 +42,8 @@ def split_at_random(listings: DataFrame, train_percent: int = 80, seed: int = 42
 
     The draws depend on the table's layout. They are stored, so that all later steps see the same.
     """
-    return _with_sides(store(listings.withColumn(BUCKET, F.floor(F.rand(seed) * 100))), train_percent)
+    drawn = store(listings.withColumn(BUCKET, F.floor(F.rand(seed) * 100)))
+    return _with_sides(drawn, train_percent)
 
 
 def _with_sides(drawn: DataFrame, train_percent: int) -> DataFrame:

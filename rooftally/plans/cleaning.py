@@ -33,6 +33,7 @@ from rooftally.schema import (
     HOUSING_TYPE,
     LEGAL_PAPER,
     PRICE,
+    RECORD_IDS,
     ROW_ID,
     SEGMENT,
     STREET,
@@ -68,31 +69,48 @@ def plausible_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -
     return filter_valid_ranges(typed, rules.ranges)
 
 
-def clean_listings(
-    raw: DataFrame, rules: CleaningRules = CleaningRules(), ids: Sequence[str] = (ROW_ID,)
-) -> Cleaned:
-    """Apply every cleaning rule to raw text listings.
+def plausible_postings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Like `plausible_listings` with reposts still in: they share the digest `advert`.
 
-    Dropping reposts is the only shuffle of whole rows. Fences and medians come from narrow scans
-    of its stored result and are joined back. A listing without floors fails the range check, so
-    only bedrooms are left to fill.
+    For jobs that have to recognise a repost long after its raw text was converted.
     """
-    counts = Observation()
-    listings = (
-        distinct_listings(raw, ids)
+    return (
+        raw.withColumn("advert", digest(*ADVERT_COLUMNS))
         .transform(convert_fields)
-        .observe(counts, _raw_rows().alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .transform(evaluate_once, list(rules.ranges))
         .transform(filter_valid_ranges, rules.ranges)
-        .transform(store)
-        .transform(filter_group_iqr, SEGMENT, PRICE, rules.price_fence)
+    )
+
+
+def fence_and_fill(plausible: DataFrame, rules: CleaningRules, ids: Sequence[str]) -> DataFrame:
+    """The cleaning rules that depend on the other listings, for a stored table of plausible ones.
+
+    Fences and medians come from narrow scans and are joined back, so the rows aren't shuffled. A
+    listing without floors has failed the range check, so only bedrooms are left to fill.
+    """
+    return (
+        plausible.transform(filter_group_iqr, SEGMENT, PRICE, rules.price_fence)
         .transform(impute_median_cascade, [BEDROOMS])
         .transform(round_counts)
         .fillna({LEGAL_PAPER: rules.unknown_legal_paper})
         .transform(null_empty_text, [DISTRICT, WARD, STREET])
         .select(*ids, *CLEANED_LISTINGS)
     )
+
+
+def clean_listings(
+    raw: DataFrame, rules: CleaningRules = CleaningRules(), ids: Sequence[str] = (ROW_ID,)
+) -> Cleaned:
+    """Apply every cleaning rule to raw text listings, which are read and shuffled once."""
+    counts = Observation()
+    plausible = store(
+        distinct_listings(raw, ids)
+        .transform(convert_fields)
+        .observe(counts, _raw_rows().alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .transform(filter_valid_ranges, rules.ranges)
+    )
     log.info("%(raw_rows)d rows before dropping repeats, %(distinct_rows)d after", counts.get)
-    return Cleaned(listings, counts.get)
+    return Cleaned(fence_and_fill(plausible, rules, ids), counts.get)
 
 
 def _raw_rows() -> Column:
@@ -142,7 +160,10 @@ def stage_counts(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
 
 def rejected_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Every raw row that cleaning drops, as it was, with its `reason` and a repeat's `first_row_id`."""
+    """Every raw row that cleaning drops, as it was, with a `reason`.
+
+    A repeat also names the `first_row_id` of its advert.
+    """
     advert = digest(*ADVERT_COLUMNS)
     distinct = distinct_listings(raw).withColumn("advert", advert)
     verdicts = (
@@ -180,7 +201,8 @@ def run_clean_table(
 ) -> Cleaned:
     """Clean the raw listings table at `raw` into a typed table at `output`."""
     cleaned = clean_listings(read_raw_listings(spark, raw), rules)
-    return Cleaned(write_table(cleaned.listings, output, {"report": cleaned.report}), cleaned.report)
+    written = write_table(cleaned.listings, output, {"report": cleaned.report})
+    return Cleaned(written, cleaned.report)
 
 
 @scratch_scope()
@@ -200,8 +222,8 @@ def run_clean_exports(
     which is also kept with the CSV, has the row counts, the column profile and summary statistics.
     """
     raw = read_raw_csv(read_deliveries(spark, source), join(output, "quarantine"))
-    cleaned = clean_listings(raw, rules, records.RECORD_IDS)
-    published = cleaned.listings.drop(*records.RECORD_IDS)
+    cleaned = clean_listings(raw, rules, RECORD_IDS)
+    published = cleaned.listings.drop(*RECORD_IDS)
     columns = [row.asDict() for row in profile_columns(published).collect()]
     statistics = [row.asDict() for row in describe_numeric(published).collect()]
     for line in (*columns, *statistics):

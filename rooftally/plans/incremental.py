@@ -5,18 +5,19 @@ from datetime import datetime
 from posixpath import join
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators import encoding, records
 from rooftally.operators.changes import CHANGE_KINDS, UNCHANGED, diff_states, state_after
+from rooftally.operators.dedup import dedup_listings
 from rooftally.operators.lookup import Measured, attach, store_measured
 from rooftally.operators.split import derive_label
-from rooftally.plans.cleaning import clean_listings
-from rooftally.schema import FILE_ID
+from rooftally.plans.cleaning import fence_and_fill, plausible_postings
+from rooftally.schema import CLEANED_LISTINGS, FILE_ID, RECORD_IDS
 from rooftally.settings import CleaningRules, TrainingSettings
 from rooftally.sources.cleaned import read_cleaned_listings
-from rooftally.sources.deliveries import arrived_before, read_deliveries
+from rooftally.sources.deliveries import DELIVERY, arrived_before, read_deliveries
 from rooftally.sources.scratch import scratch_scope, store
 from rooftally.sources.versions import MAX_PARTS, VersionedTable, current_path
 
@@ -37,9 +38,9 @@ class CurrentExports:
 
     @scratch_scope()
     def merge(self, deliveries: DataFrame) -> int:
-        """Apply a batch of deliveries, in any order and as often as needed. Returns how many won."""
+        """Apply deliveries, in any order and as often as needed. Returns how many were taken."""
         load_id = uuid4().hex
-        offered = deliveries.select("file_name", "arrived_at", FILE_ID, F.lit(load_id).alias("load_id"))
+        offered = deliveries.select(*DELIVERY, F.lit(load_id).alias("load_id"))
         exists = self._ledger.latest() is not None
         if exists:
             offered = offered.unionByName(self._ledger.read())
@@ -76,9 +77,61 @@ class CurrentExports:
         return records.rejected_records(self._current())
 
 
+class CleanedTable:
+    """The cleaned listings of all the exports delivered so far.
+
+    New exports shift fences and medians, so old records have to be judged anew. They are kept for
+    that, converted but not yet fenced, in a side table, and their deliveries aren't parsed again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, rules: CleaningRules = CleaningRules()):
+        self._listings = VersionedTable(spark, location)
+        self._adverts = VersionedTable(spark, join(location, "adverts"))
+        self._rules = rules
+
+    def refresh(self, deliveries: DataFrame) -> DataFrame:
+        """Take in the deliveries not seen before, and return every row with its `change_kind`.
+
+        If no row changes, the stored table is left untouched.
+        """
+        self._take_in(deliveries)
+        new = fence_and_fill(self._adverts.read(), self._rules, RECORD_IDS)
+        if self._listings.latest() is None:
+            self._listings.replace(new)
+            return diff_states(new.limit(0), self._listings.read(), RECORD_IDS)
+
+        tally = Observation()
+        kinds = (F.count_if(F.col("change_kind") == kind).alias(kind) for kind in CHANGE_KINDS)
+        changes = store(diff_states(self._listings.read(), new, RECORD_IDS).observe(tally, *kinds))
+        log.info("Refreshing %s: %s", self._listings.location, tally.get)
+        if tally.get[UNCHANGED] < sum(tally.get.values()):
+            self._listings.replace(state_after(changes), {"report": tally.get})
+        return changes
+
+    @scratch_scope()
+    def _take_in(self, deliveries: DataFrame) -> None:
+        notes = {"ranges": repr(self._rules.ranges)}
+        earlier = self._adverts.read() if self._adverts.latest() else None
+        if earlier is not None:
+            if self._adverts.notes()["ranges"] != notes["ranges"]:
+                raise ValueError(f"{self._listings.location} was built with other ranges.")
+            seen = store_measured(earlier.select(FILE_ID, F.lit(True).alias("is_seen")).distinct())
+            deliveries = attach(deliveries, seen, [FILE_ID]).where(F.isnull("is_seen"))
+            if deliveries.isEmpty():
+                return
+        columns = ["advert", *CLEANED_LISTINGS]
+        raw = records.accepted_records(records.parse_exports(deliveries))
+        postings = plausible_postings(raw, self._rules).select(*RECORD_IDS, *columns)
+        if earlier is not None:
+            postings = postings.unionByName(earlier)
+        self._adverts.replace(dedup_listings(postings, RECORD_IDS, columns).drop("copies"), notes)
+
+
 class EncodingStore:
     """Target encodings together with the sums behind them, so that new listings can be added."""
 
+    _SUMS = ("listing_count", "label_sum", "added_count")
+
     def __init__(
         self, spark: SparkSession, location: str, smoothing: float = TrainingSettings.smoothing
     ):
@@ -96,7 +149,7 @@ class EncodingStore:
         totals = encoding.label_totals(labelled).withColumn("added_count", F.col("listing_count"))
         if self._table.latest():
             earlier = self._table.read().withColumn("added_count", F.lit(0)).select(*totals.columns)
-            sums = (F.sum(name).alias(name) for name in ("listing_count", "label_sum", "added_count"))
+            sums = (F.sum(name).alias(name) for name in self._SUMS)
             totals = totals.unionByName(earlier).groupBy("cat_col", "category").agg(*sums)
         totals = store(totals)
         smoothed = encoding.smooth(totals, encoding.prior_of(totals), self._smoothing)
@@ -120,7 +173,8 @@ def run_refresh_encodings(
 ) -> DataFrame:
     """Fold all the cleaned `listings` into the encodings at `table`, unless they already are."""
     encodings = EncodingStore(spark, table, settings.smoothing)
-    encodings.add(derive_label(read_cleaned_listings(spark, listings)), current_path(spark, listings))
+    labelled = derive_label(read_cleaned_listings(spark, listings))
+    encodings.add(labelled, source=current_path(spark, listings.rstrip("/")))
     return encodings.read()
 
 
@@ -133,24 +187,9 @@ def run_refresh_cleaned(
 ) -> DataFrame:
     """Bring the cleaned table at `table` up to date with the exports at `source`.
 
-    New exports shift fences and medians, so old records are judged anew as well. Only deliveries
-    that arrived `before` the given time count. Returns every row with its `change_kind`. If no row
-    changed, the table is left untouched.
+    Deliveries that arrived at or after `before` are left for a later refresh.
     """
     deliveries = read_deliveries(spark, source)
     if before is not None:
         deliveries = deliveries.where(arrived_before(before))
-    raw = records.accepted_records(records.parse_exports(deliveries))
-    new = clean_listings(raw, rules, records.RECORD_IDS).listings
-    stored = VersionedTable(spark, table)
-    if stored.latest() is None:
-        stored.replace(new)
-        return diff_states(new.limit(0), stored.read(), records.RECORD_IDS)
-
-    changes = store(diff_states(stored.read(), new, records.RECORD_IDS))
-    tally = (F.count_if(F.col("change_kind") == kind).alias(kind) for kind in CHANGE_KINDS)
-    report = changes.agg(*tally).first().asDict()
-    log.info("Refreshing %s: %s", table, report)
-    if report[UNCHANGED] < sum(report.values()):
-        stored.replace(state_after(changes), {"report": report})
-    return changes
+    return CleanedTable(spark, table, rules).refresh(deliveries)

@@ -1,16 +1,17 @@
 """The jobs that use a bundle: quoting requests, the price list, and appraising listings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.pricing import percent_error
-from rooftally.operators.encoding import assemble_features
-from rooftally.operators.form import QuoteForm, fill_default_counts, fill_defaults
+from rooftally.operators.encoding import Encoder, assemble_features, category_lookups
+from rooftally.operators.form import LISTED_CHOICES, QuoteForm, fill_default_counts, fill_defaults
 from rooftally.operators.scoring import (
     Bundle,
-    BundleError,
     appraise,
     blend_predictions,
     predict_models,
@@ -37,7 +38,7 @@ from rooftally.schema import (
     ddl,
 )
 from rooftally.settings import CleaningRules, FormRules
-from rooftally.sources.bundle import load_bundle
+from rooftally.sources.bundle import BundleFolder, load_bundle
 from rooftally.sources.cleaned import read_cleaned_listings
 from rooftally.sources.scratch import scratch_scope
 from rooftally.sources.tables import read_raw_listings, read_table, write_table
@@ -55,6 +56,19 @@ QUOTE_COLUMNS = (
 )
 
 
+def _places(spark: SparkSession, folder: BundleFolder, listings: str | None) -> DataFrame:
+    return read_cleaned_listings(spark, listings) if listings else folder.wards()
+
+
+def load_form(
+    spark: SparkSession, bundle: str, listings: str | None = None, rules: FormRules = FormRules()
+) -> QuoteForm:
+    """The form of a `Quoter` by itself, for checking requests without pricing them."""
+    folder = BundleFolder(spark, bundle)
+    lookups = category_lookups(folder.mappings(), LISTED_CHOICES)
+    return QuoteForm.offering(_places(spark, folder, listings), lookups, rules)
+
+
 @dataclass(frozen=True)
 class Quoter:
     """A bundle and the form in front of it. Batch jobs and streams both quote through this."""
@@ -69,13 +83,12 @@ class Quoter:
         bundle: str,
         listings: str | None = None,
         rules: FormRules = FormRules(),
-    ) -> "Quoter":
+    ) -> Self:
         """The form offers the wards of the cleaned `listings`, or else those in the bundle."""
-        loaded = load_bundle(spark, bundle)
-        places = read_cleaned_listings(spark, listings) if listings else loaded.wards
-        if places is None:
-            raise BundleError(f"The bundle at {bundle} lists no wards; name the cleaned listings.")
-        return cls(loaded, QuoteForm.offering(places, loaded.encoder, rules))
+        folder = BundleFolder(spark, bundle)
+        loaded = folder.bundle()
+        places = _places(spark, folder, listings)
+        return cls(loaded, QuoteForm.offering(places, loaded.encoder.lookups, rules))
 
     def quote(self, requests: DataFrame) -> DataFrame:
         """Complete, check and price each row. Invalid requests are flagged and priced as well."""
@@ -92,11 +105,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select(REQUEST_ID, *CATEGORIES, *SIZES).distinct()
 
 
-def encode_requests(requests: DataFrame, bundle: Bundle, rules: FormRules = FormRules()) -> DataFrame:
-    """Each request's features, as columns and as a vector in the bundle's order."""
-    encoded = bundle.encoder.encode(fill_defaults(distinct_requests(requests), rules))
-    features = (F.col(name).cast("double") for name in bundle.features)
-    return assemble_features(encoded.select(REQUEST_ID, *features, "fallback_count"), bundle.features)
+def encode_requests(
+    requests: DataFrame, encoder: Encoder, features: Sequence[str], rules: FormRules = FormRules()
+) -> DataFrame:
+    """Each request's features, as columns and as one vector, in the order given."""
+    encoded = encoder.encode(fill_defaults(distinct_requests(requests), rules))
+    numbers = (F.col(name).cast("double") for name in features)
+    return assemble_features(encoded.select(REQUEST_ID, *numbers, "fallback_count"), features)
 
 
 def form_defaults_error(
@@ -126,7 +141,7 @@ def run_quotes(
     listings: str | None = None,
     rules: FormRules = FormRules(),
 ) -> DataFrame:
-    """Check and price every request in the table at `requests`, and write the quotes to `output`."""
+    """Check and price every request in the table at `requests`; write the quotes to `output`."""
     quoter = Quoter.load(spark, bundle, listings, rules)
     quotes = quoter.quote(distinct_requests(read_table(spark, requests, QUOTE_REQUESTS)))
     return write_table(quotes.select(*QUOTE_COLUMNS), output)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ from rooftally.sources.scratch import store
 log = logging.getLogger(__name__)
 
 
-def split_listings(listings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def split_listings(
+    listings: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """Cleaned listings without extreme prices and areas, labelled and split.
 
     Listings without a `listing_id` are split by content, which keeps equal rows on the same side.
@@ -59,7 +62,7 @@ class FeatureTable:
     encoder: Encoder
 
     @classmethod
-    def of(cls, split: DataFrame, settings: TrainingSettings = TrainingSettings()) -> "FeatureTable":
+    def of(cls, split: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Self:
         encoder = fit_target_encoding(side(split, TRAIN), settings.smoothing)
         ids = [LISTING_ID] if LISTING_ID in split.columns else []
         features = (F.col(name).cast("double") for name in FEATURES)
@@ -70,7 +73,7 @@ class FeatureTable:
         """The rows with their features as one vector as well."""
         return assemble_features(self.rows)
 
-    def stored(self) -> "FeatureTable":
+    def stored(self) -> Self:
         return FeatureTable(store(self.rows), self.encoder)
 
 
@@ -96,12 +99,12 @@ class Training:
         sized = accuracy.select(F.lit(self.train_rows).cast("long").alias("train_rows"), "*")
         return sized.withColumnRenamed("listing_count", "test_rows")
 
-    def bundle(self, listings: DataFrame) -> Bundle:
-        """The models and encoder as a bundle whose form offers the wards of `listings`."""
+    def bundle(self) -> Bundle:
+        """The encoder and the models in the form that quoting uses."""
         if self.models is None:
             raise ValueError("There were no training rows, so there is no model to publish.")
-        trees = self.models.as_tree_table(listings.sparkSession)
-        return Bundle(self.features.encoder, FEATURES, trees, known_wards(listings))
+        trees = self.models.as_tree_table(self.features.rows.sparkSession)
+        return Bundle(self.features.encoder, FEATURES, trees)
 
 
 def train(
@@ -135,7 +138,7 @@ def run_training(
     report = metrics.first().asDict()
     log.info("Held-out accuracy: %s", report)
     if bundle and training.models:
-        save_bundle(training.bundle(cleaned), bundle, {"report": report})
+        save_bundle(training.bundle(), known_wards(cleaned), bundle, {"report": report})
     elif bundle:
         log.warning("No training rows in %s; nothing was published to %s", listings, bundle)
     return metrics

@@ -1,4 +1,4 @@
-"""The data folder's bundle set against real listings: its errors, and the listings that stand out."""
+"""The data folder's bundle set against real listings: its errors, and listings that stand out."""
 
 from posixpath import join
 
@@ -52,7 +52,8 @@ def approx_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_defaults_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the form's fixed street and bedrooms cost in accuracy, per housing type."""
-    return quoting.form_defaults_error(inputs.archive(spark, data_dir), load_bundle(spark, data_dir))
+    bundle = load_bundle(spark, data_dir)
+    return quoting.form_defaults_error(inputs.archive(spark, data_dir), bundle)
 
 
 def top_underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def _mape(predicted: str) -> str:
 
 def _errors(predicted: str) -> str:
     error = f"total_price - ({predicted})"
-    return f"avg(abs({error})) AS mae, sqrt(avg(pow({error}, 2))) AS rmse, {_mape(predicted)} AS mape"
+    return f"""avg(abs({error})) AS mae, sqrt(avg(pow({error}, 2))) AS rmse,
+        {_mape(predicted)} AS mape"""
 
 
 PREDICT_LISTINGS = f"""{_PRICED}
@@ -64,7 +65,8 @@ FROM priced WHERE district IS NOT NULL AND total_price < pred_real QUALIFY rank_
 APPRAISE_NEW_LISTINGS = f"""
 WITH fresh AS (
     SELECT * REPLACE (
-        coalesce(num_floors, 3) AS num_floors, coalesce(num_bed_rooms, 3) AS num_bed_rooms), {LABELS}
+        coalesce(num_floors, 3) AS num_floors, coalesce(num_bed_rooms, 3) AS num_bed_rooms),
+        {LABELS}
     FROM ({CLEAN_LISTINGS}))
 SELECT row_id, district, total_price, pred_real,
     CASE WHEN pred_real > 0 THEN total_price / pred_real END AS price_ratio

@@ -16,7 +16,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run one of the ready-made queries over a data folder, and write it to `output` if given."""
     if name not in QUERIES:
         raise ValueError(f"There is no query '{name}'. Choose from: {', '.join(sorted(QUERIES))}")

@@ -97,7 +97,8 @@ def impute_median_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning job, from the raw table to a typed one."""
-    return cleaning.run_clean_table(spark, join(data_dir, inputs.RAW), scratch_folder(spark)).listings
+    raw = join(data_dir, inputs.RAW)
+    return cleaning.run_clean_table(spark, raw, scratch_folder(spark)).listings
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning drops, with the first rule it broke."""
-    rejects = cleaning.run_quarantine_rejects(spark, join(data_dir, inputs.RAW), scratch_folder(spark))
+    raw = join(data_dir, inputs.RAW)
+    rejects = cleaning.run_quarantine_rejects(spark, raw, scratch_folder(spark))
     return rejects.select(ROW_ID, "reason", "first_row_id")
 
 

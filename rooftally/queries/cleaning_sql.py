@@ -58,7 +58,8 @@ def converted(relation: str) -> str:
         FROM {relation})"""
 
 
-IN_RANGE = f"squared_meter_area BETWEEN 10 AND 1000 AND {PRICE} BETWEEN 5 AND 1000 AND num_floors <= 15"
+IN_RANGE = f"""squared_meter_area BETWEEN 10 AND 1000 AND {PRICE} BETWEEN 5 AND 1000
+    AND num_floors <= 15"""
 _HAS_GROUP = "district IS NOT NULL AND type_of_housing IS NOT NULL"
 _INSIDE = f"(n < 5 OR {PRICE} BETWEEN q1 - 3 * (q3 - q1) - 1e-9 AND q3 + 3 * (q3 - q1) + 1e-9)"
 

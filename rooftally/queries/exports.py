@@ -5,7 +5,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators.records import audit_exports
+from rooftally.operators import records
 from rooftally.plans import cleaning, incremental
 from rooftally.queries import inputs
 from rooftally.sources.cleaned import read_clean_csv, write_clean_csv
@@ -23,7 +23,12 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and the damaged records of each delivered export."""
-    return audit_exports(inputs.deliveries(spark, data_dir))
+    return records.audit_exports(inputs.deliveries(spark, data_dir))
+
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that reading sets aside, whole and with the reason, for sending back."""
+    return records.rejected_records(records.parse_exports(inputs.deliveries(spark, data_dir)))
 
 
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +44,17 @@ def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_csv(spark, location)
 
 
-def upsert_export_files(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+def upsert_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each file name's newest delivery, merged in before and after a cut-off."""
-    deliveries, is_early = inputs.deliveries(spark, data_dir), arrived_before(cut_off)
+    deliveries, is_early = inputs.deliveries(spark, data_dir), arrived_before(CUT_OFF)
     table = incremental.CurrentExports(spark, scratch_folder(spark))
     table.merge(deliveries.where(is_early))
     table.merge(deliveries.where(~is_early))
     return table.read()
 
 
-def refresh_cleaned_table(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+def refresh_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each row of the cleaned table changes when it is brought from a cut-off up to date."""
     source, table = join(data_dir, inputs.EXPORTS), scratch_folder(spark)
-    incremental.run_refresh_cleaned(spark, source, table, before=cut_off)
+    incremental.run_refresh_cleaned(spark, source, table, before=CUT_OFF)
     return incremental.run_refresh_cleaned(spark, source, table)

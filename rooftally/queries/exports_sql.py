@@ -1,22 +1,31 @@
 """The results of the export jobs in DuckDB's SQL."""
 
-from rooftally.queries.cleaning_sql import ADVERT, CLEANING_STEPS, LISTING, NUMBERS, TEXT, without_marks
+from rooftally.queries.cleaning_sql import (
+    ADVERT,
+    CLEANING_STEPS,
+    LISTING,
+    NUMBERS,
+    TEXT,
+    without_marks,
+)
 from rooftally.schema import EXPORT_HEADERS
 
 _RECORDS = r"""
 split_files AS MATERIALIZED (
-    SELECT file_id, file_name, arrived_at, [
-        [IF(field[1] = '"', replace(field[2:-2], '""', '"'), field)
-         FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)]
-        FOR line IN regexp_extract_all(ltrim(csv_text, chr(65279)), '(?:"[^"]*"|[^"\r\n])+')
-    ] AS lines
+    SELECT file_id, file_name, arrived_at,
+        regexp_extract_all(ltrim(csv_text, chr(65279)), '(?:"[^"]*"|[^"\r\n])+') AS texts,
+        [[IF(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+          FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)]
+         FOR line IN texts] AS lines
     FROM listing_files),
 records AS (
-    SELECT file_id, file_name, arrived_at, lines[1] AS header, unnest(lines[2:]) AS fields
+    SELECT file_id, file_name, arrived_at, lines[1] AS header, unnest(lines[2:]) AS fields,
+        unnest(texts[2:]) AS record
     FROM split_files)"""
 
 _BY_HEADER = ", ".join(
-    f"fields[list_position(header, '{header}')] AS {name}" for header, name in EXPORT_HEADERS.items()
+    f"fields[list_position(header, '{header}')] AS {name}"
+    for header, name in EXPORT_HEADERS.items()
 )
 
 ACCEPTED_RECORDS = f"""{_RECORDS},
@@ -44,6 +53,10 @@ SELECT file_id, files.file_name, width::INTEGER AS column_count, count(fields) A
 FROM (SELECT file_id, file_name, len(lines[1]) AS width FROM split_files) AS files
 LEFT JOIN records USING (file_id) GROUP BY file_id, files.file_name, width"""
 
+QUARANTINED_RECORDS = f"""WITH {_RECORDS}
+SELECT file_id, file_name, fields[1]::BIGINT AS row_id, 'too_many_fields' AS problem, record
+FROM records WHERE len(fields) > len(header)"""
+
 CLEAN_EXPORT_FILES = f"WITH {ACCEPTED_RECORDS} SELECT * FROM {_cleaned('true')}"
 
 _EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in TEXT.split(", "))

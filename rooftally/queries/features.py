@@ -40,7 +40,8 @@ def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's total price and log label."""
-    return split.derive_label(inputs.archive(spark, data_dir)).select(LISTING_ID, TOTAL_PRICE, LABEL)
+    labelled = split.derive_label(inputs.archive(spark, data_dir))
+    return labelled.select(LISTING_ID, TOTAL_PRICE, LABEL)
 
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables of a data folder. The folder is also a bundle location: it holds the bundle's tables."""
+"""The tables of a data folder. It holds a bundle's tables too, so it is also a bundle location."""
 
 from posixpath import join
 

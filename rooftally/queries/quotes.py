@@ -10,7 +10,7 @@ from rooftally.operators.split import TRAIN, side
 from rooftally.plans import quoting
 from rooftally.plans.training import split_listings
 from rooftally.queries import inputs
-from rooftally.sources.bundle import load_bundle
+from rooftally.sources.bundle import BundleFolder
 from rooftally.sources.scratch import scratch_folder
 
 
@@ -26,14 +26,14 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the defaults filled in, and the outcome of each of the form's checks."""
-    quoter = quoting.Quoter.load(spark, data_dir, join(data_dir, inputs.ARCHIVE))
-    return quoter.form.complete(quoting.distinct_requests(inputs.requests(spark, data_dir)))
+    quote_form = quoting.load_form(spark, data_dir, join(data_dir, inputs.ARCHIVE))
+    return quote_form.complete(quoting.distinct_requests(inputs.requests(spark, data_dir)))
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's eight features, and how many of its categories the bundle doesn't know."""
-    requests = inputs.requests(spark, data_dir)
-    return quoting.encode_requests(requests, load_bundle(spark, data_dir)).drop(VECTOR)
+    requests, folder = inputs.requests(spark, data_dir), BundleFolder(spark, data_dir)
+    return quoting.encode_requests(requests, folder.encoder(), folder.header.features).drop(VECTOR)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

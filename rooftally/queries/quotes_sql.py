@@ -16,7 +16,8 @@ def _encoded(relation: str) -> str:
         ON {name}_map.cat_col = '{name}' AND {name}_map.category = homes.{name}"""
         for name in CATEGORIES
     )
-    return f"SELECT homes.*, {columns}, {fallbacks} AS fallback_count FROM {relation} AS homes {joins}"
+    return f"""SELECT homes.*, {columns}, {fallbacks} AS fallback_count
+        FROM {relation} AS homes {joins}"""
 
 
 def scored(relation: str) -> str:
@@ -37,7 +38,8 @@ def scored(relation: str) -> str:
         SELECT point, x, tree_id, IF(x[feature_index + 1] <= threshold, left_child, right_child)
         FROM walk JOIN tree_nodes USING (tree_id, node) WHERE leaf_value IS NULL),
     sums AS (
-        SELECT point, sum(tree_weight * leaf_value ORDER BY tree_id) FILTER (model_name = 'rf') AS p_rf,
+        SELECT point,
+            sum(tree_weight * leaf_value ORDER BY tree_id) FILTER (model_name = 'rf') AS p_rf,
             sum(tree_weight * leaf_value ORDER BY tree_id) FILTER (model_name = 'gbt') AS p_gbt
         FROM walk JOIN tree_nodes USING (tree_id, node) WHERE leaf_value IS NOT NULL GROUP BY point)
     SELECT *, 0.6 * p_rf + 0.4 * p_gbt AS avg_log, exp(avg_log) - 1 AS pred_real
@@ -79,7 +81,8 @@ WITH pairs AS (
     SELECT * FROM (SELECT DISTINCT district, ward FROM archive_listings WHERE district IS NOT NULL)
     QUALIFY ward IS NOT NULL OR count(ward) OVER (PARTITION BY district) = 0)
 SELECT district, ward, dense_rank() OVER (ORDER BY district)::INTEGER AS district_no,
-    IF(ward IS NULL, NULL, row_number() OVER (PARTITION BY district ORDER BY ward))::INTEGER AS ward_no
+    IF(ward IS NULL, NULL, row_number() OVER (PARTITION BY district ORDER BY ward))::INTEGER
+        AS ward_no
 FROM pairs"""
 
 CATEGORY_DOMAINS = f"""{SPLIT_STEPS}

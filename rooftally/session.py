@@ -30,7 +30,7 @@ def task_count(spark: SparkSession, rows: int, worthwhile_rows: int) -> int:
 
 
 def session_builder(app_name: str = "rooftally") -> SparkSession.Builder:
-    """A builder with settings that suit these jobs. The library works with any other session too."""
+    """A builder with settings that suit these jobs. The library works with other sessions too."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")

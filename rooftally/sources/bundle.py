@@ -1,21 +1,22 @@
 """The model bundle: everything that quoting needs from training, as four Parquet tables.
 
     bundle_header.parquet    one row: global_mean (the prior), cat_cols, features (in model order)
-    bundle_mappings.parquet  cat_col, category, encoded
+    bundle_mappings.parquet  cat_col, category, encoded; one row per column and category
     bundle_trees.parquet     tree_id, model_name, tree_weight, nodes
-    bundle_wards.parquet     district, ward (optional: the places that the form offers)
+    bundle_wards.parquet     district, ward (the form's places; needed unless listings are given)
 
 A row goes to a node's left child if its feature is at most the threshold. A model's prediction is
 the weighted sum of the leaves reached. Any tool can write this format, and loading runs no code.
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rooftally.operators.encoding import Encoder
+from rooftally.operators.reshape import constant_row
 from rooftally.operators.scoring import Bundle, BundleError
 from rooftally.schema import DISTRICT, WARD
 from rooftally.sources.files import Folder
@@ -25,46 +26,63 @@ HEADER, MAPPINGS = "bundle_header.parquet", "bundle_mappings.parquet"
 TREES, WARDS = "bundle_trees.parquet", "bundle_wards.parquet"
 
 
-def save_bundle(bundle: Bundle, location: str, notes: Mapping | None = None) -> str:
-    """Publish all the tables at once, in place of any earlier bundle. Returns their folder."""
-    spark = bundle.trees.sparkSession
-    header = spark.sql("SELECT 1").select(
-        F.lit(bundle.encoder.prior).alias("global_mean"),
-        F.lit(list(bundle.encoder.lookups)).alias("cat_cols"),
-        F.lit(list(bundle.features)).alias("features"),
+def save_bundle(
+    bundle: Bundle, wards: DataFrame, location: str, notes: Mapping | None = None
+) -> str:
+    """Publish all four tables at once, in place of any earlier bundle. Returns their folder."""
+    spark = wards.sparkSession
+    header = constant_row(
+        spark,
+        {
+            "global_mean": bundle.encoder.prior,
+            "cat_cols": list(bundle.encoder.lookups),
+            "features": list(bundle.features),
+        },
     )
-    tables = {
-        HEADER: header,
-        MAPPINGS: bundle.encoder.mappings,
-        TREES: bundle.trees,
-        WARDS: bundle.wards,
-    }
+    tables = {HEADER: header, MAPPINGS: bundle.encoder.mappings, TREES: bundle.trees, WARDS: wards}
     with Versions(spark, location).draft(notes) as version:
-        version.notes["tables"] = [name for name, table in tables.items() if table is not None]
-        for name in version.notes["tables"]:
-            tables[name].write.parquet(join(version.path, name))
+        for name, table in tables.items():
+            table.write.parquet(join(version.path, name))
     return version.path
 
 
+class BundleFolder:
+    """A published bundle, or a plain folder of its tables. Each is read when it is first needed.
+
+    The version is fixed on opening, so a bundle published meanwhile can't get mixed in.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        published = Versions(spark, location).latest()
+        self._spark = spark
+        self._folder = Folder(spark, published.path if published else location)
+
+    def _table(self, name: str, *columns: str) -> DataFrame:
+        if not self._folder.has(name):
+            raise BundleError(f"The bundle at {self._folder.location} lacks {name}.")
+        return self._spark.read.parquet(join(self._folder.location, name)).select(*columns)
+
+    @cached_property
+    def header(self) -> Row:
+        rows = self._table(HEADER, "global_mean", "cat_cols", "features").take(2)
+        if len(rows) != 1 or None in rows[0]:
+            raise BundleError(f"{HEADER} in {self._folder.location} needs one complete row.")
+        return rows[0]
+
+    def mappings(self) -> DataFrame:
+        return self._table(MAPPINGS, "cat_col", "category", "encoded")
+
+    def wards(self) -> DataFrame:
+        return self._table(WARDS, DISTRICT, WARD)
+
+    def encoder(self) -> Encoder:
+        return Encoder.from_mappings(self.mappings(), self.header.global_mean, self.header.cat_cols)
+
+    def bundle(self) -> Bundle:
+        trees = self._table(TREES, "tree_id", "model_name", "tree_weight", "nodes")
+        return Bundle(self.encoder(), tuple(self.header.features), trees)
+
+
 def load_bundle(spark: SparkSession, location: str) -> Bundle:
-    """Open a published bundle, or a plain folder that holds the tables."""
-    published = Versions(spark, location).latest()
-    folder = Folder(spark, published.path if published else location)
-    expected = published.notes["tables"] if published else (HEADER, MAPPINGS, TREES)
-    missing = [name for name in expected if not folder.has(name)]
-    if missing:
-        raise BundleError(f"The bundle at {location} lacks {', '.join(missing)}.")
-
-    def table(name: str, *columns: str) -> DataFrame:
-        return spark.read.parquet(join(folder.location, name)).select(*columns)
-
-    headers = table(HEADER, "global_mean", "cat_cols", "features").take(2)
-    if len(headers) != 1 or None in headers[0]:
-        raise BundleError(f"The bundle at {location} needs exactly one complete header row.")
-    prior, categories, features = headers[0]
-    return Bundle(
-        encoder=Encoder.from_mappings(table(MAPPINGS, "*"), prior, categories),
-        features=tuple(features),
-        trees=table(TREES, "tree_id", "model_name", "tree_weight", "nodes"),
-        wards=table(WARDS, DISTRICT, WARD) if folder.has(WARDS) else None,
-    )
+    """The encoder and the trees at a location. A missing table is a `BundleError`."""
+    return BundleFolder(spark, location).bundle()

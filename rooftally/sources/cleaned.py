@@ -12,7 +12,8 @@ from rooftally.sources.versions import Versions, current_path
 
 _DATE_HEADER = "date"
 _CSV_LAYOUT = {
-    _DATE_HEADER if name == DATE else name: data_type for name, data_type in CLEANED_LISTINGS.items()
+    _DATE_HEADER if name == DATE else name: data_type
+    for name, data_type in CLEANED_LISTINGS.items()
 }
 _DIALECT = {
     "header": True,
@@ -28,8 +29,11 @@ _READING = {
     # By default this is the NUL character, which the parser would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
-# CSV with line breaks inside fields can't be split on reading, so files are kept task-sized.
-_RECORDS_PER_FILE = 500_000
+_WRITING = {
+    "emptyValue": "",
+    # CSV with line breaks inside fields can't be split on reading, so files are kept task-sized.
+    "maxRecordsPerFile": 500_000,
+}
 
 
 def write_clean_csv(listings: DataFrame, location: str, notes: Mapping | None = None) -> str:
@@ -41,8 +45,7 @@ def write_clean_csv(listings: DataFrame, location: str, notes: Mapping | None =
     first, *others = _CSV_LAYOUT
     headed = conform(listings, CLEANED_LISTINGS).toDF(BYTE_ORDER_MARK + first, *others)
     with Versions(listings.sparkSession, location).draft(notes) as version:
-        writer = headed.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.csv(version.path)
+        headed.write.options(**_DIALECT, **_WRITING).csv(version.path)
     return version.path
 
 
@@ -55,13 +58,13 @@ def read_clean_csv(spark: SparkSession, location: str, infer: bool = False) -> D
     reader = spark.read.options(**_DIALECT, **_READING)
     reader = reader.option("inferSchema", True) if infer else reader.schema(ddl(_CSV_LAYOUT))
     listings = reader.csv(path)
-    if Folder(spark, path).first_data_file() is None:
+    if Folder(spark, path).leading_bytes(1) is None:
         raise FileNotFoundError(f"There are no files in {path}")
     return listings.withColumnRenamed(_DATE_HEADER, DATE)
 
 
 def read_cleaned_listings(spark: SparkSession, location: str) -> DataFrame:
-    """Cleaned listings from a table or from headed CSV, with their `listing_id` if they have one."""
+    """Cleaned listings from a table or headed CSV, with their `listing_id` if they have one."""
     if not holds_parquet(spark, location):
         return read_clean_csv(spark, location)
     table = read_table(spark, location)

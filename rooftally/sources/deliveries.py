@@ -2,7 +2,7 @@
 
 Exports come as a folder of CSV files, or packed into a Parquet table with one delivery per row.
 In a folder, a file at `.../file_id=<number>/<name>` has that id and any other file gets a hash of
-its path; it counts as having arrived when it was last modified.
+its path and time; a file counts as having arrived when it was last modified.
 
 A delivery is usually one row. A large file becomes many parts, each a headed CSV text of its own.
 """
@@ -43,13 +43,13 @@ def arrived_before(moment: datetime) -> Column:
 
 
 def _delivery_of_file() -> list[Column]:
-    path = F.col("_metadata.file_path")
-    given_id = F.regexp_extract(path, rf"/{FILE_ID}=(-?[0-9]+)/", 1)
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    given_id = F.nullif(F.regexp_extract(path, rf"/{FILE_ID}=(-?[0-9]+)/", 1), F.lit(""))
     name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
     return [
-        F.coalesce(F.nullif(given_id, F.lit("")).cast("bigint"), F.xxhash64(path)).alias(FILE_ID),
+        F.coalesce(given_id.cast("bigint"), F.xxhash64(path, modified)).alias(FILE_ID),
         name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        modified.cast("timestamp_ntz").alias("arrived_at"),
     ]
 
 

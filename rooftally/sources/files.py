@@ -1,5 +1,7 @@
 """Small files and folder listings on whatever file system a location names."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from posixpath import join
 from uuid import uuid4
 
@@ -26,36 +28,35 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in matches)
 
-    def first_data_file(self) -> str | None:
-        """The name of some file at or below this location that Spark would read."""
-        pending = [iter(self._system.globStatus(self._path(self.location)) or [])]
-        while pending:
-            status = next(pending[-1], None)
-            if status is None:
-                pending.pop()
-            elif len(pending) > 1 and status.getPath().getName().startswith(("_", ".")):
-                continue
-            elif status.isFile():
-                return status.getPath().getName()
+    def leading_bytes(self, count: int) -> bytes | None:
+        """The start of some file at or below this location that Spark would read, if any."""
+        matches = self._system.globStatus(self._path(self.location)) or []
+        path = next(self._data_files(matches), None)
+        if path is None:
+            return None
+        with closing(self._system.open(path)) as stream:
+            return bytes(stream.readNBytes(count))
+
+    def _data_files(self, statuses: Iterable) -> Iterator:
+        for status in statuses:
+            if status.isFile():
+                yield status.getPath()
             else:
-                pending.append(iter(self._system.listStatus(status.getPath())))
-        return None
+                yield from self._data_files(
+                    child
+                    for child in self._system.listStatus(status.getPath())
+                    if not child.getPath().getName().startswith(("_", "."))
+                )
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._child(name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._child(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(join(self.location, name))
 

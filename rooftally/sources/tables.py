@@ -12,7 +12,8 @@ from rooftally.sources.versions import VersionedTable, current_path
 
 def conform(frame: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns, with its types. A missing column is an error."""
-    return frame.selectExpr(*(f"CAST(`{name}` AS {type_}) `{name}`" for name, type_ in layout.items()))
+    casts = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in layout.items())
+    return frame.selectExpr(*casts)
 
 
 def read_table(spark: SparkSession, location: str, layout: Layout | None = None) -> DataFrame:
@@ -37,6 +38,5 @@ def write_table(rows: DataFrame, location: str, notes: Mapping | None = None) ->
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the data at a location is Parquet, going by its file names."""
-    name = Folder(spark, current_path(spark, location)).first_data_file()
-    return (name or location.rstrip("/")).endswith(".parquet")
+    """Whether there are files at a location and they are Parquet."""
+    return Folder(spark, current_path(spark, location)).leading_bytes(4) == b"PAR1"

@@ -9,6 +9,7 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 from posixpath import basename, join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,16 +69,6 @@ class Versions:
         note = json.dumps(version.notes, ensure_ascii=False, indent=1)
         self._folder.write_text(join(name, _COMMIT_NOTE), note)
 
-    def superseded(self) -> list[str]:
-        """The older folders that the version in force doesn't use, for a retention job to expire."""
-        latest = self.latest()
-        if latest is None:
-            return []
-        names = self.names()
-        older = names[: names.index(basename(latest.path))]
-        in_use = latest.notes.get("parts", [])
-        return [join(self.location, name) for name in older if name not in in_use]
-
 
 class VersionedTable(Versions):
     """A Parquet table whose versions either replace its rows or add to them."""
@@ -95,7 +86,7 @@ class VersionedTable(Versions):
         return self.notes().get("batches", {}).get(source, -1) >= batch_no
 
     def batch_note(self, source: str, batch_no: int) -> dict:
-        """The note to commit with a batch's rows, so that the rows and the record go in together."""
+        """The note to commit with a batch's rows, so that both come into force together."""
         return {"batches": {**self.notes().get("batches", {}), source: batch_no}}
 
     def read(self) -> DataFrame:
@@ -120,3 +111,13 @@ def current_path(spark: SparkSession, location: str) -> str:
     """The folder of the version in force, or the location itself if it has no versions."""
     versions = Versions(spark, location)
     return versions.current().path if versions.names() else location
+
+
+def superseded_paths(spark: SparkSession, location: str) -> list[str]:
+    """The older folders of an output that are out of use, for a retention job to expire."""
+    versions = Versions(spark, location)
+    latest = versions.latest()
+    if latest is None:
+        return []
+    older = takewhile(lambda name: name != basename(latest.path), versions.names())
+    return [join(location, name) for name in older if name not in latest.notes.get("parts", [])]

@@ -33,7 +33,9 @@ class Feed:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips a file that is dated a week before the newest one it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def rows(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The rows of the Parquet files that land."""
@@ -55,7 +57,8 @@ def backfill_feed(spark: SparkSession, location: str, batches: int = 2) -> Feed:
     """
     table = spark.read.parquet(location)
     if len(table.inputFiles()) < max(batches, 2):
-        location, batch_rows = join(scratch_folder(spark), "feed"), math.ceil(table.count() / batches)
+        location = join(scratch_folder(spark), "feed")
+        batch_rows = math.ceil(table.count() / batches)
         file_rows = math.ceil(batch_rows / task_count(spark, batch_rows, _WORTHWHILE_ROWS))
         table.write.option("maxRecordsPerFile", file_rows).parquet(location)
         table = spark.read.schema(table.schema).parquet(location)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rooftally.functions.text import digest
 from rooftally.operators.fields import NUMBER_COLUMNS, convert_fields, null_missing_marks
-from rooftally.operators.outliers import filter_valid_ranges, in_ranges
-from rooftally.operators.records import RECORD_IDS, parse_exports, rejected_records
+from rooftally.operators.outliers import in_ranges
+from rooftally.operators.records import parse_exports, rejected_records
 from rooftally.operators.reshape import evaluate_once
 from rooftally.operators.split import TRAIN, derive_label, side, split_train_test
+from rooftally.plans.cleaning import plausible_postings
 from rooftally.plans.incremental import EncodingStore
 from rooftally.schema import (
     ADVERT_COLUMNS,
@@ -17,6 +17,7 @@ from rooftally.schema import (
     CLEANED_LISTINGS,
     LISTING_ID,
     RAW_LISTINGS,
+    RECORD_IDS,
     Layout,
     ddl,
 )
@@ -41,7 +42,7 @@ def start_export_ingest(
     Kept and unreadable records go to the partitions `status=kept` and `status=quarantined` of one
     table, so each file is parsed once and both kinds are committed together.
     """
-    status = F.when(F.col("problem").isNotNull(), "quarantined").when(in_ranges(rules.ranges), "kept")
+    status = F.when(F.isnotnull("problem"), "quarantined").when(in_ranges(rules.ranges), "kept")
     records = (
         parse_exports(feed.deliveries(spark))
         .transform(convert_fields)
@@ -73,16 +74,9 @@ def start_distinct_listings(
 
     Adverts are remembered by a digest of their raw text, and only if they pass the range check.
     """
-    adverts = (
-        feed.rows(spark, RAW_LISTINGS)
-        .select(*ADVERT_COLUMNS)
-        .transform(null_missing_marks)
-        .withColumn("advert", digest(*ADVERT_COLUMNS))
-        .transform(convert_fields)
-        .transform(evaluate_once, list(rules.ranges))
-        .transform(filter_valid_ranges, rules.ranges)
-    )
-    return append_to_table(first_arrivals(adverts, "advert").select(*_TYPED), feed, output)
+    raw = null_missing_marks(feed.rows(spark, RAW_LISTINGS).select(*ADVERT_COLUMNS))
+    adverts = first_arrivals(plausible_postings(raw, rules), "advert")
+    return append_to_table(adverts.select(*_TYPED), feed, output)
 
 
 def read_distinct_listings(spark: SparkSession, output: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.operators.reshape import named
-from rooftally.plans.quoting import Quoter
+from rooftally.plans.quoting import Quoter, load_form
 from rooftally.schema import DISTRICT, QUOTE_REQUESTS, REQUEST_ID, Layout, ddl
 from rooftally.settings import FormRules
 from rooftally.streaming.feeds import Feed
@@ -105,7 +105,7 @@ def start_request_counts(
     rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Keep the `request_count_table` at `output` current. A late request counts on its own day."""
-    checked = Quoter.load(spark, bundle, listings, rules).form.complete(_new_requests(spark, feed))
+    checked = load_form(spark, bundle, listings, rules).complete(_new_requests(spark, feed))
     ones = checked.select(
         F.col("requested_at").cast("date").alias("request_day"),
         DISTRICT,

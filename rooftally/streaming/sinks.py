@@ -44,13 +44,15 @@ class UpsertTable:
     and again for good when the table is compacted, so it has to be associative.
     """
 
-    def __init__(self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame]
+    ):
         self._table = VersionedTable(spark, location)
         self._combine = combine
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         if self._table.has_batch(STREAM, batch_no):
-            # A replayed batch is still run through, because that is what rebuilds the stream's state.
+            # A replayed batch is still run through, because that rebuilds the stream's state.
             rows.write.format("noop").mode("append").save()
             return
         note = self._table.batch_note(STREAM, batch_no)

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every advert, place and request here is made up for the tests."""
+"""Small tables of awkward rows. Every advert, place and request here is made up for the tests."""
 
 import csv
 import io
@@ -69,8 +69,10 @@ _RAW_CHOICES = {
     schema.LEGAL_PAPER: ["Sổ đỏ", "Chờ sổ", "null", None],
     FLOORS: ["3", "4 tầng", "2,5"] * 6 + ["Nhiều hơn 10", "-1", "-1e12", "16", "5f", "3-4", None],
     BEDROOMS: ["2 phòng", "3 phòng", None] * 3 + ["3,5 phòng", "nhiều hơn 10 phòng", "1e10", "3PN"],
-    AREA: ["46,5 m²", "10", "1000 m²"] * 7 + ["1.200 m²", "12.500 m²", "46m²", "inf", "1e999", None],
-    PRICE: ["0,9 TỶ/m²", "75.000.000 đ/m²", "86.5 triệu/m²", "5", "4,99", "3 tỷ", "1e308 tỷ/m²", ""],
+    AREA: ["46,5 m²", "10", "1000 m²"] * 7
+    + ["1.200 m²", "12.500 m²", "46m²", "inf", "1e999", None],
+    PRICE: ["0,9 TỶ/m²", "75.000.000 đ/m²", "86.5 triệu/m²", "5", "4,99"]
+    + ["3 tỷ", "1e308 tỷ/m²", ""],
 }
 
 
@@ -134,10 +136,12 @@ def delivery(file_id: int, name: str, day: int, text: str) -> dict:
     return {"file_id": file_id, "file_name": name, "arrived_at": arrived_at, "csv_text": text}
 
 
-def land_export(folder: Path, file_id: int, text: str) -> None:
+def land_export(folder: Path, file_id: int, text: str) -> Path:
     """Put an export into a landing folder under a given id."""
-    (folder / f"file_id={file_id}").mkdir(parents=True)
-    (folder / f"file_id={file_id}" / f"export-{file_id}.csv").write_bytes(text.encode())
+    path = folder / f"file_id={file_id}" / f"export-{file_id}.csv"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(text.encode())
+    return path
 
 
 def _home(chance: random.Random) -> dict:
@@ -231,7 +235,7 @@ def bundle_tables(chance: random.Random) -> dict[str, pa.Table]:
     ]
     shapes = [("rf", 0.5, 10), ("rf", 0.5, 7), ("gbt", 1.0, 0), ("gbt", 0.1, 6), ("gbt", -0.1, 3)]
     trees = [
-        {"tree_id": -at, "model_name": name, "tree_weight": weight, "nodes": tree_nodes(depth, chance)}
+        dict(zip(_TREES.names, (-at, name, weight, tree_nodes(depth, chance))))
         for at, (name, weight, depth) in enumerate(shapes)
     ]
     header = {"global_mean": 8.25, "cat_cols": schema.CATEGORIES, "features": schema.FEATURES}

@@ -56,7 +56,8 @@ def test_repeats_are_judged_on_raw_text_without_length_and_width(spark):
 
 
 def test_the_lowest_pair_of_ids_stays(spark):
-    rows = values_of(spark, [(2, 0, "a"), (1, 9, "a"), (1, 7, "a")], "file int, row int, text string")
+    copies = [(2, 0, "a"), (1, 9, "a"), (1, 7, "a")]
+    rows = values_of(spark, copies, "file int, row int, text string")
     assert rows_of(dedup_listings(rows, ["file", "row"], ["text"])) == [(1, 7, "a", 3)]
 
 

@@ -33,11 +33,15 @@ def by_group(rows: list[dict], keys, column: str) -> dict[tuple, list]:
     return groups
 
 
+def sizes_of(groups: dict[tuple, list]) -> dict[tuple, int]:
+    return {key: len(values) for key, values in groups.items()}
+
+
 def test_estimated_group_quartiles(spark, data_dir):
     listings = sql_rows(cleaning_sql.FILTER_VALID_RANGES, data_dir).to_pylist()
     prices = {k: v for k, v in by_group(listings, SEGMENT, PRICE).items() if None not in k}
     estimates = cleaning.approx_group_quartiles(spark, data_dir).collect()
-    assert {row[:2]: row.listing_count for row in estimates} == {k: len(v) for k, v in prices.items()}
+    assert {row[:2]: row.listing_count for row in estimates} == sizes_of(prices)
     for row in estimates:
         assert_near_rank(row.q1, prices[row[:2]], 0.25, 0.01)
         assert_near_rank(row.q3, prices[row[:2]], 0.75, 0.01)
@@ -73,10 +77,10 @@ def test_estimated_category_counts(spark, data_dir):
 
 
 def test_estimated_error_percentiles(spark, data_dir):
-    with_districts = f"FROM ({accuracy_sql.PREDICT_LISTINGS}) JOIN archive_listings USING (listing_id)"
+    with_districts = f"FROM ({accuracy_sql.PREDICT_LISTINGS}) NATURAL JOIN archive_listings"
     errors = by_group(sql_rows(with_districts, data_dir).to_pylist(), ["district"], "ape")
     estimates = accuracy.approx_error_percentiles(spark, data_dir).collect()
-    assert {row[:1]: row.listing_count for row in estimates} == {k: len(v) for k, v in errors.items()}
+    assert {row[:1]: row.listing_count for row in estimates} == sizes_of(errors)
     for row in estimates:
         for estimate, probability in zip(row[2:], (0.5, 0.9, 0.99), strict=True):
             assert_near_rank(estimate, errors[row[:1]], probability, 0.005)

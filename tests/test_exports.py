@@ -60,7 +60,7 @@ def test_a_folder_of_files_is_read_like_the_csv_module_does(spark, either_size,
 
 @pytest.mark.parametrize("run_lines", [1, 3])
 def test_one_file_is_read_by_many_tasks_without_cutting_a_record(spark, tmp_path, run_lines):
-    addresses = [f'"{number}"' + "\r\n7,looks like a record" * (number % 9) for number in range(120)]
+    addresses = [f'"{at}"' + "\r\n7,looks like a record" * (at % 9) for at in range(120)]
     text = samples.export_text([samples.advert(address=address) for address in addresses])
     samples.land_export(tmp_path, 1, "\N{BYTE ORDER MARK}" + text)
     session = spark.newSession()
@@ -109,7 +109,8 @@ def test_a_stray_quote_spoils_no_other_record(spark):
 
 def test_a_field_of_a_million_characters_is_read_whole(spark):
     address = 'x"",\n' * 200_000
-    parsed = parse_exports(packed(spark, {1: samples.export_text([samples.advert(address=address)])}))
+    text = samples.export_text([samples.advert(address=address)])
+    parsed = parse_exports(packed(spark, {1: text}))
     assert rows_of(parsed, ADDRESS) == [(address,)]
 
 

@@ -89,7 +89,8 @@ CONVERSIONS = {
 def test_conversion(spark, column):
     source = ADDRESS if column == STREET else column
     texts = list(CONVERSIONS[column])
-    raw = frame_of(spark, [{ROW_ID: at, source: text} for at, text in enumerate(texts)], RAW_LISTINGS)
+    rows = [{ROW_ID: at, source: text} for at, text in enumerate(texts)]
+    raw = frame_of(spark, rows, RAW_LISTINGS)
     converted = rows_of(fields.convert_fields(raw), ROW_ID, column)
     assert {texts[at]: value for at, value in converted} == CONVERSIONS[column]
 

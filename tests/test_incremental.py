@@ -30,7 +30,7 @@ def test_the_newest_delivery_of_a_name_replaces_the_others(spark, tmp_path):
     table = CurrentExports(spark, str(tmp_path))
     first = batch(spark, (1, "a", 5, ["a1", "a2"]), (2, "b", 5, ["b1"]), (3, "c", 5, ["c1"]))
     second = batch(spark, (4, "a", 5, ["resent"]), (5, "b", 4, ["late"]), (0, "c", 6, []))
-    assert [table.merge(deliveries) for deliveries in (first, second, second, first)] == [3, 2, 0, 0]
+    assert list(map(table.merge, (first, second, second, first))) == [3, 2, 0, 0]
     assert rows_of(table.read(), "file_name", ADDRESS) == [("a", "resent"), ("b", "b1")]
 
 
@@ -48,7 +48,8 @@ def test_a_stopped_merge_is_repeated_without_doubling_rows(spark, tmp_path, monk
     table.merge(batch(spark, (3, "b", 2, ["other"])))
     compacted = VersionedTable(spark, str(tmp_path / "records"))
     assert compacted.part_count() == 1
-    assert rows_of(compacted.read(), ADDRESS) == rows_of(table.read(), ADDRESS) == [("new",), ("other",)]
+    for rows in (compacted.read(), table.read()):
+        assert rows_of(rows, ADDRESS) == [("new",), ("other",)]
 
 
 def test_a_refresh_judges_old_records_anew(spark, tmp_path):
@@ -82,7 +83,8 @@ def test_a_refresh_judges_old_records_anew(spark, tmp_path):
 def test_adding_listings_in_batches_equals_one_fit(spark, tmp_path):
     rows = samples.listings(90, random.Random(4))
     parts = {"old": rows[:60], "new": rows[60:]}
-    samples.write_folder(tmp_path, {n: samples.table(p, ARCHIVE_LISTINGS) for n, p in parts.items()})
+    for name, part in parts.items():
+        samples.write_folder(tmp_path, {name: samples.table(part, ARCHIVE_LISTINGS)})
     for name in ("old", "new", "new", "old"):
         encodings = run_refresh_encodings(spark, f"{tmp_path}/{name}.parquet", f"{tmp_path}/store")
     at_once = fit_target_encoding(derive_label(frame_of(spark, rows, ARCHIVE_LISTINGS)))

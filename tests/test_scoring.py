@@ -88,7 +88,8 @@ def test_metrics_by_hand_and_by_mllib(spark):
     metrics = regression_metrics(scored).first()
     assert metrics == pytest.approx((4, 300, 0.986, 15, 18.708287, 6.875, 5, 6.236096))
     for name in ("r2", "mae", "rmse"):
-        theirs = RegressionEvaluator(labelCol="total_price", predictionCol="pred_real", metricName=name)
+        theirs = RegressionEvaluator(labelCol="total_price", predictionCol="pred_real")
+        theirs.setMetricName(name)
         assert metrics[name] == pytest.approx(theirs.evaluate(scored))
 
 
@@ -118,7 +119,8 @@ def test_each_of_the_forms_checks(spark, odd_dir):
     quoter = Quoter.load(spark, odd_dir, f"{odd_dir}/{inputs.ARCHIVE}")
     quotes = quoter.quote(frame_of(spark, rows, QUOTE_REQUESTS)).orderBy(REQUEST_ID).collect()
     for quote, (_, broken) in zip(quotes, cases, strict=True):
-        failed = [name for name in ("location_ok", "type_ok", "legal_ok", "size_ok") if not quote[name]]
+        checks = ("location_ok", "type_ok", "legal_ok", "size_ok")
+        failed = [name for name in checks if not quote[name]]
         assert failed == ([broken] if broken else [])
         assert quote.is_valid is (broken is None)
         assert math.isfinite(quote.pred_real)
@@ -143,10 +145,13 @@ def test_features_follow_the_bundles_order(spark, odd_dir, tmp_path):
         return pa.Table.from_pylist(rows, trees.schema)
 
     usual = load_bundle(spark, bundle_folder(tmp_path / "usual"))
-    folder = bundle_folder(tmp_path / "other", bundle_header=reversed_header, bundle_trees=mirrored_trees)
+    folder = bundle_folder(
+        tmp_path / "other", bundle_header=reversed_header, bundle_trees=mirrored_trees
+    )
     other, archive = load_bundle(spark, folder), inputs.archive(spark, odd_dir)
     assert_same_rows(scoring.score_listings(archive, other), scoring.score_listings(archive, usual))
-    request = encode_requests(inputs.requests(spark, odd_dir), other).first()
+    requests = inputs.requests(spark, odd_dir)
+    request = encode_requests(requests, other.encoder, other.features).first()
     assert request[VECTOR].toArray().tolist() == [request[name] for name in FEATURES[::-1]]
 
 
@@ -155,7 +160,7 @@ def test_features_follow_the_bundles_order(spark, odd_dir, tmp_path):
     [
         ({"bundle_trees": lambda trees: None}, "lacks bundle_trees"),
         ({"bundle_mappings": lambda mappings: None}, "lacks bundle_mappings"),
-        ({"bundle_header": lambda header: header.take([0, 0])}, "one complete header"),
+        ({"bundle_header": lambda header: header.take([0, 0])}, "one complete row"),
         ({"bundle_trees": lambda trees: trees.slice(0, 2)}, "no trees for the model 'gbt'"),
         ({"bundle_trees": lambda trees: trees.take([2] * (scoring.MAX_TREES + 1))}, "up to"),
     ],
@@ -169,7 +174,7 @@ def test_an_incomplete_bundle_stops_the_job(spark, odd_dir, tmp_path, changes, c
 
 
 def test_quoting_needs_a_list_of_wards(spark, odd_dir):
-    with pytest.raises(BundleError, match="lists no wards"):
+    with pytest.raises(BundleError, match="lacks bundle_wards"):
         Quoter.load(spark, odd_dir)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Quoter.load(spark, odd_dir, f"{odd_dir}/nowhere")

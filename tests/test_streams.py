@@ -1,5 +1,7 @@
 """Each stream, stopped and restarted between and within batches, ends as its SQL says."""
 
+import os
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -107,15 +109,16 @@ def test_a_batch_that_was_stopped_while_writing_is_not_lost(spark, odd_dir, tmp_
     stream.check(spark, odd_dir, output)
 
 
-def test_a_running_stream_picks_up_new_files_and_quarantines_long_records(spark, tmp_path):
+def test_a_running_stream_picks_up_late_files_and_quarantines_long_records(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
     text = samples.export_text([samples.advert(), samples.advert(num_floors="40")]) + "2" + "," * 11
     query = listings.start_export_ingest(spark, Feed(str(landing), interval="0.2 seconds"), output)
     try:
-        for file_id in (1, 2):
-            samples.land_export(tmp_path / "upload", file_id, text)
-            (tmp_path / "upload" / f"file_id={file_id}").rename(landing / f"file_id={file_id}")
+        for file_id, weeks_old in ((1, 0), (2, 5)):
+            upload = samples.land_export(tmp_path / "upload", file_id, text)
+            os.utime(upload, (0, time.time() - weeks_old * 7 * 86_400))
+            upload.parent.rename(landing / upload.parent.name)
             query.processAllAvailable()
     finally:
         query.stop()
@@ -130,7 +133,8 @@ def test_an_upsert_table_is_compacted_without_changing(spark, tmp_path, monkeypa
         spark, str(tmp_path), lambda rows: rows.groupBy("key").sum("n").toDF("key", "n")
     )
     for batch_no in (0, 1, 1, 2, 2, 3):
-        table.upsert(values_of(spark, [("all", 1), (str(batch_no), 1)], "key string, n long"), batch_no)
+        rows = values_of(spark, [("all", 1), (str(batch_no), 1)], "key string, n long")
+        table.upsert(rows, batch_no)
     assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
     assert VersionedTable(spark, str(tmp_path)).part_count() == 2
 
@@ -151,4 +155,5 @@ def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, odd_dir,
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     spark.range(0, 50, 1, 5).write.parquet(str(tmp_path / "table"))
-    assert backfill_feed(spark, str(tmp_path / "table")) == Feed(str(tmp_path / "table"), 2)
+    feed = backfill_feed(spark, str(tmp_path / "table"), batches=2)
+    assert feed == Feed(str(tmp_path / "table"), files_per_batch=3)
