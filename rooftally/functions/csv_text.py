@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files and can't tell an absent field from an empty
 one. Raw exports each bring their own header, and their damaged records have to be counted, so
-they are split here. All quantifiers are possessive: matching takes linear time and no stack,
+they are split here. Repeated groups are possessive, so matching takes linear time and no stack
 however long a field is.
 """
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
-_RECORD = r"(?<![^\n])(?![ \t]*+(?:\r?\n|\z))" + _LINE
+# A doubled quote reads as one quoted stretch directly after another.
+_QUOTED = r'(?:"[^"]*")++'
+# Up to a line end outside quotes. A quote opens a quoted stretch only at the start of a field.
+_LINE = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+'
+_START_OF_FILLED_LINE = r"(?<![^\n])(?![ \t]*+(?:\r?\n|\z))"
+_RECORD = _START_OF_FILLED_LINE + _LINE
+_FIELD_AFTER_COMMA = f",((?:{_QUOTED})?+[^,]*)"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -37,7 +40,7 @@ def split_blocks(text: Column, lines: int) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
 
 
 def unquote(field: Column) -> Column:

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES, session_builder
+from rooftally.session import session_builder
 from tests import samples
+from tests.support import CLUSTER_SIZED
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +27,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_sized(spark):
-    """Limits so low that a few rows take the paths that are meant for very large data."""
-    limits = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 25, WHOLE_FILE_BYTES: 400}
-    for name, value in limits.items():
+    for name, value in CLUSTER_SIZED.items():
         spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in CLUSTER_SIZED:
         spark.conf.unset(name)
 
 

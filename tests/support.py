@@ -14,9 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rooftally.schema import Layout, ddl
+from rooftally.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES
 from rooftally.sources.files import Folder
 from tests import samples
 
+# Limits so low that a few rows take the paths that are meant for very large data.
+CLUSTER_SIZED = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 25, WHOLE_FILE_BYTES: 400}
+
 
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL, with each Parquet file of the folder as a view."""

@@ -1,26 +1,26 @@
 """Every query that has SQL returns what its SQL does, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from rooftally.queries.catalog import QUERIES
-from tests.support import assert_same_rows, sql_rows
+from tests.support import CLUSTER_SIZED, assert_same_rows, sql_rows
 
 
-def _sql_of(name: str) -> str | None:
+def sql_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-WITH_SQL = [name for name in QUERIES if _sql_of(name)]
-
 # Between them, these reach every place where large data takes another path than small data.
 SIZE_DEPENDENT = [
     "clean_listings",
     "rejected_listings",
     "upsert_export_files",
+    "refresh_cleaned_table",
     "audit_export_files",
     "describe_numeric",
     "build_feature_table",
@@ -29,18 +29,32 @@ SIZE_DEPENDENT = [
     "complete_requests",
     "stream_quotes",
 ]
+CASES = [
+    *((name, "cluster_sized") for name in SIZE_DEPENDENT),
+    *((name, data) for name in QUERIES if sql_of(name) for data in ("realistic", "odd", "empty")),
+]
 
 
-def _check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(_sql_of(name), data_dir))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected cases, run a few at a time because each mostly waits for Spark to plan."""
+    folders = {"realistic": small_dir, "odd": odd_dir, "empty": empty_dir, "cluster_sized": odd_dir}
 
+    def compare(name: str, data: str) -> None:
+        session = spark.newSession()
+        if data == "cluster_sized":
+            for setting in CLUSTER_SIZED.items():
+                session.conf.set(*setting)
+        folder = folders[data]
+        assert_same_rows(QUERIES[name](session, folder), sql_rows(sql_of(name), folder))
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    _check(spark, name, request.getfixturevalue(folder))
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_large_data_give_the_same_result(spark, cluster_sized, odd_dir, name):
-    _check(spark, name, odd_dir)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
