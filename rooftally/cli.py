@@ -15,7 +15,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rooftally.plans import cleaning, full_run, incremental, quoting, training
+from rooftally.plans import cleaning, full_run, incremental, quoting, rejects, training
 from rooftally.queries.catalog import run_query
 from rooftally.session import session_builder
 from rooftally.settings import read_settings
@@ -26,7 +26,7 @@ from rooftally.streaming.feeds import Feed
 JOBS: dict[str, Callable] = {
     "clean-exports": cleaning.run_clean_exports,
     "clean-table": cleaning.run_clean_table,
-    "quarantine-rejects": cleaning.run_quarantine_rejects,
+    "quarantine-rejects": rejects.run_quarantine_rejects,
     "merge-exports": incremental.run_merge_exports,
     "refresh-cleaned": incremental.run_refresh_cleaned,
     "refresh-encodings": incremental.run_refresh_encodings,

@@ -1,13 +1,13 @@
 """Reports on raw numbers that cleaning loses or misreads without complaint."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import within
 from rooftally.operators.fields import NUMBER_COLUMNS, convert_numbers
-from rooftally.operators.reshape import one_row_each
+from rooftally.operators.reshape import evaluate_once, one_row_each
 from rooftally.schema import AREA, PRICE, ROW_ID
 from rooftally.settings import Bounds
 
@@ -15,24 +15,22 @@ from rooftally.settings import Bounds
 _LONE_DOT = r"\A[^.,]*+\.([0-9]*+)[^.,]*+\z"
 
 
-def _readings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per listing and column, with its `raw_text` and the `parsed_value`."""
-    both = convert_numbers(raw.withColumn("text", F.struct(*columns)))
-    readings = one_row_each(
-        {"column_name": F.lit(name), "raw_text": F.col("text")[name], "parsed_value": F.col(name)}
-        for name in columns
-    )
-    return both.select(ROW_ID, readings)
-
-
 def unparsed_values(raw: DataFrame) -> DataFrame:
-    """Each spelling that is present but gives no number, with its count and first row."""
-    return (
-        _readings(raw, NUMBER_COLUMNS)
-        .where(F.col("raw_text").isNotNull() & F.col("parsed_value").isNull())
+    """Each spelling that is present but gives no number, with its count and first row.
+
+    Spellings repeat a great deal, so they are counted first and each is parsed only once.
+    """
+    spellings = (
+        raw.unpivot([ROW_ID], list(NUMBER_COLUMNS), "column_name", "raw_text")
+        .dropna(subset="raw_text")
         .groupBy("column_name", "raw_text")
         .agg(F.count("*").alias("occurrences"), F.min(ROW_ID).alias("first_row_id"))
     )
+    in_own_column = {
+        name: F.when(F.col("column_name") == name, F.col("raw_text")) for name in NUMBER_COLUMNS
+    }
+    parsed = evaluate_once(convert_numbers(spellings.withColumns(in_own_column)), NUMBER_COLUMNS)
+    return parsed.where(F.coalesce(*NUMBER_COLUMNS).isNull()).select(*spellings.columns)
 
 
 def misread_dots(raw: DataFrame, ranges: Mapping[str, Bounds]) -> DataFrame:
@@ -41,13 +39,29 @@ def misread_dots(raw: DataFrame, ranges: Mapping[str, Bounds]) -> DataFrame:
     An area such as "1.200 m²" is read as 1.2, and a price such as "86.5 triệu/m²" as 865.
     `passes_range` tells whether the misread value would get past the range check.
     """
-    is_area, parsed = F.col("column_name") == AREA, F.col("parsed_value")
-    digits = F.length(F.regexp_extract("raw_text", _LONE_DOT, 1))
-    likely = F.when(is_area, parsed * 1000).otherwise(parsed / F.pow(10, digits))
-    passes = F.when(is_area, within(parsed, ranges[AREA])).otherwise(within(parsed, ranges[PRICE]))
-    dotted = raw.where(F.col(AREA).contains(".") | F.col(PRICE).contains("."))
+
+    def reading(name: str, is_suspect: Column, likely_value: Column) -> dict[str, Column]:
+        return {
+            "column_name": F.lit(name),
+            "raw_text": F.col(f"text.{name}"),
+            "parsed_value": F.col(name),
+            "likely_value": likely_value,
+            "passes_range": within(F.col(name), ranges[name]),
+            "is_suspect": is_suspect & F.isnotnull(name),
+        }
+
+    area_digits, price_digits = (
+        F.length(F.regexp_extract(f"text.{name}", _LONE_DOT, 1)) for name in (AREA, PRICE)
+    )
+    readings = [
+        reading(AREA, area_digits == 3, F.col(AREA) * 1000),
+        reading(PRICE, price_digits.isin(1, 2), F.col(PRICE) / F.pow(10, price_digits)),
+    ]
     return (
-        _readings(dotted, (AREA, PRICE))
-        .where(parsed.isNotNull() & F.when(is_area, digits == 3).otherwise(digits.isin(1, 2)))
-        .withColumns({"likely_value": likely, "passes_range": passes})
+        raw.where(F.col(AREA).contains(".") | F.col(PRICE).contains("."))
+        .withColumn("text", F.struct(AREA, PRICE))
+        .transform(convert_numbers)
+        .select(ROW_ID, one_row_each(readings))
+        .where("is_suspect")
+        .drop("is_suspect")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.schema import ADVERT_COLUMNS, ROW_ID
@@ -24,3 +24,8 @@ def dedup_listings(
     groups = listings.groupBy(F.xxhash64(*columns), *columns)
     firsts = groups.agg(F.min(F.struct(*ids)).alias("first"), copies)
     return firsts.select("first.*", *columns, "copies")
+
+
+def total_copies() -> Column:
+    """An aggregate over the result of `dedup_listings`: how many rows went into it."""
+    return F.coalesce(F.sum("copies"), F.lit(0))

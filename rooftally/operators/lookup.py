@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from rooftally.sources.scratch import store
 _FIELD_OVERHEAD_BYTES = 16
 # Sorting fewer rows than this in one task is quicker than sharing them out.
 _WORTHWHILE_ROWS = 200_000
+# A common key is cut into portions well below a task's size, so that they even out over the tasks.
+_PORTION_ROWS = 50_000
 # Bounds the broadcast list of common keys. Rarer keys still join, each within one task.
 _MAX_COMMON_KEYS = 200_000
 # A stream's keys can't be counted beforehand, so each one is spread this many ways.
@@ -38,7 +41,7 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size <= size_limit(self.frame.sparkSession, BROADCAST_BYTES)
 
-    def covering(self, frame: DataFrame) -> "Measured":
+    def covering(self, frame: DataFrame) -> Self:
         """The same bounds for a table that is derived from this one and is no larger."""
         return replace(self, frame=frame)
 
@@ -86,11 +89,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
 
 
 def _common_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hash of each key that is too common for one task, and how many tasks it needs."""
-    rows_per_task = size_limit(rows.sparkSession, ROWS_PER_TASK)
+    """The hash of each common key, and how many ways to spread its rows."""
+    portion = min(_PORTION_ROWS, size_limit(rows.sparkSession, ROWS_PER_TASK))
     return store(
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_ways"))
+        .agg(F.ceil(F.count("*") / portion).cast("int").alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"), "_key")
         .limit(_MAX_COMMON_KEYS)

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.numbers import within
 from rooftally.functions.text import digest
 from rooftally.operators import records
-from rooftally.operators.dedup import dedup_listings
+from rooftally.operators.dedup import dedup_listings, total_copies
 from rooftally.operators.fields import (
     convert_fields,
     null_empty_text,
@@ -19,18 +18,14 @@ from rooftally.operators.fields import (
     round_counts,
 )
 from rooftally.operators.impute import impute_median_cascade
-from rooftally.operators.lookup import attach, store_measured
-from rooftally.operators.outliers import filter_group_iqr, filter_valid_ranges, mark_group_outliers
+from rooftally.operators.outliers import filter_group_iqr, filter_valid_ranges
 from rooftally.operators.profile import describe_numeric, profile_columns
-from rooftally.operators.reshape import evaluate_once, named, one_row_each
+from rooftally.operators.reshape import evaluate_once
 from rooftally.schema import (
     ADVERT_COLUMNS,
-    AREA,
     BEDROOMS,
     CLEANED_LISTINGS,
     DISTRICT,
-    FLOORS,
-    HOUSING_TYPE,
     LEGAL_PAPER,
     PRICE,
     RECORD_IDS,
@@ -47,8 +42,6 @@ from rooftally.sources.tables import read_raw_listings, write_table
 
 log = logging.getLogger(__name__)
 
-_RANGE_REASONS = {AREA: "area", PRICE: "price", FLOORS: "floors"}
-
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -72,7 +65,8 @@ def plausible_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -
 def plausible_postings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Like `plausible_listings` with reposts still in: they share the digest `advert`.
 
-    For jobs that have to recognise a repost long after its raw text was converted.
+    For jobs that have to recognise a repost long after its raw text was converted. Missing marks
+    must already be null.
     """
     return (
         raw.withColumn("advert", digest(*ADVERT_COLUMNS))
@@ -106,88 +100,13 @@ def clean_listings(
     plausible = store(
         distinct_listings(raw, ids)
         .transform(convert_fields)
-        .observe(counts, _raw_rows().alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .observe(counts, total_copies().alias("raw_rows"), F.count("*").alias("distinct_rows"))
         .transform(filter_valid_ranges, rules.ranges)
     )
     log.info("%(raw_rows)d rows before dropping repeats, %(distinct_rows)d after", counts.get)
     return Cleaned(fence_and_fill(plausible, rules, ids), counts.get)
 
 
-def _raw_rows() -> Column:
-    return F.coalesce(F.sum("copies"), F.lit(0))
-
-
-def _verdicts(distinct: DataFrame, rules: CleaningRules, *carried: str) -> DataFrame:
-    """Distinct listings with the first rule that each one breaks as `reason`, or null if none."""
-    typed = store(convert_fields(distinct).select(*carried, *SEGMENT, *rules.ranges))
-    peers = filter_valid_ranges(typed, rules.ranges)
-    failures = {}
-    for name, bounds in rules.ranges.items():
-        failures[f"{_RANGE_REASONS[name]}_missing"] = F.col(name).isNull()
-        failures[f"{_RANGE_REASONS[name]}_range"] = ~within(F.col(name), bounds)
-    failures["no_group"] = F.col(DISTRICT).isNull() | F.col(HOUSING_TYPE).isNull()
-    failures["outlier"] = F.col("is_outlier")
-    reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
-    marked = mark_group_outliers(typed, peers, SEGMENT, PRICE, rules.price_fence)
-    return marked.select(*carried, reason.alias("reason"))
-
-
-def stage_counts(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The table's shape after each cleaning stage, and how many rows the stage dropped."""
-    kept, reason = F.col("reason").isNull(), F.col("reason")
-    stages = {
-        "raw": (_raw_rows(), len(raw.columns)),
-        "distinct": (F.count("*"), len(ADVERT_COLUMNS)),
-        "in_range": (F.count_if(kept | reason.isin("no_group", "outlier")), len(CLEANED_LISTINGS)),
-        "grouped": (F.count_if(kept | (reason == "outlier")), len(CLEANED_LISTINGS)),
-        "cleaned": (F.count_if(kept), len(CLEANED_LISTINGS)),
-    }
-    names = list(stages)
-    verdicts = _verdicts(distinct_listings(raw), rules, "copies")
-    counts = verdicts.agg(*named({name: count for name, (count, _) in stages.items()}))
-    return counts.select(
-        one_row_each(
-            {
-                "stage_no": F.lit(index + 1),
-                "stage": F.lit(name),
-                "row_count": F.col(name),
-                "dropped_rows": F.col(names[max(index - 1, 0)]) - F.col(name),
-                "column_count": F.lit(width),
-            }
-            for index, (name, (_, width)) in enumerate(stages.items())
-        )
-    )
-
-
-def rejected_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Every raw row that cleaning drops, as it was, with a `reason`.
-
-    A repeat also names the `first_row_id` of its advert.
-    """
-    advert = digest(*ADVERT_COLUMNS)
-    distinct = distinct_listings(raw).withColumn("advert", advert)
-    verdicts = (
-        _verdicts(distinct, rules, "advert", ROW_ID, "copies")
-        .where(F.col("reason").isNotNull() | (F.col("copies") > 1))
-        .select("advert", F.col(ROW_ID).alias("first"), "reason")
-    )
-    rows = (
-        raw.withColumn("raw", F.struct("*"))
-        .transform(null_missing_marks, ADVERT_COLUMNS)
-        .select("raw.*", advert.alias("advert"))
-    )
-    is_repeat = F.col(ROW_ID) != F.col("first")
-    return (
-        attach(rows, store_measured(verdicts), ["advert"])
-        .select(
-            *raw.columns,
-            F.when(is_repeat, "repeat").otherwise(F.col("reason")).alias("reason"),
-            F.when(is_repeat, F.col("first")).alias("first_row_id"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
-
-
 def read_raw_csv(deliveries: DataFrame, quarantine: str) -> DataFrame:
     """Parse exports once, write their unreadable records to `quarantine` and return the others."""
     parsed = store(records.parse_exports(deliveries))
@@ -205,14 +124,6 @@ def run_clean_table(
     return Cleaned(written, cleaned.report)
 
 
-@scratch_scope()
-def run_quarantine_rejects(
-    spark: SparkSession, raw: str, output: str, rules: CleaningRules = CleaningRules()
-) -> DataFrame:
-    """Write the rows that cleaning drops from the table at `raw`, with reasons, to `output`."""
-    return write_table(rejected_listings(read_raw_listings(spark, raw), rules), output)
-
-
 def run_clean_exports(
     spark: SparkSession, source: str, output: str, rules: CleaningRules = CleaningRules()
 ) -> Cleaned:

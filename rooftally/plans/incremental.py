@@ -92,7 +92,7 @@ class CleanedTable:
     def refresh(self, deliveries: DataFrame) -> DataFrame:
         """Take in the deliveries not seen before, and return every row with its `change_kind`.
 
-        If no row changes, the stored table is left untouched.
+        Unreadable records are skipped. If no row changes, the stored table is left untouched.
         """
         self._take_in(deliveries)
         new = fence_and_fill(self._adverts.read(), self._rules, RECORD_IDS)
@@ -110,7 +110,7 @@ class CleanedTable:
 
     @scratch_scope()
     def _take_in(self, deliveries: DataFrame) -> None:
-        notes = {"ranges": repr(self._rules.ranges)}
+        notes = {"ranges": {name: list(bounds) for name, bounds in self._rules.ranges.items()}}
         earlier = self._adverts.read() if self._adverts.latest() else None
         if earlier is not None:
             if self._adverts.notes()["ranges"] != notes["ranges"]:
@@ -171,7 +171,10 @@ def run_merge_exports(spark: SparkSession, source: str, table: str) -> DataFrame
 def run_refresh_encodings(
     spark: SparkSession, listings: str, table: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Fold all the cleaned `listings` into the encodings at `table`, unless they already are."""
+    """Fold all the cleaned `listings` into the encodings at `table`.
+
+    A batch of listings is known by its folder, and is added only the first time it is given.
+    """
     encodings = EncodingStore(spark, table, settings.smoothing)
     labelled = derive_label(read_cleaned_listings(spark, listings))
     encodings.add(labelled, source=current_path(spark, listings.rstrip("/")))

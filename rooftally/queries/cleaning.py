@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators import audit, fields, impute, outliers, profile
-from rooftally.plans import cleaning
+from rooftally.plans import cleaning, rejects
 from rooftally.queries import inputs
 from rooftally.schema import AREA, BEDROOMS, DISTRICT, FLOORS, PRICE, ROW_ID, SEGMENT, STREET, WARD
 from rooftally.settings import CleaningRules
@@ -38,12 +38,13 @@ def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_unit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's floors, bedrooms and area as numbers."""
-    return fields.convert_numbers(_raw(spark, data_dir)).select(ROW_ID, FLOORS, BEDROOMS, AREA)
+    numbers = fields.convert_numbers(inputs.raw_listings(spark, data_dir))
+    return numbers.select(ROW_ID, FLOORS, BEDROOMS, AREA)
 
 
 def normalize_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's price in millions per square metre."""
-    return fields.normalize_unit_price(_raw(spark, data_dir)).select(ROW_ID, PRICE)
+    return fields.normalize_unit_price(inputs.raw_listings(spark, data_dir)).select(ROW_ID, PRICE)
 
 
 def filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +104,14 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that are left after each cleaning stage."""
-    return cleaning.stage_counts(inputs.raw_listings(spark, data_dir))
+    return rejects.stage_counts(inputs.raw_listings(spark, data_dir))
 
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning drops, with the first rule it broke."""
     raw = join(data_dir, inputs.RAW)
-    rejects = cleaning.run_quarantine_rejects(spark, raw, scratch_folder(spark))
-    return rejects.select(ROW_ID, "reason", "first_row_id")
+    quarantined = rejects.run_quarantine_rejects(spark, raw, scratch_folder(spark))
+    return quarantined.select(ROW_ID, "reason", "first_row_id")
 
 
 def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:

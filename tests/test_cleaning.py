@@ -10,6 +10,7 @@ from rooftally.operators import outliers
 from rooftally.operators.dedup import dedup_listings
 from rooftally.operators.impute import impute_median_cascade
 from rooftally.plans import cleaning
+from rooftally.plans.rejects import run_quarantine_rejects
 from rooftally.schema import (
     ADDRESS,
     AREA,
@@ -174,7 +175,7 @@ def test_rejects_are_quarantined_with_their_raw_text_and_first_reason(spark, tmp
     }
     raw, output = str(tmp_path / "raw"), str(tmp_path / "rejects")
     raw_table(spark, [*usual, *rejects.values()]).write.parquet(raw)
-    cleaning.run_quarantine_rejects(spark, raw, output)
+    run_quarantine_rejects(spark, raw, output)
     assert rows_of(read_table(spark, output), ROW_ID, "reason", "first_row_id", AREA) == [
         (row_id, reason, 5 if reason == "repeat" else None, row[AREA])
         for row_id, (reason, row) in enumerate(rejects.items(), start=5)

@@ -102,6 +102,12 @@ def test_only_whole_missing_marks_become_null(spark):
     assert [text for (text,) in rows_of(kept)] == sorted(near_misses)
 
 
+def test_no_missing_mark_reads_as_a_number(spark):
+    rows = [dict.fromkeys(fields.NUMBER_COLUMNS, mark) for mark in MISSING_MARKS]
+    numbers = fields.convert_numbers(frame_of(spark, rows, RAW_LISTINGS))
+    assert numbers.dropna(how="all").isEmpty()
+
+
 def test_white_space_is_all_of_unicodes():
     separators = set("\x1c\x1d\x1e\x1f")
     spaces = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}

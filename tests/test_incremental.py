@@ -8,8 +8,14 @@ import pytest
 from rooftally.operators.encoding import fit_target_encoding
 from rooftally.operators.split import derive_label
 from rooftally.plans import incremental
-from rooftally.plans.incremental import CurrentExports, run_refresh_cleaned, run_refresh_encodings
+from rooftally.plans.incremental import (
+    CleanedTable,
+    CurrentExports,
+    run_refresh_cleaned,
+    run_refresh_encodings,
+)
 from rooftally.schema import ADDRESS, ARCHIVE_LISTINGS, BEDROOMS, DELIVERIES, PRICE
+from rooftally.settings import CleaningRules
 from rooftally.sources.deliveries import from_packed
 from rooftally.sources.tables import read_table
 from rooftally.sources.versions import VersionedTable
@@ -80,6 +86,19 @@ def test_a_refresh_judges_old_records_anew(spark, tmp_path):
     assert VersionedTable(spark, table).latest() == version
 
 
+def test_a_refresh_recognises_reposts_without_parsing_old_deliveries_again(spark, tmp_path):
+    table = CleanedTable(spark, str(tmp_path))
+    table.refresh(batch(spark, (5, "a", 1, ["reposted", "kept"])))
+    later = batch(spark, (5, "a", 1, ["never parsed"]), (2, "b", 2, ["reposted"]))
+    assert rows_of(table.refresh(later), "file_id", ADDRESS, "change_kind") == [
+        (2, "reposted", "inserted"),
+        (5, "kept", "unchanged"),
+        (5, "reposted", "deleted"),
+    ]
+    with pytest.raises(ValueError, match="other ranges"):
+        CleanedTable(spark, str(tmp_path), CleaningRules(area=(1, 9))).refresh(later)
+
+
 def test_adding_listings_in_batches_equals_one_fit(spark, tmp_path):
     rows = samples.listings(90, random.Random(4))
     parts = {"old": rows[:60], "new": rows[60:]}
