@@ -1,0 +1,73 @@
+"""Cutting features into the bins that decision trees choose their splits from."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Self
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from rooftally.operators.quantiles import column_histogram
+from rooftally.operators.ranks import running_totals
+
+# Bins are put together from this many equal shares of the rows, per feature.
+_SHARES = 1024
+
+
+@dataclass(frozen=True)
+class FeatureBins:
+    """The ascending cuts between each feature's bins. A value equal to a cut lies above it."""
+
+    cuts: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], bins: int) -> Self:
+        """Up to `bins` bins of similar size per feature, whatever the rows' order or layout."""
+        counts = column_histogram(rows, features)
+        shares = (
+            running_totals(counts, ["column_name"], "value", F.col("weight"))
+            .withColumn("share", F.expr(f"floor((upto - weight / 2) / total * {_SHARES})"))
+            .groupBy("column_name", "share")
+            .agg(
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+                F.max("upto").alias("upto"),
+            )
+        )
+        by_feature = groupby(sorted(shares.collect()), lambda share: share.column_name)
+        cuts = {name: _cuts_between(list(own), bins) for name, own in by_feature}
+        return cls({name: cuts[name] for name in features})
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{name}_bin" for name in self.cuts]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin as `<feature>_bin`. Bins count from 1, as MLlib treats 0 apart."""
+        bucketizer = Bucketizer(
+            inputCols=list(self.cuts),
+            outputCols=self.columns,
+            splitsArray=[[-np.inf, *cuts, np.inf] for cuts in self.cuts.values()],
+        )
+        from_one = {name: F.col(name) + 1 for name in self.columns}
+        return bucketizer.transform(rows).withColumns(from_one)
+
+    def upper_end(self, feature_index: Column, bin_no: Column) -> Column:
+        """The greatest value of a feature that still lies in a bin other than its last."""
+        ends = (F.lit(np.nextafter(cuts, -np.inf)) for cuts in self.cuts.values())
+        return F.array(*ends)[feature_index][bin_no.cast("int") - 1]
+
+
+def _cuts_between(shares: list[Row], bins: int) -> list[float]:
+    """Merge the smallest pair of neighbouring shares until few enough are left."""
+    rows_below = np.array([0, *(share.upto for share in shares)])
+    edges = np.arange(len(rows_below))
+    while len(edges) > bins + 1:
+        pair_sizes = rows_below[edges[2:]] - rows_below[edges[:-2]]
+        edges = np.delete(edges, 1 + pair_sizes.argmin())
+    cuts = [(shares[edge - 1].high + shares[edge].low) / 2 for edge in edges[1:-1]]
+    # Bucketizer wants a cut even for a constant feature.
+    return cuts or [shares[0].low]

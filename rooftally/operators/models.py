@@ -1,5 +1,6 @@
 """Fitting the random forest and the boosted trees with MLlib."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,7 +18,9 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.operators.binning import FeatureBins
 from rooftally.operators.encoding import VECTOR, assemble_features
+from rooftally.operators.lookup import store_measured
 from rooftally.schema import FEATURES, LABEL
 from rooftally.session import task_count
 from rooftally.settings import TrainingSettings
@@ -25,11 +28,12 @@ from rooftally.sources.scratch import checkpoint, scratch_folder
 from rooftally.sources.versions import Versions
 
 FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
+WEIGHT = "listing_count"
 
-# Fitting runs a job per tree level. With fewer rows than this, a task is mostly overhead.
-_WORTHWHILE_ROWS = 16_000
-# From fewer rows, a bootstrap sample may come out empty, and its tree would predict zero.
-_MIN_BOOTSTRAP_ROWS = 30
+# Fitting runs a job per tree level. With fewer cells than this, a task is mostly overhead.
+_WORTHWHILE_CELLS = 16_000
+# From fewer cells, a bootstrap sample may come out empty, and its tree would predict zero.
+_MIN_BOOTSTRAP_CELLS = 30
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 Result = TypeVar("Result")
@@ -47,50 +51,73 @@ def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) ->
         return [future.result() for future in futures]
 
 
-def training_matrix(train: DataFrame, rows: int) -> DataFrame:
-    """The feature vectors and labels of `rows` listings, evenly partitioned and checkpointed.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Listings as trees see them: a weighted `cell` for each combination of feature bins.
 
-    Bootstrap samples are drawn by position. Fixing the rows' order on shared storage means that
-    a partition recomputed after an executor is lost gets the same sample again.
+    A tree can't tell the listings of a cell apart, and their count and mean label give the same
+    squared-error splits and leaves as they do. The number of cells levels off as listings grow, so
+    on a large table the hundreds of passes that fitting takes run over far fewer rows.
     """
-    partitions = task_count(train.sparkSession, rows, _WORTHWHILE_ROWS)
-    columns = [*FEATURES, LABEL]
-    spread = train.select(*columns).repartition(partitions).sortWithinPartitions(*columns)
-    return checkpoint(assemble_features(spread).select(VECTOR, LABEL))
+
+    bins: FeatureBins
+    cells: DataFrame
+    cell_count: int
+
+    @classmethod
+    def of(cls, train: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Self:
+        bins = FeatureBins.fit(train, FEATURES, settings.feature_bins)
+        cells = store_measured(
+            bins.apply(train)
+            .groupBy(*bins.columns)
+            .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
+        )
+        # Bootstrap samples are drawn by position. With the order fixed on shared storage, a rerun
+        # or the stand-in for a lost executor draws the same ones.
+        partitions = task_count(train.sparkSession, cells.rows, _WORTHWHILE_CELLS)
+        spread = cells.frame.repartition(partitions, *bins.columns)
+        vectors = assemble_features(spread.sortWithinPartitions(bins.columns), bins.columns)
+        return cls(bins, checkpoint(vectors.select(VECTOR, LABEL, WEIGHT)), cells.rows)
+
+
+def _shared_parameters(model_name: str, settings: TrainingSettings) -> dict:
+    return {
+        "featuresCol": VECTOR,
+        "labelCol": LABEL,
+        "weightCol": WEIGHT,
+        "predictionCol": prediction_name(model_name),
+        # With a bin to spare for zero, MLlib keeps all of the given bins apart.
+        "maxBins": settings.feature_bins + 1,
+        "seed": settings.seed,
+    }
 
 
 def train_random_forest(
-    matrix: DataFrame, settings: TrainingSettings = TrainingSettings()
+    data: TrainingSet, settings: TrainingSettings = TrainingSettings()
 ) -> RandomForestRegressionModel:
-    """Fit a regression forest to the log price."""
+    """Fit a regression forest to the log price. Each tree gets a bootstrap sample of the cells."""
     return RandomForestRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol=prediction_name(FOREST),
+        **_shared_parameters(FOREST, settings),
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
-        seed=settings.seed,
-        bootstrap=len(matrix.take(_MIN_BOOTSTRAP_ROWS)) == _MIN_BOOTSTRAP_ROWS,
-        # Rows remember their node, so the growing forest isn't sent to the tasks at each level.
+        bootstrap=data.cell_count >= _MIN_BOOTSTRAP_CELLS,
+        # Cells remember their node, so the growing forest isn't sent to the tasks at each level.
         cacheNodeIds=True,
-    ).fit(matrix)
+    ).fit(data.cells)
 
 
 def train_gbt(
-    matrix: DataFrame, settings: TrainingSettings = TrainingSettings()
+    data: TrainingSet, settings: TrainingSettings = TrainingSettings()
 ) -> GBTRegressionModel:
     """Fit gradient-boosted trees to the log price by squared error, without early stopping."""
     return GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol=prediction_name(BOOSTED),
+        **_shared_parameters(BOOSTED, settings),
         maxIter=settings.boosting_rounds,
         maxDepth=settings.boosting_depth,
         stepSize=settings.boosting_step,
-        seed=settings.seed,
         # Keeps the lineage short, which every task carries and a lost executor has to replay.
         checkpointInterval=5,
-    ).fit(matrix)
+    ).fit(data.cells)
 
 
 _TRAINERS = {FOREST: train_random_forest, BOOSTED: train_gbt}
@@ -99,27 +126,37 @@ _MODEL_TYPES = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel
 
 @dataclass(frozen=True)
 class PriceModels:
-    """Fitted MLlib models by name."""
+    """Fitted MLlib models by name, and the bins that they take their features in."""
 
+    bins: FeatureBins
     by_name: dict[str, TreeModel]
 
     @classmethod
     def fit(
-        cls, matrix: DataFrame, settings: TrainingSettings, names: Sequence[str] = MODEL_NAMES
+        cls, data: TrainingSet, settings: TrainingSettings, names: Sequence[str] = MODEL_NAMES
     ) -> Self:
-        fits = [partial(_TRAINERS[name], matrix, settings) for name in names]
-        return cls(dict(zip(names, side_by_side(matrix.sparkSession, fits))))
+        fits = [partial(_TRAINERS[name], data, settings) for name in names]
+        return cls(data.bins, dict(zip(names, side_by_side(data.cells.sparkSession, fits))))
+
+    def _with_vectors(self, encoded: DataFrame) -> DataFrame:
+        return assemble_features(self.bins.apply(encoded), self.bins.columns)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add each model's predicted log price to rows that have the eight features."""
-        rows = assemble_features(encoded)
+        rows = self._with_vectors(encoded)
         for model in self.by_name.values():
             rows = model.transform(rows)
-        return rows.drop(VECTOR)
+        return rows.drop(VECTOR, *self.bins.columns)
+
+    def boosting_errors(self, labelled: DataFrame) -> list[float]:
+        """The boosted trees' log-price RMSE on some rows after each round, from one pass."""
+        rows = self._with_vectors(labelled).withColumn(WEIGHT, F.lit(1))
+        return list(map(math.sqrt, self.by_name[BOOSTED].evaluateEachIteration(rows, "squared")))
 
     def save(self, spark: SparkSession, location: str) -> str:
         """Publish the models in MLlib's own format, a subfolder each. Returns their folder."""
-        with Versions(spark, location).draft({"models": list(self.by_name)}) as version:
+        notes = {"models": list(self.by_name), "cuts": self.bins.cuts}
+        with Versions(spark, location).draft(notes) as version:
             for name, model in self.by_name.items():
                 model.save(join(version.path, name))
         return version.path
@@ -128,7 +165,8 @@ class PriceModels:
     def load(cls, spark: SparkSession, location: str) -> Self:
         version = Versions(spark, location).current()
         names = version.notes["models"]
-        return cls({name: _MODEL_TYPES[name].load(join(version.path, name)) for name in names})
+        by_name = {name: _MODEL_TYPES[name].load(join(version.path, name)) for name in names}
+        return cls(FeatureBins(version.notes["cuts"]), by_name)
 
     def as_tree_table(self, spark: SparkSession) -> DataFrame:
         """All trees as (tree_id, model_name, tree_weight, nodes), the form that bundles use."""
@@ -138,7 +176,7 @@ class PriceModels:
             weights = model.treeWeights
             if name == FOREST:
                 weights = [1 / len(weights)] * len(weights)
-            own = _saved_nodes(spark, join(saved, name)).select(
+            own = _saved_nodes(spark, join(saved, name), self.bins).select(
                 (F.col("treeID").cast("long") + first_id).alias("tree_id"),
                 F.lit(name).alias("model_name"),
                 F.lit(weights)[F.col("treeID")].alias("tree_weight"),
@@ -149,12 +187,14 @@ class PriceModels:
         return trees
 
 
-def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Each tree's nodes in order, taken from the node table that MLlib saves with a model."""
+def _saved_nodes(spark: SparkSession, path: str, bins: FeatureBins) -> DataFrame:
+    """Each tree's nodes from the table that MLlib saves, with splits on values instead of bins."""
+    last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0))
+    threshold = bins.upper_end(F.col("split.featureIndex"), last_left_bin)
     is_split = F.col("leftChild") >= 0
     node = F.struct(
         F.when(is_split, F.col("split.featureIndex")).alias("feature_index"),
-        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.when(is_split, threshold).alias("threshold"),
         F.when(is_split, F.col("leftChild")).alias("left_child"),
         F.when(is_split, F.col("rightChild")).alias("right_child"),
         F.when(~is_split, F.col("prediction")).alias("leaf_value"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.encoding import Encoder, assemble_features, fit_target_encoding
 from rooftally.operators.form import fill_default_counts, known_wards
 from rooftally.operators.metrics import regression_metrics
-from rooftally.operators.models import MODEL_NAMES, PriceModels, prediction_name, training_matrix
+from rooftally.operators.models import MODEL_NAMES, PriceModels, TrainingSet, prediction_name
 from rooftally.operators.outliers import filter_quantile_fence
 from rooftally.operators.scoring import blend_predictions
 from rooftally.operators.split import (
@@ -118,8 +118,9 @@ def train(
     rows = train_side.count()
     if rows == 0:
         return Training(features, rows, None)
-    matrix = training_matrix(train_side, rows)
-    return Training(features, rows, PriceModels.fit(matrix, settings, model_names))
+    data = TrainingSet.of(train_side, settings)
+    log.info("Fitting on %d listings in %d cells", rows, data.cell_count)
+    return Training(features, rows, PriceModels.fit(data, settings, model_names))
 
 
 def run_training(

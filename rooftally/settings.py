@@ -55,6 +55,7 @@ class TrainingSettings:
     random_split: bool = False
     seed: int = 42
     smoothing: float = 10.0
+    feature_bins: int = 32
     forest_trees: int = 50
     forest_depth: int = 10
     boosting_rounds: int = 100

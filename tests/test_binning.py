@@ -1,0 +1,56 @@
+"""Feature bins, and fitting on weighted cells in place of listings."""
+
+import math
+
+import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
+
+from rooftally.operators.binning import FeatureBins
+from rooftally.operators.encoding import assemble_features
+from rooftally.operators.models import BOOSTED, PriceModels, TrainingSet
+from rooftally.schema import AREA, FEATURES, FLOORS, LABEL
+from rooftally.settings import TrainingSettings
+from tests.support import rows_of, values_of
+
+
+def test_bins_are_even_and_keep_few_or_common_values_apart(spark, either_size):
+    rows = spark.range(128).selectExpr(
+        "id AS spread", "least(id, 2) AS few", "7 AS constant", "IF(id < 98, 50, id * 9) AS common"
+    )
+    bins = FeatureBins.fit(rows, rows.columns, 4)
+    assert bins.cuts["spread"] == [31.5, 63.5, 95.5]
+    assert bins.cuts["few"] == [0.5, 1.5]
+    assert bins.cuts["common"][0] == (50 + 98 * 9) / 2 and len(bins.cuts["common"]) == 3
+    assert bins.apply(rows).select("constant_bin").distinct().count() == 1
+
+
+def test_a_bins_upper_end_is_its_last_value(spark):
+    bins, just_below = FeatureBins({"x": [1.0, 2.0]}), math.nextafter(1, 0)
+    binned = bins.apply(values_of(spark, [(-math.inf,), (just_below,), (1.0,)], "x double"))
+    ends = binned.withColumn("end", bins.upper_end(F.lit(0), F.col("x_bin")))
+    assert rows_of(ends) == [
+        (-math.inf, 1, just_below),
+        (just_below, 1, just_below),
+        (1.0, 2, math.nextafter(2, 0)),
+    ]
+
+
+def test_boosting_on_cells_equals_boosting_on_every_listing(spark):
+    features = dict.fromkeys(FEATURES, F.lit(1.0)) | {
+        AREA: F.floor(F.sqrt(F.rand(1)) * 20) + 10.0,
+        FLOORS: F.floor(F.rand(2) * F.rand(3) * 4) + 1.0,
+    }
+    label = F.log(AREA) * F.sqrt(FLOORS) + F.randn(4)
+    homes = spark.range(0, 5_000, 1, 2).withColumns(features)
+    listings = homes.withColumn(LABEL, label).checkpoint()
+    data = TrainingSet.of(listings)
+    assert data.cell_count <= 80
+
+    ours = PriceModels.fit(data, TrainingSettings(boosting_rounds=4, boosting_depth=3), [BOOSTED])
+    vectors = assemble_features(ours.predict(listings))
+    plain = GBTRegressor(labelCol=LABEL, maxIter=4, maxDepth=3, stepSize=0.1).fit(vectors)
+    both = plain.transform(vectors).select("p_gbt", "prediction").distinct().toPandas()
+    assert list(both.p_gbt) == pytest.approx(list(both.prediction), abs=1e-9)
+    shares = ours.by_name[BOOSTED].featureImportances.toArray()
+    assert shares == pytest.approx(plain.featureImportances.toArray())
