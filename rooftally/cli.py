@@ -30,6 +30,7 @@ JOBS: dict[str, Callable] = {
     "merge-exports": incremental.run_merge_exports,
     "refresh-cleaned": incremental.run_refresh_cleaned,
     "refresh-encodings": incremental.run_refresh_encodings,
+    "feature-table": training.run_feature_table,
     "train": training.run_training,
     "quote": quoting.run_quotes,
     "quote-one": quoting.quote_one,

@@ -35,7 +35,8 @@ from rooftally.schema import (
 from rooftally.settings import TrainingSettings
 from rooftally.sources.bundle import Bundle, save_bundle
 from rooftally.sources.cleaned import read_cleaned_listings
-from rooftally.sources.scratch import store
+from rooftally.sources.scratch import scratch_scope, store
+from rooftally.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +124,15 @@ def train(
     return Training(features, rows, PriceModels.fit(data, settings, model_names))
 
 
+@scratch_scope()
+def run_feature_table(
+    spark: SparkSession, listings: str, output: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Write the models' input, as columns and as one vector, for trying other models on it."""
+    split = split_listings(read_cleaned_listings(spark, listings), settings)
+    return write_table(FeatureTable.of(split, settings).with_vectors(), output)
+
+
 def run_training(
     spark: SparkSession,
     listings: str,

@@ -85,7 +85,10 @@ def refresh_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fenced, split and labelled listings with their eight features."""
+    """The fenced, split and labelled listings with their eight features.
+
+    `FeatureTable.with_vectors` and the `feature-table` job give them as one vector as well.
+    """
     return FeatureTable.of(_split(spark, data_dir)).rows
 
 

@@ -6,6 +6,7 @@ earlier output in force, and nothing under an output location is ever overwritte
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from rooftally.sources.files import Folder
 
+_VERSION_NAME = re.compile("v[0-9]{6,}")
 _COMMIT_NOTE = "_COMMIT.json"
 
 # A table that grows by appending is rewritten in one piece when it has more parts than this.
@@ -41,7 +43,7 @@ class Versions:
 
     def names(self) -> list[str]:
         """The names of all version folders, finished or not, from the oldest to the newest."""
-        names = (name for name in self._folder.names("v[0-9]*") if name[1:].isdigit())
+        names = filter(_VERSION_NAME.fullmatch, self._folder.names("v[0-9]*"))
         return sorted(names, key=lambda name: int(name[1:]))
 
     def latest(self) -> Version | None:

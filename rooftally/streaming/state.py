@@ -34,7 +34,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each value of a non-null key on once, however late it comes again.
+    """Pass each value of a key on once, however late it comes again.
 
     There is no watermark, because no repeat is too late to be one; the state holds the keys only.
     Spark sends every copy of a key to one task, so copies are first thinned out within each Arrow
@@ -43,7 +43,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch.column(key).dictionary_encode().indices.to_numpy()
+            codes = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
             yield batch.take(np.unique(codes, return_index=True)[1])
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.encoding import VECTOR, fit_target_encoding
 from rooftally.operators.split import SPLIT, TRAIN, side, split_at_random, split_train_test
-from rooftally.plans.training import FeatureTable, split_listings
+from rooftally.plans.training import run_feature_table
 from rooftally.queries import inputs
 from rooftally.schema import FEATURES, LABEL
 from tests.support import rows_of, values_of
@@ -58,8 +58,8 @@ def test_the_encoding_agrees_with_mllibs(spark):
         assert row.c_encoded == pytest.approx(row.theirs)
 
 
-def test_the_vector_holds_the_features_in_column_order(spark, odd_dir):
-    table = FeatureTable.of(split_listings(inputs.archive(spark, odd_dir))).with_vectors()
+def test_the_vector_holds_the_features_in_column_order(spark, odd_dir, tmp_path):
+    table = run_feature_table(spark, f"{odd_dir}/{inputs.ARCHIVE}", str(tmp_path))
     assert tuple(name for name in table.columns if name in FEATURES) == FEATURES
     for row in table.collect():
         assert row[VECTOR].toArray().tolist() == [row[name] for name in FEATURES]
