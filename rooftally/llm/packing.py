@@ -70,11 +70,11 @@ def pack_documents(
 def _with_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     """Add `run`, from the bytes before each row. Masses of one repeated row span several runs."""
     size = F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES).alias("size")
-    sizes = store_measured(rows.groupBy("place").agg(size))
+    sizes = store_measured(rows.groupBy("place").agg(size, F.count("*").alias("copies")))
     runs = running_totals(sizes, [], "place", F.col("size")).selectExpr(
         "place",
         f"(upto - size) DIV {run_bytes} AS first_run",
-        f"greatest(size DIV {run_bytes}, 1) AS runs",
+        f"least(greatest(size DIV {run_bytes}, 1), copies) AS runs",
     )
     run = F.col("first_run") + F.col("source") % F.col("runs")
     rows = rows.withColumn("source", F.spark_partition_id())
