@@ -7,20 +7,17 @@ resulting posterior labels train a logistic regression on hashed features, which
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rooftally.llm.arrays import hash_values, is_new, mix, owners, portions, sets_of, split_words
 from rooftally.llm.rows import doc_place, whole_text
-from rooftally.sources.scratch import checkpoint
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 
@@ -34,20 +31,20 @@ class Labeller(NamedTuple):
     measure: str
     good: float
     bad: float
-    least_words: int = 8
+    least_words: int = 3
 
 
 LABELLERS = (
-    Labeller("words", good=15, bad=7, least_words=0),
-    Labeller("distinct_words", good=12, bad=6, least_words=0),
-    Labeller("distinct_plain_words", good=10, bad=5, least_words=0),
     Labeller("plain_share", good=0.75, bad=0.55),
     Labeller("symbol_share", good=0.08, bad=0.25),
-    Labeller("lower_case_share", good=0.6, bad=0.4),
-    Labeller("upper_case_share", good=0.15, bad=0.4),
-    Labeller("piled_marks_share", good=0.08, bad=0.25),
-    Labeller("top_word_share", good=0.2, bad=0.35),
-    Labeller("repeated_phrase_share", good=0.3, bad=0.6),
+    Labeller("lower_case_share", good=0.5, bad=0.3, least_words=6),
+    Labeller("upper_case_share", good=0.15, bad=0.55),
+    Labeller("piled_marks_share", good=0.08, bad=0.25, least_words=1),
+    Labeller("top_word_share", good=0.2, bad=0.35, least_words=10),
+    Labeller("stutter_share", good=0.1, bad=0.4),
+    Labeller("repeated_phrase_share", good=0.3, bad=0.5),
+    Labeller("repeated_word_share", good=0.7, bad=0.9),
+    Labeller("distinct_plain_words", good=12, bad=6, least_words=20),
     Labeller("sentence_end_share", good=0.02, bad=0.002, least_words=100),
 )
 
@@ -63,7 +60,7 @@ _WORD_KINDS = {
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_GOOD, _PRIOR_SHARE = 0.98, 0.5, 0.8, 0.01
 _EM_STEPS, _EM_TOLERANCE = 200, 1e-7
 _MEASURE_STEPS = 10
-_PORTION_BYTES, _ROWS_PER_FIT_TASK = 4 << 20, 2000
+_PORTION_BYTES, _ROWS_PER_FIT_TASK, _BATCH_ROWS = 4 << 20, 2000, 50
 
 
 @dataclass(frozen=True)
@@ -72,8 +69,9 @@ class Training:
 
     sample_rows: int = 12_000
     feature_bits: int = 16
-    regularization: float = 1e-4
-    iterations: int = 25
+    steps: int = 600
+    learning_rate: float = 0.05
+    momentum: float = 0.9
 
 
 class LabelModel(NamedTuple):
@@ -94,7 +92,6 @@ class QualityModel(NamedTuple):
     """The linear scorer, with one weight per feature hash, and the label model that taught it."""
 
     weights: np.ndarray
-    intercept: float
     label_model: LabelModel
 
 
@@ -105,13 +102,13 @@ def classify_quality(
 
     The score depends on the text alone. A null text, or one without words, scores 0.
     """
-    weights, intercept, _ = model or train_quality_model(docs)
+    weights, _ = model or train_quality_model(docs)
 
     def score_portion(texts: pa.Array) -> np.ndarray:
         profile = _profile(texts)
-        text, hashes, values = _features(profile)
-        sums = np.bincount(text, weights[hashes & np.uint64(len(weights) - 1)] * values, len(texts))
-        return _logistic(sums + intercept) * (profile.measures["words"] > 0)
+        text, slots, values = _features(profile, len(weights))
+        sums = np.bincount(text, weights[slots] * values, len(texts))
+        return _logistic(sums) * (profile.measures["words"] > 0)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -136,16 +133,7 @@ def train_quality_model(docs: DataFrame, training: Training = Training()) -> Qua
     label_model = fit_label_model(
         np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELLERS)), counts
     )
-    if not patterns:
-        return QualityModel(np.zeros(1 << training.feature_bits), 0.0, label_model)
-
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=training.regularization,
-        maxIter=training.iterations,
-        standardization=False,
-    ).fit(_examples(docs, int(counts.sum()), label_model, training))
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, label_model)
+    return QualityModel(_fit_scorer(docs, label_model, training), label_model)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
@@ -174,41 +162,41 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     return model
 
 
-def _examples(docs: DataFrame, rows: int, label_model: LabelModel, training: Training) -> DataFrame:
-    """Each sampled document as a good and as a bad example, weighted by its posterior."""
+def _fit_scorer(docs: DataFrame, label_model: LabelModel, training: Training) -> np.ndarray:
+    """Logistic regression on the posteriors: tasks descend on their shares and are averaged."""
     size = 1 << training.feature_bits
-    vector_fields = VectorUDT.sqlType().names
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for profile in _profiles(batches):
-            posterior = label_model.posterior(_votes(profile))
-            text, hashes, values = _features(profile)
-            cells = text * size + (hashes & np.uint64(size - 1)).astype(np.int64)
-            cells, slots = np.unique(cells, return_inverse=True)
-            offsets = cells.searchsorted(np.arange(len(posterior) + 1) * size)
-            sparse = [
-                np.zeros(len(posterior), np.int8),
-                np.full(len(posterior), size, np.int32),
-                pa.ListArray.from_arrays(offsets, (cells % size).astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, np.bincount(slots, values).astype(float)),
-            ]
-            vectors = pa.StructArray.from_arrays(sparse, vector_fields)
-            yield pa.record_batch({"features": vectors, "good": posterior})
-
-    # The layout follows from the data alone, so the model doesn't depend on the cluster.
+    def descend(share: pa.Table) -> pa.Table:
+        texts = share.sort_by("draw")["text"].combine_chunks()
+        profiles = [_profile(texts[at:][:_BATCH_ROWS]) for at in range(0, len(texts), _BATCH_ROWS)]
+        batches = [(label_model.posterior(_votes(p)), *_features(p, size)) for p in profiles]
+        weights, velocity = np.zeros((2, size))
+        for posterior, text, slots, values in islice(cycle(batches), training.steps):
+            scores = _logistic(np.bincount(text, weights[slots] * values, len(posterior)))
+            velocity *= training.momentum
+            velocity += np.bincount(slots, (posterior - scores)[text] * values, size)
+            weights += training.learning_rate / _BATCH_ROWS * velocity
+        slots = np.flatnonzero(weights)
+        return pa.table({"slot": slots, "weight": weights[slots] * len(texts)})
+
+    # The shares follow from the data alone, so the model doesn't depend on the cluster.
     drawn = docs.select(F.xxhash64(doc_place()).alias("draw"), whole_text().alias("text"))
     draws = drawn.select("draw").distinct().orderBy("draw").limit(training.sample_rows)
-    tasks = -(-min(rows, training.sample_rows) // _ROWS_PER_FIT_TASK)
-    sample = (
-        drawn.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0])
-        .distinct()
-        .repartition(tasks, "draw")
-        .sortWithinPartitions("draw")
-    )
-    schema = StructType().add("features", VectorUDT()).add("good", "double")
-    return checkpoint(sample.mapInArrow(describe, schema)).selectExpr(
-        "features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)"
-    )
+    rows, last_draw = draws.agg(F.count("*"), F.max("draw")).first()
+    weights = np.zeros(size)
+    if rows:
+        sums = (
+            drawn.where(F.col("draw") <= last_draw)
+            .distinct()
+            .withColumn("share", F.pmod("draw", F.lit(-(-rows // _ROWS_PER_FIT_TASK))))
+            .groupBy("share")
+            .applyInArrow(descend, "slot long, weight double")
+            .groupBy("slot")
+            .sum("weight")
+            .toArrow()
+        )
+        weights[sums[0].to_numpy()] = sums[1].to_numpy() / rows
+    return weights
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -253,8 +241,12 @@ def _profile(texts: pa.Array) -> _Profile:
         following[offsets[1:][words > 0] - 1] = 0
         phrases = mix(phrases) + following
     repeated = words - np.diff(sets_of(phrases, offsets).offsets)
+    stutters = np.flatnonzero(~is_new(codes))
+    stutters = stutters[~np.isin(stutters, offsets)]
     measures |= {
         "top_word_share": top_share,
+        "stutter_share": np.diff(stutters.searchsorted(offsets)) / np.maximum(words, 1),
+        "repeated_word_share": (words - np.diff(by_text)) / np.maximum(words, 1),
         "repeated_phrase_share": repeated / np.maximum(words, 1),
         "words": words,
         "distinct_words": np.diff(by_text),
@@ -272,16 +264,21 @@ def _votes(profile: _Profile) -> np.ndarray:
     return np.column_stack(columns).astype(np.int8)
 
 
-def _features(profile: _Profile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash, value) for each word by its share, and for each step that a measure reaches.
+def _features(profile: _Profile, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, slot, value) for a constant, each word's share and each step that a measure reaches.
 
-    Shares have ten steps and counts have one per doubling.
+    Shares have ten steps and counts have one per doubling. Slots are hashes modulo `size`.
     """
-    parts = [(profile.text, profile.hashes, profile.shares)]
+    count = len(profile.measures["words"])
+    parts = [
+        (np.arange(count), np.zeros(count, np.uint64), np.ones(count)),
+        (profile.text, profile.hashes, profile.shares),
+    ]
     names = list(profile.measures)
     for name, seed in zip(names, hash_values(pa.array(names))):
         values = profile.measures[name]
         steps = values * _MEASURE_STEPS if name.endswith("_share") else np.log2(1 + values)
         text, step = np.nonzero(steps[:, None] > np.arange(_MEASURE_STEPS))
         parts.append((text, mix(seed + step.astype(np.uint64)), np.minimum(steps[text] - step, 1)))
-    return tuple(map(np.concatenate, zip(*parts)))
+    text, hashes, values = map(np.concatenate, zip(*parts))
+    return text, (hashes % np.uint64(size)).astype(np.int64), values
