@@ -38,7 +38,7 @@ from rooftally.llm.blocks import (
     map_with_counts,
     text_digest,
 )
-from rooftally.llm.linking import as_fraction, mixed_buckets, similar, stray_pairs
+from rooftally.llm.linking import as_fraction, mixed_buckets, similar, spread, stray_pairs
 from rooftally.llm.rows import lookup, renamed, restore, set_aside
 from rooftally.llm.union_find import empty_forest, find, union
 from rooftally.operators.lookup import Measured, store_measured
@@ -132,7 +132,7 @@ def _link(index: DataFrame, matching: ShingleMatching) -> Measured:
     links = _verify(pairs.where("a != b").distinct(), texts, matching)
     forest = union(empty_forest(index.sparkSession), links)
 
-    unsettled = mixed_buckets(members, forest)
+    unsettled = mixed_buckets(find(members, forest))
     if not unsettled.rows:
         return forest
     pairs = stray_pairs(unsettled.frame, as_fraction(matching.threshold))
@@ -154,6 +154,7 @@ def _verify(pairs: DataFrame, texts: Measured, matching: ShingleMatching) -> Dat
         sizes = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(sets, sets)]
         return pa.array(sizes, pa.int64())
 
+    pairs = spread(pairs)
     for side in "ab":
         columns = {f"{name}_{side}": name for name in ("size", "shared", "text")}
         pairs = lookup(pairs, renamed(texts, **{side: "node"}, **columns), side)

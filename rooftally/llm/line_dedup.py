@@ -140,7 +140,7 @@ def _link(members: DataFrame, texts: Measured, matching: LineMatching) -> Measur
     compared = _compare(followers.selectExpr("node AS a", "b").distinct(), texts, matching)
     forest = union(empty_forest(members.sparkSession), compared.where(alike))
 
-    unsettled = mixed_buckets(followers, forest)
+    unsettled = mixed_buckets(find(followers, forest))
     if not unsettled.rows:
         return forest
     unsettled = unsettled.frame.selectExpr("node AS a", "b", "root").distinct()

@@ -32,19 +32,25 @@ def similar(common: Column, size_a: Column, size_b: Column, threshold: Fraction)
     return common * threshold.denominator >= (size_a - common + size_b) * threshold.numerator
 
 
-def mixed_buckets(members: DataFrame, forest: Measured) -> Measured:
-    """The rows of (bucket, node, ...) whose bucket spans several components, with their `root`."""
-    rooted = find(members, forest)
-    mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+def spread(pairs: DataFrame) -> DataFrame:
+    """Share pairs among all tasks. They are tiny but costly, so Spark would put them into a few."""
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "a", "b")
+
+
+def mixed_buckets(members: DataFrame) -> Measured:
+    """The rows of (bucket, root, ...) whose bucket spans several components."""
+    mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
     mixed = store_measured(mixed.where("mixed").select("bucket"))
-    return store_measured(lookup(rooted, mixed, "bucket", "left_semi"))
+    return store_measured(lookup(members, mixed, "bucket", "left_semi"))
 
 
-def stray_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+def stray_pairs(members: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
     """The distinct pairs (a, b) that share a bucket, lie in two components and could be similar.
 
     Members are rows of (bucket, node, root, size, reach). `reach` bounds what a node has in common
     with any node that it first meets in this bucket. No pair within these bounds is left out.
+    The `carried` columns, which the bucket must decide, come along.
     """
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("members"), F.min("size").alias("size")
@@ -69,9 +75,9 @@ def stray_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     strays = tiled(hopeful.where("stray"), "row", "column").alias("a")
     others = tiled(hopeful, "column", "row").alias("b")
     return store(
-        strays.join(others.hint("merge"), ["bucket", "tile_row", "tile_column"])
+        strays.join(others.hint("merge"), ["bucket", "tile_row", "tile_column", *carried])
         .where("NOT b.stray OR a.root < b.root")
         .where(similar(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size"), threshold))
-        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
+        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b", *carried)
         .distinct()
     )
