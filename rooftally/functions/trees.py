@@ -6,7 +6,8 @@ intersection of one such set per feature, so a whole Arrow batch is scored with
 operations rather than a walk down each tree (after Lucchese et al., "QuickScorer", SIGIR 2015).
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.session import BROADCAST_BYTES, size_limit
+
+log = logging.getLogger(__name__)
+
 _WORD_BITS = 64
 # Leaves and rows are taken in portions that keep the working set in the processor's cache.
 _BLOCK_LEAVES = 128 * _WORD_BITS
 _CHUNK_ROWS = 256
+# A leaf takes a bit per threshold of its block, so this keeps the tables linear in the leaves.
+_BLOCK_THRESHOLDS = 1024
 
 # Exclusive lower corner, inclusive upper corner, and the leaf's value times its tree's weight.
 _Box = tuple[list[float], list[float], float]
@@ -50,12 +57,12 @@ def _leaf_boxes(tree: Tree, width: int) -> Iterator[_Box]:
         pending.append((tree.right_child[node], depth + 1, right_lower, upper))
 
 
-def _bit_tables(boxes: Sequence[_Box]) -> tuple[list, list, np.ndarray]:
+def _block(boxes: Sequence[_Box]) -> tuple[list, list, np.ndarray]:
     """Thresholds and leaf sets per feature, and the leaf values with a zero after each word."""
     lowers, uppers, values = map(np.array, zip(*boxes))
     thresholds, leaf_sets = [], []
     for lower, upper in zip(lowers.T, uppers.T):
-        cuts = np.unique(upper[upper < np.inf])
+        cuts = np.union1d(lower[np.isfinite(lower)], upper[np.isfinite(upper)])
         ends = np.append(cuts, np.inf)[:, None]
         admitted = (lower < ends) & (ends <= upper)
         thresholds.append(cuts)
@@ -63,27 +70,48 @@ def _bit_tables(boxes: Sequence[_Box]) -> tuple[list, list, np.ndarray]:
     return thresholds, leaf_sets, np.pad(values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
 
 
-def _blocks(trees: Sequence[Tree], width: int) -> list[tuple]:
+def _small_blocks(boxes: Sequence[_Box]) -> Iterator[tuple]:
+    """Bit tables for whole words of leaves, which are halved until they have few thresholds."""
+    thresholds = sum(len(set(ends)) for ends in zip(*(upper for _, upper, _ in boxes)))
+    if thresholds <= _BLOCK_THRESHOLDS or len(boxes) == _WORD_BITS:
+        yield _block(boxes)
+    else:
+        half = len(boxes) // _WORD_BITS // 2 * _WORD_BITS
+        yield from _small_blocks(boxes[:half])
+        yield from _small_blocks(boxes[half:])
+
+
+def bit_tables(trees: Iterable[Tree], width: int) -> Iterator[tuple]:
     """Bit tables for one model. No word is shared by two trees, so a row sets at most one bit."""
     unreachable = ([np.inf] * width, [np.inf] * width, 0.0)
     boxes = []
     for tree in trees:
         boxes += _leaf_boxes(tree, width)
         boxes += [unreachable] * (-len(boxes) % _WORD_BITS)
-    starts = range(0, len(boxes), _BLOCK_LEAVES)
-    return [_bit_tables(boxes[start : start + _BLOCK_LEAVES]) for start in starts]
+        while len(boxes) >= _BLOCK_LEAVES:
+            yield from _small_blocks(boxes[:_BLOCK_LEAVES])
+            del boxes[:_BLOCK_LEAVES]
+    if boxes:
+        yield from _small_blocks(boxes)
+
+
+def table_bytes(blocks: Iterable[tuple]) -> int:
+    return sum(array.nbytes for cuts, sets, values in blocks for array in (*cuts, *sets, values))
 
 
 def ensemble_predictor(
-    spark: SparkSession, models: Mapping[str, Sequence[Tree]], width: int
+    spark: SparkSession, models: Mapping[str, Iterable[Tree]], width: int
 ) -> Callable[..., Column]:
     """A function from `width` double columns to a struct with each named model's prediction.
 
-    The function is a closure over numpy arrays alone, so executors don't need this package.
+    The function is a closure over numpy arrays alone, so executors don't need this package. They
+    take at most about 140 bytes a leaf, which depends on the models' settings and not on the data.
     """
-    shared = spark.sparkContext.broadcast(
-        {name: _blocks(trees, width) for name, trees in models.items()}
-    )
+    tables = {name: list(bit_tables(trees, width)) for name, trees in models.items()}
+    size = sum(map(table_bytes, tables.values()))
+    is_large = size > size_limit(spark, BROADCAST_BYTES)
+    log.log(logging.WARNING if is_large else logging.INFO, "The trees take %d bytes a task", size)
+    shared = spark.sparkContext.broadcast(tables)
 
     def leaf_sum(features, thresholds, leaf_sets, values):
         stretches = np.array([cuts.searchsorted(x) for cuts, x in zip(thresholds, features)])

@@ -1,6 +1,6 @@
 """Pricing homes with a bundle: encode, predict, blend and present."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,10 +15,6 @@ from rooftally.operators.split import derive_label
 from rooftally.schema import AREA, DISTRICT, LISTING_ID, TOTAL_PRICE
 from rooftally.settings import FOREST_WEIGHT
 
-# The trees are sent to every executor, so their number and size are limited.
-MAX_TREES = 1_000
-MAX_NODES_PER_TREE = 1 << 14
-
 
 class BundleError(ValueError):
     """The bundle is missing, incomplete or unusable."""
@@ -35,24 +31,21 @@ class Bundle:
     @cached_property
     def predictor(self) -> Callable[..., Column]:
         """A column function from the features to a struct of both models' log prices."""
-        nodes = F.when(F.size("nodes") <= MAX_NODES_PER_TREE, F.col("nodes"))
-        node_fields = (f"nodes.{name}" for name in Tree._fields[1:])
-        columns = ("tree_id", "model_name", "tree_weight", *node_fields)
-        rows = self.trees.withColumn("nodes", nodes).select(*columns).take(MAX_TREES + 1)
-        if len(rows) > MAX_TREES or any(None in row for row in rows):
-            raise BundleError(
-                f"A bundle holds up to {MAX_TREES} trees, "
-                f"each complete and of up to {MAX_NODES_PER_TREE} nodes."
-            )
-        rows.sort(key=lambda row: row.tree_id)
-        models = {}
-        for name in MODEL_NAMES:
-            trees = [Tree(*row[2:]) for row in rows if row.model_name == name]
-            if not trees:
-                raise BundleError(f"The bundle has no trees for the model '{name}'.")
-            models[prediction_name(name)] = trees
+        models = {prediction_name(name): self._trees_of(name) for name in MODEL_NAMES}
         return ensemble_predictor(self.trees.sparkSession, models, len(self.features))
 
+    def _trees_of(self, model_name: str) -> Iterator[Tree]:
+        """A model's trees in order, fetched a partition at a time."""
+        own = self.trees.where(F.col("model_name") == model_name).orderBy("tree_id")
+        fields = own.select("tree_weight", *(f"nodes.{name}" for name in Tree._fields[1:]))
+        row = None
+        for row in fields.toLocalIterator():
+            if None in row:
+                raise BundleError(f"A tree of the model '{model_name}' is incomplete.")
+            yield Tree(*row)
+        if row is None:
+            raise BundleError(f"The bundle has no trees for the model '{model_name}'.")
+
 
 def predict_models(encoded: DataFrame, bundle: Bundle) -> DataFrame:
     """Add both models' log prices, `p_rf` and `p_gbt`. Only the features leave the JVM."""

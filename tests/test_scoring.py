@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from rooftally.functions.trees import Tree, ensemble_predictor
+from rooftally.functions.trees import Tree, bit_tables, ensemble_predictor, table_bytes
 from rooftally.operators import scoring
 from rooftally.operators.encoding import VECTOR
 from rooftally.operators.metrics import regression_metrics, sweep_blend_weights
@@ -56,6 +56,26 @@ def test_predictions_equal_a_walk_down_each_tree(spark):
         assert predicted == pytest.approx(expected, abs=1e-11)
 
 
+def test_a_very_large_tree_takes_memory_in_proportion_to_its_leaves(spark):
+    chance, splits = random.Random(12), 2**14 - 1
+    nodes = [(at % 8, chance.random(), 2 * at + 1, 2 * at + 2, None) for at in range(splits)]
+    nodes += [(None, None, None, None, chance.random()) for _ in range(splits + 1)]
+    tree = Tree(1.0, *zip(*nodes))
+    assert table_bytes(bit_tables([tree], 8)) < 150 * splits
+    points = [tuple(chance.random() for _ in FEATURES) for _ in range(50)]
+    rows = values_of(spark, points, ", ".join(f"{name} double" for name in FEATURES)).coalesce(1)
+    predicted = rows.select(ensemble_predictor(spark, {"p": [tree]}, 8)(*FEATURES)["p"])
+    assert rows_of(predicted) == sorted((walk(tree, point),) for point in points)
+
+
+def test_a_bundle_may_have_any_number_of_trees(spark, odd_dir, tmp_path):
+    folder = bundle_folder(tmp_path, bundle_trees=lambda trees: trees.take([0, 1, *[2] * 1200]))
+    bundle = load_bundle(spark, folder)
+    leaf = bundle.trees.where("model_name = 'gbt'").first().nodes[0].leaf_value
+    scored = scoring.score_listings(inputs.archive(spark, odd_dir), bundle)
+    assert scored.first().p_gbt == pytest.approx(1200 * leaf)
+
+
 def test_a_tree_with_a_loop_is_refused(spark):
     looping = Tree(1.0, [0, None], [1.0, None], [1, None], [0, None], [None, 5.0])
     with pytest.raises(ValueError, match="loop"):
@@ -162,7 +182,6 @@ def test_features_follow_the_bundles_order(spark, odd_dir, tmp_path):
         ({"bundle_mappings": lambda mappings: None}, "lacks bundle_mappings"),
         ({"bundle_header": lambda header: header.take([0, 0])}, "one complete row"),
         ({"bundle_trees": lambda trees: trees.slice(0, 2)}, "no trees for the model 'gbt'"),
-        ({"bundle_trees": lambda trees: trees.take([2] * (scoring.MAX_TREES + 1))}, "up to"),
     ],
 )
 def test_an_incomplete_bundle_stops_the_job(spark, odd_dir, tmp_path, changes, complaint):
