@@ -17,6 +17,8 @@ _QUOTED = r'(?:"[^"]*")++'
 _LINE = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+'
 _START_OF_FILLED_LINE = r"(?<![^\n])(?![ \t]*+(?:\r?\n|\z))"
 _RECORD = _START_OF_FILLED_LINE + _LINE
+# The same rule for a piece of a file, where a quote that is still open may close in a later piece.
+_CLOSED_LINE = rf'(?:[^"\n]+|(?<![^,\n]){_QUOTED}(?!")|(?<=[^,\n])")*+\n'
 _FIELD_AFTER_COMMA = f",((?:{_QUOTED})?+[^,]*)"
 
 
@@ -33,9 +35,15 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_blocks(text: Column, lines: int) -> Column:
-    """A CSV text cut into pieces of up to `lines` whole records or blank lines."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:(?!\z){_LINE}(?:\r?\n)?){{1,{lines}}}+"), 0)
+def ends_in_quotes(lines: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open after some lines that each end with a line feed."""
+    return ~F.concat(F.lit('"' * starts_in_quotes), lines).rlike(rf"\A(?:{_CLOSED_LINE})*+\z")
+
+
+def rest_of_record(lines: Column) -> Column:
+    """For lines that start in quotes: all up to the end of that record, or null if it goes on."""
+    rest = F.regexp_substr(F.concat(F.lit('"'), lines), F.lit(rf"\A{_CLOSED_LINE}"))
+    return F.substr(rest, F.lit(2))
 
 
 def split_fields(record: Column) -> Column:

@@ -20,12 +20,30 @@ def dedup_listings(
     if len(ids) == 1:
         firsts = listings.groupBy(*columns).agg(F.min(ids[0]).alias(ids[0]), copies)
         return firsts.select(*ids, *columns, "copies")
-    # The minimum of a struct is found by sorting. With a hash in front, that compares numbers.
-    groups = listings.groupBy(F.xxhash64(*columns), *columns)
-    firsts = groups.agg(F.min(F.struct(*ids)).alias("first"), copies)
+    firsts = listings.groupBy(*columns).agg(_least_pair(*ids).alias("first"), copies)
     return firsts.select("first.*", *columns, "copies")
 
 
+def _least_pair(major: str, minor: str) -> Column:
+    """An aggregate for the smallest pair of two longs that, unlike `min(struct)`, needs no sort.
+
+    A decimal holds all bits of both but one, so even and odd values of `minor` are kept apart.
+    """
+    unit = f"{2**63}BD"
+    key = f"CAST(`{major}` AS decimal(19)) * {unit} + (shiftright(`{minor}`, 1) + {2**62})"
+
+    def least_with(last_bit: int) -> Column:
+        least = f"min(IF(`{minor}` & 1 = {last_bit}, {key}, NULL))"
+        low = f"pmod({least}, {unit})"
+        pair = (
+            f"({least} - {low}) DIV {unit} AS `{major}`,"
+            f" (bigint({low}) - {2**62}) * 2 + {last_bit} AS `{minor}`"
+        )
+        return F.expr(f"IF({least} IS NULL, NULL, struct({pair}))")
+
+    return F.least(least_with(0), least_with(1))
+
+
 def total_copies() -> Column:
     """An aggregate over the result of `dedup_listings`: how many rows went into it."""
     return F.coalesce(F.sum("copies"), F.lit(0))

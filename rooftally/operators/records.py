@@ -6,64 +6,55 @@ from pyspark.sql import functions as F
 from rooftally.functions import csv_text
 from rooftally.operators.fields import null_missing_marks
 from rooftally.operators.reshape import evaluate_once, named
-from rooftally.schema import ADVERT_COLUMNS, EXPORT_HEADERS, FILE_ID, RECORD_IDS, ROW_ID
-from rooftally.session import WHOLE_FILE_BYTES, size_limit
+from rooftally.schema import (
+    ADVERT_COLUMNS,
+    EXPORT_HEADERS,
+    FILE_ID,
+    OPTIONAL_COLUMNS,
+    RECORD_IDS,
+    ROW_ID,
+    SIDE_HEADERS,
+)
 from rooftally.sources.deliveries import DELIVERY
 
-_BLOCK_LINES = 5_000
-# More than a part can hold, so that numbering each part from a multiple of it keeps file order.
-_PART_STRIDE = 1 << 31
+_NEEDED_HEADERS = [text for text, name in EXPORT_HEADERS.items() if name not in OPTIONAL_COLUMNS]
+_KNOWN_HEADERS = ["", *EXPORT_HEADERS, *SIDE_HEADERS, *SIDE_HEADERS.values()]
 
 
-def _blocks(deliveries: DataFrame, block_lines: int) -> DataFrame:
-    """Deliveries as evenly spread blocks of whole records, each with its file's header.
-
-    Parsing costs far more than moving the text, and deliveries differ widely in size.
-    """
-    text = F.col("csv_text")
-    is_large = F.octet_length(text) > size_limit(deliveries.sparkSession, WHOLE_FILE_BYTES)
-    blocks = F.when(is_large, csv_text.split_blocks(text, block_lines)).otherwise(F.array(text))
-    numbered_blocks = F.posexplode_outer(blocks).alias("block_no", "block")
-    return (
-        deliveries.withColumn("csv_text", csv_text.without_byte_order_mark(text))
-        .withColumn("header", csv_text.first_record(text))
-        .select(*DELIVERY, "part_no", "header", numbered_blocks)
-        .repartition(FILE_ID, "part_no", "block_no")
-    )
-
-
-def _records(deliveries: DataFrame, block_lines: int) -> DataFrame:
+def _records(deliveries: DataFrame) -> DataFrame:
     """One row per record, the header included: its text, its `fields` and its file's layout."""
-    names = F.col("names")
+    names, text = F.col("names"), F.col("csv_text")
     positions = (F.array_position(names, header).cast("int") - 1 for header in EXPORT_HEADERS)
     layout = {
         "column_count": F.size(names),
         "has_index": names[0] == "",
         "positions": F.array(*positions),
+        "lacks_columns": F.size(F.array_except(F.lit(_NEEDED_HEADERS), names)) > 0,
+        "unknown_columns": F.array_except(names, F.lit(_KNOWN_HEADERS)),
     }
-    records = F.posexplode_outer(csv_text.split_records(F.col("block"))).alias("place", "record")
-    record_no = F.col("block_no").cast("long") * block_lines + F.col("place")
+    header = csv_text.split_fields(csv_text.first_record(text))
+    records = F.posexplode_outer(csv_text.split_records(text)).alias("record_no", "record")
     return (
-        _blocks(deliveries, block_lines)
-        .withColumn("names", F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote))
+        deliveries.withColumn("csv_text", csv_text.without_byte_order_mark(text))
+        .withColumn("names", F.transform(header, csv_text.unquote))
         .withColumns(layout)
-        .select(*DELIVERY, *layout, "part_no", "block_no", records)
-        .withColumns({"record_no": record_no, "fields": csv_text.split_fields(F.col("record"))})
+        .select(*DELIVERY, *layout, "records_before", records)
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
         .transform(evaluate_once, ["fields"])
     )
 
 
-def parse_exports(deliveries: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
+def parse_exports(deliveries: DataFrame) -> DataFrame:
     """One row per record under the clean column names, all as text, with missing marks null.
 
     Absent fields are null. A record that can't be trusted has a `problem`, and keeps its whole
     text in `record`. `row_id` is the export's index column, or follows file order without one.
-    Works on streams too.
+    The date column may be absent. `unknown_columns` names the headers whose fields are left out.
     """
     index = csv_text.unquote(F.col("fields")[0]).try_cast("bigint")
-    in_file_order = F.col("part_no") * _PART_STRIDE + F.col("record_no") - 1
+    in_file_order = F.col("records_before") + F.col("record_no") - 1
     problem = (
-        F.when(F.array_min("positions") < 0, "header_lacks_columns")
+        F.when(F.col("lacks_columns"), "header_lacks_columns")
         .when(F.size("fields") > F.col("column_count"), "too_many_fields")
         .when(F.isnull(ROW_ID), "unreadable_index")
     )
@@ -71,7 +62,7 @@ def parse_exports(deliveries: DataFrame, block_lines: int = _BLOCK_LINES) -> Dat
         name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(ADVERT_COLUMNS)
     }
     return (
-        _records(deliveries, block_lines)
+        _records(deliveries)
         .where("record_no > 0")
         .withColumn(ROW_ID, F.when(F.col("has_index"), index).otherwise(in_file_order))
         .withColumns({**quoted, "problem": problem})
@@ -79,6 +70,7 @@ def parse_exports(deliveries: DataFrame, block_lines: int = _BLOCK_LINES) -> Dat
             *DELIVERY,
             ROW_ID,
             *named({name: csv_text.unquote(F.col(name)) for name in ADVERT_COLUMNS}),
+            "unknown_columns",
             "problem",
             F.when(F.isnotnull("problem"), F.col("record")).alias("record"),
         )
@@ -97,17 +89,20 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return rejected.select(FILE_ID, "file_name", ROW_ID, "problem", "record")
 
 
-def audit_exports(deliveries: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
-    """Each delivery's shape: its columns, its records, and how many are too short or too long."""
+def audit_exports(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's shape: its columns, its records, and how many are too short or too long.
+
+    A delivery that `lacks_columns` is quarantined whole and so is not sound.
+    """
     is_data, surplus = F.col("record_no") > 0, F.size("fields") - F.col("column_count")
-    damaged = F.col("short_records") + F.col("long_records")
+    is_sound = F.expr("record_count > 0 AND short_records + long_records = 0 AND NOT lacks_columns")
     return (
-        _records(deliveries, block_lines)
-        .groupBy(FILE_ID, "file_name", "column_count")
+        _records(deliveries)
+        .groupBy(FILE_ID, "file_name", "column_count", "lacks_columns", "unknown_columns")
         .agg(
             F.count_if(is_data).alias("record_count"),
             F.count_if(is_data & (surplus < 0)).alias("short_records"),
             F.count_if(is_data & (surplus > 0)).alias("long_records"),
         )
-        .withColumn("is_sound", (F.col("record_count") > 0) & (damaged == 0))
+        .withColumn("is_sound", is_sound)
     )

@@ -18,14 +18,17 @@ from rooftally.operators.fields import (
     round_counts,
 )
 from rooftally.operators.impute import impute_median_cascade
+from rooftally.operators.lookup import attach, store_measured
 from rooftally.operators.outliers import filter_group_iqr, filter_valid_ranges
-from rooftally.operators.profile import describe_numeric, profile_columns
+from rooftally.operators.profile import describe_numeric, preview_rows, profile_columns
+from rooftally.operators.ranks import running_totals
 from rooftally.operators.reshape import evaluate_once
 from rooftally.schema import (
     ADVERT_COLUMNS,
     BEDROOMS,
     CLEANED_LISTINGS,
     DISTRICT,
+    FILE_ID,
     LEGAL_PAPER,
     PRICE,
     RECORD_IDS,
@@ -38,7 +41,7 @@ from rooftally.settings import CleaningRules
 from rooftally.sources.cleaned import write_clean_csv
 from rooftally.sources.deliveries import read_deliveries
 from rooftally.sources.scratch import scratch_scope, store
-from rooftally.sources.tables import read_raw_listings, write_table
+from rooftally.sources.tables import as_raw_listings, holds_parquet, read_raw_listings, write_table
 
 log = logging.getLogger(__name__)
 
@@ -109,11 +112,42 @@ def clean_listings(
 
 def read_raw_csv(deliveries: DataFrame, quarantine: str) -> DataFrame:
     """Parse exports once, write their unreadable records to `quarantine` and return the others."""
-    parsed = store(records.parse_exports(deliveries))
+    headers = Observation()
+    unknown = F.sort_array(F.array_distinct(F.flatten(F.collect_set("unknown_columns"))))
+    listed = F.array_join(unknown, ", ").alias("unknown")
+    parsed = store(records.parse_exports(deliveries).observe(headers, listed))
+    if headers.get["unknown"]:
+        log.warning("Columns that cleaning doesn't know are left out: %(unknown)s", headers.get)
     write_table(records.rejected_records(parsed), quarantine)
     return records.accepted_records(parsed)
 
 
+def read_raw(spark: SparkSession, location: str) -> DataFrame:
+    """Raw adverts from a table, or the readable records of CSV exports as one such table.
+
+    The indexes of exports are shifted to follow one another from 0, in the order of `file_id`.
+    """
+    if holds_parquet(spark, location):
+        return read_raw_listings(spark, location)
+    rows = store(records.accepted_records(records.parse_exports(read_deliveries(spark, location))))
+    span = (F.max(ROW_ID) - F.min(ROW_ID) + 1).alias("span")
+    files = store_measured(rows.groupBy(FILE_ID).agg(F.max(ROW_ID).alias("last"), span))
+    ends = running_totals(files, [], FILE_ID, F.col("span"))
+    shifts = files.covering(ends.selectExpr(FILE_ID, "upto - 1 - last AS shift"))
+    shifted = attach(rows, shifts, [FILE_ID]).withColumn(ROW_ID, F.col(ROW_ID) + F.col("shift"))
+    return as_raw_listings(shifted)
+
+
+def run_preview(spark: SparkSession, raw: str, count: int = 10) -> DataFrame:
+    """The first adverts of the table or CSV exports at `raw`, in file order."""
+    return null_missing_marks(preview_rows(read_raw(spark, raw), count))
+
+
+def run_audit_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Each export's shape, damaged records, and missing or unknown columns."""
+    return records.audit_exports(read_deliveries(spark, source))
+
+
 @scratch_scope()
 def run_clean_table(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = CleaningRules()
@@ -134,7 +168,8 @@ def run_clean_exports(
     """
     raw = read_raw_csv(read_deliveries(spark, source), join(output, "quarantine"))
     cleaned = clean_listings(raw, rules, RECORD_IDS)
-    published = cleaned.listings.drop(*RECORD_IDS)
+    listings = store(cleaned.listings)
+    published = listings.drop(*RECORD_IDS)
     columns = [row.asDict() for row in profile_columns(published).collect()]
     statistics = [row.asDict() for row in describe_numeric(published).collect()]
     for line in (*columns, *statistics):
@@ -146,4 +181,4 @@ def run_clean_exports(
         "statistics": statistics,
     }
     write_clean_csv(published, join(output, "cleaned"), {"report": report})
-    return Cleaned(cleaned.listings, report)
+    return Cleaned(listings, report)

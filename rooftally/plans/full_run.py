@@ -14,6 +14,7 @@ from rooftally.plans.training import run_training
 from rooftally.schema import Layout, ddl
 from rooftally.settings import CleaningRules, TrainingSettings
 from rooftally.sources.scratch import scratch_scope
+from rooftally.sources.tables import summarize_files
 from rooftally.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -54,14 +55,17 @@ def run_all(
     """From the raw exports at `source` to a quote for each of `requests`; returns a summary row.
 
     `output` gets `cleaned`, `quarantine`, `bundle` (with the metrics) and `quotes`. Starting again
-    with the same arguments skips the stages that finished; a changed location or setting redoes
-    its stage and those after it. Use a new `output` when the data at the same location changed.
+    with the same arguments skips the stages that finished; a changed setting, or a new, changed
+    or removed input file, redoes its stage and those after it.
     """
     bundle = join(output, "bundle")
 
     def stage(name: str, work: Callable[[], dict], **inputs: str) -> Version:
         return _run_stage(Versions(spark, join(output, "receipts", name)), inputs, work)
 
+    def files_at(location: str) -> str:
+        return f"{location} {summarize_files(spark, location).stamp}"
+
     def clean() -> dict:
         return run_clean_exports(spark, source, output, rules).report
 
@@ -72,10 +76,11 @@ def run_all(
         quotes = run_quotes(spark, requests, bundle, join(output, "quotes"))
         return {"quoted_requests": quotes.where(F.abs("pred_real") < math.inf).count()}
 
-    cleaned = stage("clean", clean, source=source, rules=repr(rules))
+    cleaned = stage("clean", clean, source=files_at(source), rules=repr(rules))
     trained = stage("train", train, after=cleaned.path, settings=repr(settings))
     summary = {**cleaned.notes["report"], **trained.notes["report"], "quoted_requests": 0}
     summary["fenced_rows"] = summary["train_rows"] + summary["test_rows"]
     if summary["train_rows"]:
-        summary |= stage("quote", quote, after=trained.path, requests=requests).notes["report"]
+        quoted = stage("quote", quote, after=trained.path, requests=files_at(requests))
+        summary |= quoted.notes["report"]
     return spark.createDataFrame([[summary[name] for name in _SUMMARY]], ddl(_SUMMARY))

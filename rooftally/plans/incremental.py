@@ -8,21 +8,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators import encoding, records
+from rooftally.operators import records
 from rooftally.operators.changes import CHANGE_KINDS, UNCHANGED, diff_states, state_after
 from rooftally.operators.dedup import dedup_listings
 from rooftally.operators.lookup import Measured, attach, store_measured
-from rooftally.operators.split import derive_label
 from rooftally.plans.cleaning import fence_and_fill, plausible_postings
 from rooftally.schema import CLEANED_LISTINGS, FILE_ID, RECORD_IDS
-from rooftally.settings import CleaningRules, TrainingSettings
-from rooftally.sources.cleaned import read_cleaned_listings
+from rooftally.settings import CleaningRules
 from rooftally.sources.deliveries import DELIVERY, arrived_before, read_deliveries
 from rooftally.sources.scratch import scratch_scope, store
-from rooftally.sources.versions import MAX_PARTS, VersionedTable, current_path
+from rooftally.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Appended records are rewritten in one piece when they lie in more parts than this.
+MAX_PARTS = 16
+
 
 class CurrentExports:
     """The raw records of the newest delivery of each file name.
@@ -57,7 +58,7 @@ class CurrentExports:
         fresh = attach(deliveries, ledger.covering(winners), [FILE_ID]).where(is_new)
         self._records.append(records.parse_exports(fresh).withColumn("load_id", F.lit(load_id)))
         self._ledger.replace(ledger.frame, {"rows": ledger.rows, "size": ledger.size})
-        if self._records.part_count() > MAX_PARTS:
+        if len(self._records.current().parts) > MAX_PARTS:
             self._records.replace(self._current())
         return count
 
@@ -82,17 +83,19 @@ class CleanedTable:
 
     New exports shift fences and medians, so old records have to be judged anew. They are kept for
     that, converted but not yet fenced, in a side table, and their deliveries aren't parsed again.
+    A ledger has a row for each delivery taken in, and one for each of its unreadable records.
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: CleaningRules = CleaningRules()):
         self._listings = VersionedTable(spark, location)
         self._adverts = VersionedTable(spark, join(location, "adverts"))
+        self._ledger = VersionedTable(spark, join(location, "ledger"))
         self._rules = rules
 
     def refresh(self, deliveries: DataFrame) -> DataFrame:
         """Take in the deliveries not seen before, and return every row with its `change_kind`.
 
-        Unreadable records are skipped. If no row changes, the stored table is left untouched.
+        If no row changes, the stored table is left untouched.
         """
         self._take_in(deliveries)
         new = fence_and_fill(self._adverts.read(), self._rules, RECORD_IDS)
@@ -108,57 +111,32 @@ class CleanedTable:
             self._listings.replace(state_after(changes), {"report": tally.get})
         return changes
 
+    def read_quarantine(self) -> DataFrame:
+        """The unreadable records of all deliveries taken in."""
+        return records.rejected_records(self._ledger.read())
+
     @scratch_scope()
     def _take_in(self, deliveries: DataFrame) -> None:
         notes = {"ranges": {name: list(bounds) for name, bounds in self._rules.ranges.items()}}
         earlier = self._adverts.read() if self._adverts.latest() else None
-        if earlier is not None:
-            if self._adverts.notes()["ranges"] != notes["ranges"]:
-                raise ValueError(f"{self._listings.location} was built with other ranges.")
-            seen = store_measured(earlier.select(FILE_ID, F.lit(True).alias("is_seen")).distinct())
+        if earlier is not None and self._adverts.notes()["ranges"] != notes["ranges"]:
+            raise ValueError(f"{self._listings.location} was built with other ranges.")
+        if self._ledger.latest():
+            entries = self._ledger.read().where(F.isnull("problem"))
+            seen = store_measured(entries.select(FILE_ID, F.lit(True).alias("is_seen")))
             deliveries = attach(deliveries, seen, [FILE_ID]).where(F.isnull("is_seen"))
             if deliveries.isEmpty():
                 return
         columns = ["advert", *CLEANED_LISTINGS]
-        raw = records.accepted_records(records.parse_exports(deliveries))
+        parsed = store(records.parse_exports(deliveries))
+        raw = records.accepted_records(parsed)
         postings = plausible_postings(raw, self._rules).select(*RECORD_IDS, *columns)
         if earlier is not None:
             postings = postings.unionByName(earlier)
+        # After a stop between these two writes the deliveries come again, as harmless reposts.
         self._adverts.replace(dedup_listings(postings, RECORD_IDS, columns).drop("copies"), notes)
-
-
-class EncodingStore:
-    """Target encodings together with the sums behind them, so that new listings can be added."""
-
-    _SUMS = ("listing_count", "label_sum", "added_count")
-
-    def __init__(
-        self, spark: SparkSession, location: str, smoothing: float = TrainingSettings.smoothing
-    ):
-        self._table = VersionedTable(spark, location)
-        self._smoothing = smoothing
-
-    @scratch_scope()
-    def add(self, labelled: DataFrame, source: str, batch_no: int = 0) -> bool:
-        """Fold labelled listings in, unless this batch of this source already was.
-
-        Earlier listings are not read again. The prior moves, so every category is smoothed anew.
-        """
-        if self._table.has_batch(source, batch_no):
-            return False
-        totals = encoding.label_totals(labelled).withColumn("added_count", F.col("listing_count"))
-        if self._table.latest():
-            earlier = self._table.read().withColumn("added_count", F.lit(0)).select(*totals.columns)
-            sums = (F.sum(name).alias(name) for name in self._SUMS)
-            totals = totals.unionByName(earlier).groupBy("cat_col", "category").agg(*sums)
-        totals = store(totals)
-        smoothed = encoding.smooth(totals, encoding.prior_of(totals), self._smoothing)
-        self._table.replace(smoothed, self._table.batch_note(source, batch_no))
-        return True
-
-    def read(self) -> DataFrame:
-        """The encodings. `added_count` is the part of `listing_count` that came in last."""
-        return encoding.listed(self._table.read()).drop("label_sum")
+        taken = deliveries.select(FILE_ID, "file_name").distinct()
+        self._ledger.append(records.rejected_records(parsed).unionByName(taken, True))
 
 
 def run_merge_exports(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -168,19 +146,6 @@ def run_merge_exports(spark: SparkSession, source: str, table: str) -> DataFrame
     return current.read()
 
 
-def run_refresh_encodings(
-    spark: SparkSession, listings: str, table: str, settings: TrainingSettings = TrainingSettings()
-) -> DataFrame:
-    """Fold all the cleaned `listings` into the encodings at `table`.
-
-    A batch of listings is known by its folder, and is added only the first time it is given.
-    """
-    encodings = EncodingStore(spark, table, settings.smoothing)
-    labelled = derive_label(read_cleaned_listings(spark, listings))
-    encodings.add(labelled, source=current_path(spark, listings.rstrip("/")))
-    return encodings.read()
-
-
 def run_refresh_cleaned(
     spark: SparkSession,
     source: str,

@@ -10,7 +10,7 @@ from rooftally.operators.fields import convert_fields, null_missing_marks
 from rooftally.operators.lookup import attach, store_measured
 from rooftally.operators.outliers import filter_valid_ranges, mark_group_outliers
 from rooftally.operators.reshape import named, one_row_each
-from rooftally.plans.cleaning import distinct_listings
+from rooftally.plans.cleaning import distinct_listings, read_raw
 from rooftally.schema import (
     ADVERT_COLUMNS,
     AREA,
@@ -24,7 +24,7 @@ from rooftally.schema import (
 )
 from rooftally.settings import CleaningRules
 from rooftally.sources.scratch import scratch_scope, store
-from rooftally.sources.tables import read_raw_listings, write_table
+from rooftally.sources.tables import write_table
 
 _RANGE_REASONS = {AREA: "area", PRICE: "price", FLOORS: "floors"}
 
@@ -104,5 +104,12 @@ def rejected_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) ->
 def run_quarantine_rejects(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    """Write the rows that cleaning drops from the table at `raw`, with reasons, to `output`."""
-    return write_table(rejected_listings(read_raw_listings(spark, raw), rules), output)
+    """Write the rows that cleaning drops from the table or CSV exports at `raw`, with reasons."""
+    return write_table(rejected_listings(read_raw(spark, raw), rules), output)
+
+
+def run_stage_counts(
+    spark: SparkSession, raw: str, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """The shape of the table or CSV exports at `raw` after each cleaning stage."""
+    return stage_counts(read_raw(spark, raw), rules)

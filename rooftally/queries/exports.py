@@ -23,7 +23,8 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and the damaged records of each delivered export."""
-    return records.audit_exports(inputs.deliveries(spark, data_dir))
+    audit = records.audit_exports(inputs.deliveries(spark, data_dir))
+    return audit.drop("lacks_columns", "unknown_columns")
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:

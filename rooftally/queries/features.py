@@ -1,10 +1,12 @@
 """Profiling the cleaned archive, and turning it into the models' input."""
 
+from posixpath import join
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators import encoding, outliers, profile, split
 from rooftally.plans.cleaning import clean_listings
-from rooftally.plans.incremental import EncodingStore
+from rooftally.plans.encodings import EncodingStore, run_fit_encodings
 from rooftally.plans.training import FeatureTable, split_listings
 from rooftally.queries import inputs
 from rooftally.schema import AREA, CATEGORIES, LABEL, LISTING_ID, PRICE, TOTAL_PRICE
@@ -17,12 +19,6 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_listings(inputs.archive(spark, data_dir))
 
 
-def _archive_encodings(spark: SparkSession, data_dir: str) -> EncodingStore:
-    encodings = EncodingStore(spark, scratch_folder(spark))
-    encodings.add(split.side(_split(spark, data_dir), split.TRAIN), inputs.ARCHIVE)
-    return encodings
-
-
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and fill rate of each cleaned column."""
     return profile.profile_columns(inputs.archive(spark, data_dir).drop(LISTING_ID))
@@ -73,14 +69,16 @@ def split_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed mean log price of every category among the training listings."""
-    return _archive_encodings(spark, data_dir).read().drop("added_count")
+    archive = join(data_dir, inputs.ARCHIVE)
+    return run_fit_encodings(spark, archive, scratch_folder(spark)).drop("added_count")
 
 
 def refresh_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's stored encodings after the newly cleaned listings are folded in."""
-    encodings = _archive_encodings(spark, data_dir)
+    encodings = EncodingStore(spark, scratch_folder(spark))
+    run_fit_encodings(spark, join(data_dir, inputs.ARCHIVE), encodings.location)
     cleaned = clean_listings(inputs.raw_listings(spark, data_dir)).listings
-    encodings.add(split.derive_label(cleaned), inputs.RAW)
+    encodings.set_source(join(data_dir, inputs.RAW), split.derive_label(cleaned))
     return encodings.read()
 
 

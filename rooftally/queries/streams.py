@@ -6,7 +6,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rooftally.plans.incremental import EncodingStore
+from rooftally.plans.encodings import EncodingStore
 from rooftally.queries import inputs
 from rooftally.schema import REQUEST_ID
 from rooftally.sources.scratch import scratch_folder

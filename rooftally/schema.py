@@ -40,6 +40,9 @@ EXPORT_HEADERS = {
 # Further headers of an export: its blank index as pandas and Spark name it, length and width.
 SIDE_HEADERS = {"Unnamed: 0": ROW_ID, "_c0": ROW_ID, "Dài": LENGTH, "Rộng": WIDTH}
 
+# No cleaning rule needs these, so an export or a raw table may lack them.
+OPTIONAL_COLUMNS = (DATE, LENGTH, WIDTH)
+
 # The raw text that makes up an advert: two rows equal in all of it are repeats.
 ADVERT_COLUMNS = tuple(EXPORT_HEADERS.values())
 

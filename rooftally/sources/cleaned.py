@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.functions.csv_text import BYTE_ORDER_MARK
 from rooftally.schema import ARCHIVE_LISTINGS, CLEANED_LISTINGS, DATE, LISTING_ID, ddl
-from rooftally.sources.files import Folder
 from rooftally.sources.tables import conform, holds_parquet, read_table
-from rooftally.sources.versions import Versions, current_path
+from rooftally.sources.versions import Versions, current_paths
 
 _DATE_HEADER = "date"
 _CSV_LAYOUT = {
@@ -52,15 +52,19 @@ def write_clean_csv(listings: DataFrame, location: str, notes: Mapping | None =
 def read_clean_csv(spark: SparkSession, location: str, infer: bool = False) -> DataFrame:
     """Read cleaned CSV with the declared types, or with inferred ones at the cost of a second scan.
 
-    A missing or empty folder, an unexpected header or a damaged record is an error.
+    Columns are found by name, and others are ignored. A missing or empty folder, a missing column,
+    files with different headers or a damaged record is an error.
     """
-    path = current_path(spark, location)
-    reader = spark.read.options(**_DIALECT, **_READING)
-    reader = reader.option("inferSchema", True) if infer else reader.schema(ddl(_CSV_LAYOUT))
-    listings = reader.csv(path)
-    if Folder(spark, path).leading_bytes(1) is None:
+    (path,) = current_paths(spark, location)
+    if spark.read.text(path).isEmpty():
         raise FileNotFoundError(f"There are no files in {path}")
-    return listings.withColumnRenamed(_DATE_HEADER, DATE)
+    reader = spark.read.options(**_DIALECT, **_READING)
+    layout = {name: _CSV_LAYOUT.get(name, "string") for name in reader.csv(path).columns}
+    reader = reader.option("inferSchema", True) if infer else reader.schema(ddl(layout))
+    listings = reader.csv(path).withColumnRenamed(_DATE_HEADER, DATE)
+    if DATE not in listings.columns:
+        listings = listings.withColumn(DATE, F.lit(None).cast("string"))
+    return listings.select(*CLEANED_LISTINGS)
 
 
 def read_cleaned_listings(spark: SparkSession, location: str) -> DataFrame:

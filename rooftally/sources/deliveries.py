@@ -1,21 +1,24 @@
-"""Delivered CSV exports as rows of (file_id, file_name, arrived_at, part_no, csv_text).
+"""Delivered CSV exports as rows of (file_id, file_name, arrived_at, records_before, csv_text).
 
 Exports come as a folder of CSV files, or packed into a Parquet table with one delivery per row.
 In a folder, a file at `.../file_id=<number>/<name>` has that id and any other file gets a hash of
 its path and time; a file counts as having arrived when it was last modified.
 
-A delivery is usually one row. A large file becomes many parts, each a headed CSV text of its own.
+A delivery is usually one row. A large file becomes many parts, each a headed CSV text of its own,
+which together have exactly the records that the file has when it is read whole.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions import csv_text
-from rooftally.functions.text import remove
-from rooftally.operators.lookup import Measured, attach, store_measured
-from rooftally.operators.ranks import running_totals
+from rooftally.operators.lookup import attach, store_measured
 from rooftally.schema import DELIVERIES, FILE_ID
 from rooftally.session import WHOLE_FILE_BYTES, size_limit
 from rooftally.sources.scratch import store
@@ -24,16 +27,23 @@ from rooftally.sources.tables import holds_parquet, read_table
 DELIVERY = (FILE_ID, "file_name", "arrived_at")
 
 _RUN_LINES = 10_000
+_RUN = [FILE_ID, "position"]
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The exports at a location: one CSV file, a folder of them, or a packed table."""
     if holds_parquet(spark, location):
         return from_packed(read_table(spark, location, DELIVERIES))
+    return read_export_files(spark, [location])
+
+
+def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The exports in some CSV files or folders. Each is parsed by the tasks that read it."""
     is_large = F.col("_metadata.file_size") > size_limit(spark, WHOLE_FILE_BYTES)
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    small = from_whole_files(files.where(~is_large))
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    texts = files.where(~is_large).select(*_delivery_of_file(), F.col("value").alias("csv_text"))
+    small = from_packed(texts)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
     return small if lines.isEmpty() else small.unionByName(from_lines(lines))
 
 
@@ -55,60 +65,90 @@ def _delivery_of_file() -> list[Column]:
 
 def from_packed(table: DataFrame) -> DataFrame:
     """Deliveries from a table or stream that has one per row."""
-    return table.withColumn("part_no", F.lit(0).cast("bigint"))
-
-
-def from_whole_files(files: DataFrame) -> DataFrame:
-    """Deliveries from Spark's text source with `wholetext`, as a table or a stream."""
-    return from_packed(files.select(*_delivery_of_file(), F.col("value").alias("csv_text")))
+    return table.withColumn("records_before", F.lit(0).cast("bigint"))
 
 
 def from_lines(lines: DataFrame, run_lines: int = _RUN_LINES) -> DataFrame:
     """Deliveries in parts, from Spark's text source, which reads one file with many tasks.
 
-    Lines are gathered into runs. A line break inside quotes ends no record, so a run that follows
-    an odd number of quotes in its file is joined to the run before it.
+    Lines are gathered into runs where they are read. A run that starts inside a quoted field hands
+    the rest of that record to the run in which it began. Only those ends of records, and a few
+    flags and counts per run, are shuffled.
     """
     runs = store(_runs_of_lines(lines, run_lines))
-    part_numbers = _part_numbers(store_measured(runs.select(FILE_ID, "position", "quotes")))
-    numbered = attach(runs, part_numbers, [FILE_ID, "position"])
-    header = csv_text.first_record(F.col("text")).alias("header")
-    headers = store_measured(numbered.where("is_first").select(FILE_ID, header))
-    parts = numbered.groupBy(*DELIVERY, "part_no").agg(_joined("text", "position").alias("text"))
-    headed = F.concat_ws("\n", F.when(F.col("part_no") > 0, F.col("header")), "text")
-    return attach(parts, headers, [FILE_ID]).select(*DELIVERY, "part_no", headed.alias("csv_text"))
+    text, earlier = F.col("text"), _earlier_runs()
+    rest = F.when(F.col("in_quotes"), F.coalesce(csv_text.rest_of_record(text), text))
+    runs = attach(runs, store_measured(_quote_states(runs)), _RUN).withColumn("rest", rest)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "rest")))["rest"]
+    endings = runs.where("in_quotes").groupBy(FILE_ID, "began").agg(F.array_join(in_order, ""))
+    own = F.substr(text, F.coalesce(F.length("rest"), F.lit(0)) + 1)
+    parts = attach(runs, store_measured(endings.toDF(*_RUN, "ending")), _RUN).select(
+        *DELIVERY, "position", F.concat_ws("", own, "ending").alias("text")
+    )
+
+    shapes = parts.select(
+        *_RUN,
+        F.size(csv_text.split_records(text)).alias("records"),
+        csv_text.first_record(text).alias("first"),
+    )
+    starts = shapes.select(
+        *_RUN,
+        F.first(F.when(F.col("records") > 0, F.col("first")), True).over(earlier).alias("header"),
+        F.greatest(F.sum("records").over(earlier) - 1, F.lit(0)).alias("records_before"),
+    )
+    return attach(parts, store_measured(starts), _RUN).select(
+        *DELIVERY, "records_before", F.concat_ws("\n", "header", "text").alias("csv_text")
+    )
 
 
-def _joined(text: str, order_by: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order_by, text)))[text], "")
+def _earlier_runs():
+    in_file = Window.partitionBy(FILE_ID).orderBy("position")
+    return in_file.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _runs_of_lines(lines: DataFrame, run_lines: int) -> DataFrame:
-    numbered = lines.select(
-        "_metadata",
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
-    )
-    runs = numbered.groupBy("_metadata", F.expr(f"line_no div {run_lines}").alias("run_no"))
-    return runs.agg(_joined("line", "line_no").alias("text")).select(
-        *_delivery_of_file(),
-        F.struct("_metadata.file_block_start", "run_no").alias("position"),
-        (F.octet_length("text") - F.octet_length(remove(F.col("text"), '"'))).alias("quotes"),
-        "text",
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            opens = (splits != np.roll(splits, 1)) | (np.arange(len(batch)) % run_lines == 0)
+            runs = pa.ListArray.from_arrays([*np.flatnonzero(opens), len(batch)], batch["text"])
+            yield batch.filter(opens).set_column(0, "text", pc.binary_join(runs, "\n"))
+
+    numbered = lines.selectExpr(
+        "value AS text",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS line_no) AS position",
+        "struct(_metadata.file_path, _metadata.file_modification_time) AS file",
     )
+    runs = numbered.mapInArrow(gather, numbered.schema).withColumnRenamed("file", "_metadata")
+    text = F.concat("text", F.lit("\n")).alias("text")
+    return runs.select(*_delivery_of_file(), "position", text)
 
 
-def _part_numbers(runs: Measured) -> Measured:
-    """The `part_no` of each run of lines, and whether it `is_first` in its file."""
-    opens_part = (F.col("upto") - F.col("quotes")) % 2 == 0
-    counted = running_totals(runs, [FILE_ID], "position", F.col("quotes"))
-    openings = counted.select(FILE_ID, "position", opens_part.alias("opens_part"))
-    opened = running_totals(
-        runs.covering(openings), [FILE_ID], "position", F.col("opens_part").cast("int")
+def _quote_states(runs: DataFrame) -> DataFrame:
+    """Whether each run starts `in_quotes`, and the last earlier run in which a record `began`.
+
+    A run either keeps or flips the state that it starts in, or ends the same way from both. So the
+    state is that after the last run of the second kind, changed by every flip since.
+    """
+    text, earlier = F.col("text"), _earlier_runs()
+    effects = runs.select(
+        *_RUN,
+        csv_text.ends_in_quotes(text, False).alias("opens"),
+        csv_text.ends_in_quotes(text, True).alias("stays_open"),
+        csv_text.rest_of_record(text).isNotNull().alias("closes"),
+        F.when(text.contains('"'), F.col("position")).alias("quoted_at"),
+    )
+    # A quote that nothing closes is plain text, so no field is open after a file's last quote.
+    may_open = F.col("position") < F.max("quoted_at").over(Window.partitionBy(FILE_ID))
+    effects = effects.withColumns(
+        {name: F.col(name) & F.coalesce(may_open, F.lit(False)) for name in ("opens", "stays_open")}
     )
-    is_first = F.col("opens_part") & (F.col("upto") == 1)
-    return store_measured(
-        opened.select(
-            FILE_ID, "position", (F.col("upto") - 1).alias("part_no"), is_first.alias("is_first")
-        )
+    flips = F.coalesce(F.sum(F.col("opens").cast("int")).over(earlier), F.lit(0))
+    forgotten = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("flips"))).over(earlier)
+    begins = F.when(~F.col("in_quotes") | F.col("closes"), F.col("position"))
+    return (
+        effects.withColumn("flips", flips)
+        .withColumn("in_quotes", (F.col("flips") - F.coalesce(forgotten, F.lit(0))) % 2 == 1)
+        .select(*_RUN, "in_quotes", F.max(begins).over(earlier).alias("began"))
     )

@@ -5,6 +5,7 @@ from contextlib import closing
 from posixpath import join
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +61,18 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(join(self.location, name))
 
+    def write_hint(self, name: str, text: str) -> None:
+        """Write a file in place, for a value that readers can do without."""
+        with closing(self._system.create(self._child(name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_hint(self, name: str) -> str:
+        """The text of `write_hint`; empty if there is none or it is just being written."""
+        try:
+            return self.read_text(name) if self.has(name) else ""
+        except Py4JJavaError:
+            return ""
+
 
 class TemporaryFolder(Folder):
     """A folder with a new, random name. It is removed when the application ends, if not before."""

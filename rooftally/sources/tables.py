@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.schema import EXPORT_HEADERS, LENGTH, RAW_LISTINGS, SIDE_HEADERS, WIDTH, Layout
+from rooftally.schema import EXPORT_HEADERS, OPTIONAL_COLUMNS, RAW_LISTINGS, SIDE_HEADERS, Layout
 from rooftally.sources.files import Folder
-from rooftally.sources.versions import VersionedTable, current_path
+from rooftally.sources.versions import VersionedTable
 
 
 def conform(frame: DataFrame, layout: Layout) -> DataFrame:
@@ -19,14 +19,19 @@ def conform(frame: DataFrame, layout: Layout) -> DataFrame:
 def read_table(spark: SparkSession, location: str, layout: Layout | None = None) -> DataFrame:
     """A plain Parquet file or folder, or the current rows of a table that a job here wrote."""
     table = VersionedTable(spark, location)
-    frame = table.read() if table.names() else spark.read.parquet(location)
+    frame = table.read() if table.newest() else spark.read.parquet(location)
     return conform(frame, layout) if layout else frame
 
 
 def read_raw_listings(spark: SparkSession, location: str) -> DataFrame:
-    """A table of raw adverts, under the export's headers or ours. Length and width are optional."""
-    raw = read_table(spark, location).withColumnsRenamed(EXPORT_HEADERS | SIDE_HEADERS)
-    absent = {name: F.lit(None) for name in (LENGTH, WIDTH) if name not in raw.columns}
+    """A table of raw adverts."""
+    return as_raw_listings(read_table(spark, location))
+
+
+def as_raw_listings(frame: DataFrame) -> DataFrame:
+    """Raw adverts under the export's headers or ours. Optional columns that are absent are null."""
+    raw = frame.withColumnsRenamed(EXPORT_HEADERS | SIDE_HEADERS)
+    absent = {name: F.lit(None) for name in OPTIONAL_COLUMNS if name not in raw.columns}
     return conform(raw.withColumns(absent), RAW_LISTINGS)
 
 
@@ -39,4 +44,16 @@ def write_table(rows: DataFrame, location: str, notes: Mapping | None = None) ->
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether there are files at a location and they are Parquet."""
-    return Folder(spark, current_path(spark, location)).leading_bytes(4) == b"PAR1"
+    table = VersionedTable(spark, location)
+    if table.newest():
+        return "parts" in table.current().notes
+    return Folder(spark, location).leading_bytes(4) == b"PAR1"
+
+
+def summarize_files(spark: SparkSession, location: str) -> Row:
+    """The `size` of all files at a location, and a `stamp` that changes when any of them does."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(
+        "coalesce(sum(length), 0) AS size",
+        "hex(bit_xor(xxhash64(path, length, modificationTime))) AS stamp",
+    ).first()

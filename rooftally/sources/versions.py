@@ -2,7 +2,8 @@
 
 A job writes `<output>/v000007` and then a commit note inside it. Readers take the highest version
 that has a note. So a rerun replaces the earlier output in one step, a stopped run leaves the
-earlier output in force, and nothing under an output location is ever overwritten or deleted.
+earlier output in force, and no data under an output location is ever overwritten or deleted.
+`_LATEST` says where to start looking, so that finding a version lists no folder.
 """
 
 import json
@@ -10,7 +11,6 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import takewhile
 from posixpath import basename, join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 from rooftally.sources.files import Folder
 
 _VERSION_NAME = re.compile("v[0-9]{6,}")
-_COMMIT_NOTE = "_COMMIT.json"
+_COMMIT_NOTE, _POINTER = "_COMMIT.json", "_LATEST"
 
-# A table that grows by appending is rewritten in one piece when it has more parts than this.
-MAX_PARTS = 16
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ class Version:
     path: str
     notes: dict
 
+    @property
+    def number(self) -> int:
+        return int(basename(self.path)[1:])
+
+    @property
+    def parts(self) -> list[str]:
+        """The folders with its rows. They are noted as [first version, last version, subfolder]."""
+        noted = self.notes.get("parts", [[self.number, self.number]])
+        return [join(_name(n), *sub) for first, last, *sub in noted for n in range(first, last + 1)]
+
 
 class Versions:
     """The versions of one output. It takes one writer at a time and any number of readers."""
@@ -41,14 +52,22 @@ class Versions:
         self.location = location
         self._folder = Folder(spark, location)
 
-    def names(self) -> list[str]:
-        """The names of all version folders, finished or not, from the oldest to the newest."""
+    def numbers(self) -> list[int]:
+        """The numbers of all version folders, finished or not, in ascending order."""
         names = filter(_VERSION_NAME.fullmatch, self._folder.names("v[0-9]*"))
-        return sorted(names, key=lambda name: int(name[1:]))
+        return sorted(int(name[1:]) for name in names)
+
+    def newest(self) -> int:
+        """The number of the last version that was begun, or 0."""
+        pointer = self._folder.read_hint(_POINTER)
+        number = int(pointer) if pointer.isdigit() else max(self.numbers(), default=0)
+        while self._folder.has(_name(number + 1)):
+            number += 1
+        return number
 
     def latest(self) -> Version | None:
         """The version in force, or None if none was ever finished."""
-        for name in reversed(self.names()):
+        for name in map(_name, range(self.newest(), 0, -1)):
             note = join(name, _COMMIT_NOTE)
             if self._folder.has(note):
                 return Version(join(self.location, name), json.loads(self._folder.read_text(note)))
@@ -64,12 +83,12 @@ class Versions:
     @contextmanager
     def draft(self, notes: Mapping | None = None) -> Iterator[Version]:
         """A fresh version to write to. It comes into force if the block ends without an error."""
-        names = self.names()
-        name = f"v{int(names[-1][1:]) + 1 if names else 1:06d}"
+        name = _name(self.newest() + 1)
         version = Version(join(self.location, name), dict(notes or {}))
         yield version
         note = json.dumps(version.notes, ensure_ascii=False, indent=1)
         self._folder.write_text(join(name, _COMMIT_NOTE), note)
+        self._folder.write_hint(_POINTER, str(version.number))
 
 
 class VersionedTable(Versions):
@@ -79,22 +98,15 @@ class VersionedTable(Versions):
         latest = self.latest()
         return latest.notes if latest else {}
 
-    def part_count(self) -> int:
-        """How many versions hold the current rows; 0 if the table doesn't exist yet."""
-        return len(self.notes().get("parts", []))
-
-    def has_batch(self, source: str, batch_no: int) -> bool:
-        """Whether the table includes this batch, given that a source's batches come in order."""
-        return self.notes().get("batches", {}).get(source, -1) >= batch_no
-
-    def batch_note(self, source: str, batch_no: int) -> dict:
-        """The note to commit with a batch's rows, so that both come into force together."""
-        return {"batches": {**self.notes().get("batches", {}), source: batch_no}}
-
     def read(self) -> DataFrame:
-        notes = self.current().notes
-        paths = [join(self.location, part) for part in notes["parts"]]
-        return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*paths)
+        """The current rows, through the noted `where` and `view` if the writer left any."""
+        version = self.current()
+        rows = self.stored_rows(version).where(version.notes.get("where", "TRUE"))
+        return rows.selectExpr(*version.notes.get("view", ["*"]))
+
+    def stored_rows(self, version: Version) -> DataFrame:
+        paths = [join(self.location, part) for part in version.parts]
+        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         self._write(rows, [], notes)
@@ -102,17 +114,20 @@ class VersionedTable(Versions):
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         self._write(rows, self.notes().get("parts", []), notes)
 
-    def _write(self, rows: DataFrame, kept_parts: list[str], notes: Mapping | None) -> None:
+    def _write(self, rows: DataFrame, parts: list[list], notes: Mapping | None) -> None:
         with self.draft(notes) as version:
             rows.write.parquet(version.path)
-            version.notes["parts"] = [*kept_parts, basename(version.path)]
-            version.notes["schema"] = rows.schema.jsonValue()
+            number = version.number
+            first = parts.pop()[0] if parts and parts[-1][1:] == [number - 1] else number
+            version.notes.update(parts=[*parts, [first, number]], schema=rows.schema.jsonValue())
 
 
-def current_path(spark: SparkSession, location: str) -> str:
-    """The folder of the version in force, or the location itself if it has no versions."""
+def current_paths(spark: SparkSession, location: str) -> list[str]:
+    """All folders of the version in force, or the location itself if it has no versions."""
     versions = Versions(spark, location)
-    return versions.current().path if versions.names() else location
+    if not versions.newest():
+        return [location]
+    return [join(location, part) for part in versions.current().parts]
 
 
 def superseded_paths(spark: SparkSession, location: str) -> list[str]:
@@ -121,5 +136,6 @@ def superseded_paths(spark: SparkSession, location: str) -> list[str]:
     latest = versions.latest()
     if latest is None:
         return []
-    older = takewhile(lambda name: name != basename(latest.path), versions.names())
-    return [join(location, name) for name in older if name not in latest.notes.get("parts", [])]
+    in_use = {part.partition("/")[0] for part in latest.parts}
+    older = (_name(number) for number in versions.numbers() if number < latest.number)
+    return [join(location, name) for name in older if name not in in_use]

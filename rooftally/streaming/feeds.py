@@ -1,6 +1,7 @@
 """Where a stream's files come from, and how many of them make a batch."""
 
 import math
+import re
 from dataclasses import dataclass
 from posixpath import join
 
@@ -9,11 +10,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rooftally.schema import DELIVERIES, Layout, ddl
 from rooftally.session import task_count
-from rooftally.sources.deliveries import from_packed, from_whole_files
+from rooftally.sources.deliveries import from_packed, read_export_files
 from rooftally.sources.scratch import scratch_folder
-from rooftally.sources.tables import holds_parquet
+from rooftally.sources.tables import holds_parquet, summarize_files
 
 _WORTHWHILE_ROWS = 15_000
+_BACKFILL_BATCH_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,14 @@ class Feed:
     """A folder in which files land.
 
     With an `interval` such as "1 minute" the stream keeps running. Without one it works off the
-    files that are there and stops, and the next start carries on from that point.
+    files that are there and stops, and the next start carries on from that point. If
+    `bytes_per_batch` is given, it limits a batch in place of `files_per_batch`.
     """
 
     location: str
     files_per_batch: int = 1000
     interval: str | None = None
+    bytes_per_batch: int | None = None
 
     @property
     def trigger(self) -> dict:
@@ -35,22 +39,39 @@ class Feed:
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = spark.readStream.option("maxFileAge", "36500d")
+        if self.bytes_per_batch:
+            return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def rows(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The rows of the Parquet files that land."""
         return self._reader(spark).schema(ddl(layout)).parquet(self.location).select(*layout)
 
-    def deliveries(self, spark: SparkSession) -> DataFrame:
-        """The exports that land: CSV files, unless the folder already holds packed Parquet."""
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The paths of the CSV exports that land, unless the folder already holds packed ones."""
         if holds_parquet(spark, self.location):
-            return from_packed(self.rows(spark, DELIVERIES))
-        files = self._reader(spark).text(self.location, wholetext=True, recursiveFileLookup=True)
-        return from_whole_files(files)
+            return self.rows(spark, DELIVERIES)
+        reader = self._reader(spark).format("binaryFile").option("recursiveFileLookup", True)
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        return reader.schema(schema).load(self.location).select("path")
 
 
-def backfill_feed(spark: SparkSession, location: str, batches: int = 2) -> Feed:
-    """A stored Parquet table as a feed of about `batches` batches, for filling a new stream.
+def deliveries_in(arrivals: DataFrame) -> DataFrame:
+    """The exports of one batch of `Feed.arrivals`. Files are read just as batch jobs read them."""
+    if "path" not in arrivals.columns:
+        return from_packed(arrivals)
+    spark = arrivals.sparkSession
+    # Readers take paths as patterns. The feed limits how many there are in a batch.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in arrivals.collect()]
+    if not paths:
+        return from_packed(spark.createDataFrame([], ddl(DELIVERIES)))
+    return read_export_files(spark, paths)
+
+
+def backfill_feed(
+    spark: SparkSession, location: str, batches: int = 2, batch_bytes: int = _BACKFILL_BATCH_BYTES
+) -> Feed:
+    """A stored Parquet table as a feed of about `batches` batches, or more of `batch_bytes` each.
 
     A table with enough files is streamed where it lies. One with fewer is first copied, in order
     and unchanged, into files small enough for each batch to keep the cluster busy.
@@ -62,4 +83,6 @@ def backfill_feed(spark: SparkSession, location: str, batches: int = 2) -> Feed:
         file_rows = math.ceil(batch_rows / task_count(spark, batch_rows, _WORTHWHILE_ROWS))
         table.write.option("maxRecordsPerFile", file_rows).parquet(location)
         table = spark.read.schema(table.schema).parquet(location)
+    if summarize_files(spark, location).size > batches * batch_bytes:
+        return Feed(location, bytes_per_batch=batch_bytes)
     return Feed(location, math.ceil(len(table.inputFiles()) / batches))

@@ -10,7 +10,7 @@ from rooftally.operators.records import parse_exports, rejected_records
 from rooftally.operators.reshape import evaluate_once
 from rooftally.operators.split import TRAIN, derive_label, side, split_train_test
 from rooftally.plans.cleaning import plausible_postings
-from rooftally.plans.incremental import EncodingStore
+from rooftally.plans.encodings import EncodingStore
 from rooftally.schema import (
     ADVERT_COLUMNS,
     ARCHIVE_LISTINGS,
@@ -22,8 +22,10 @@ from rooftally.schema import (
     ddl,
 )
 from rooftally.settings import CleaningRules, TrainingSettings
-from rooftally.streaming.feeds import Feed
-from rooftally.streaming.sinks import STREAM, append_to_table, for_each_batch
+from rooftally.sources.tables import read_table
+from rooftally.sources.versions import VersionedTable
+from rooftally.streaming.feeds import Feed, deliveries_in
+from rooftally.streaming.sinks import append_to_table, for_each_batch
 from rooftally.streaming.state import first_arrivals
 
 _TYPED: Layout = {**CLEANED_LISTINGS, **dict.fromkeys(NUMBER_COLUMNS, "double")}
@@ -39,22 +41,27 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Parse, convert and range-check CSV exports as they land.
 
-    Kept and unreadable records go to the partitions `status=kept` and `status=quarantined` of one
-    table, so each file is parsed once and both kinds are committed together.
+    Kept and unreadable records go to one table, with the `status` "kept" or "quarantined", so each
+    file is parsed once and both kinds are committed together.
     """
+    table = VersionedTable(spark, output)
     status = F.when(F.isnotnull("problem"), "quarantined").when(in_ranges(rules.ranges), "kept")
-    records = (
-        parse_exports(feed.deliveries(spark))
-        .transform(convert_fields)
-        .transform(evaluate_once, list(rules.ranges))
-        .withColumn("status", status)
-        .where(F.isnotnull("status"))
-    )
-    return append_to_table(records.select(*_INGESTED), feed, output, "status")
+
+    def ingest(arrivals: DataFrame, notes: dict) -> None:
+        records = (
+            parse_exports(deliveries_in(arrivals))
+            .transform(convert_fields)
+            .transform(evaluate_once, list(rules.ranges))
+            .withColumn("status", status)
+            .where(F.isnotnull("status"))
+        )
+        table.append(records.select(*_INGESTED), notes)
+
+    return for_each_batch(feed.arrivals(spark), feed, table, ingest)
 
 
 def _ingested(spark: SparkSession, output: str, status: str) -> DataFrame:
-    return spark.read.schema(ddl(_INGESTED)).parquet(output).where(F.col("status") == status)
+    return read_table(spark, output).where(F.col("status") == status)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -90,8 +97,5 @@ def start_target_encoding(
     """Fold the training side of a cleaned listings feed into the `EncodingStore` at `output`."""
     listings = feed.rows(spark, ARCHIVE_LISTINGS)
     split = split_train_test(listings, [LISTING_ID], settings.train_percent, settings.seed)
-
-    def fold_in(batch: DataFrame, batch_no: int) -> None:
-        EncodingStore(batch.sparkSession, output, settings.smoothing).add(batch, STREAM, batch_no)
-
-    return for_each_batch(derive_label(side(split, TRAIN)), feed, output, fold_in)
+    encodings = EncodingStore(spark, output, settings.smoothing)
+    return for_each_batch(derive_label(side(split, TRAIN)), feed, encodings, encodings.add)

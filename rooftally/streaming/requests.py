@@ -1,15 +1,21 @@
 """Streams of quote requests: answering them, following visits, and monitoring the service."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.operators.reshape import named
 from rooftally.plans.quoting import Quoter, load_form
-from rooftally.schema import DISTRICT, QUOTE_REQUESTS, REQUEST_ID, Layout, ddl
+from rooftally.schema import DISTRICT, QUOTE_REQUESTS, REQUEST_ID, Layout
 from rooftally.settings import FormRules
+from rooftally.sources.keyed import KeyedTable
+from rooftally.sources.scratch import store
+from rooftally.sources.tables import read_table
+from rooftally.sources.versions import VersionedTable
 from rooftally.streaming.feeds import Feed
-from rooftally.streaming.sinks import UpsertTable, append_to_table, for_each_batch
+from rooftally.streaming.sinks import for_each_batch
 from rooftally.streaming.state import first_arrivals
 
 _QUOTES: Layout = {
@@ -31,8 +37,12 @@ _COUNTED = {
 }
 
 
-def _new_requests(spark: SparkSession, feed: Feed) -> DataFrame:
-    return first_arrivals(feed.rows(spark, QUOTE_REQUESTS), REQUEST_ID)
+def _for_new_requests(
+    feed: Feed, table: VersionedTable, write: Callable[[DataFrame, dict], None]
+) -> StreamingQuery:
+    """Hand over each batch's new requests as a stored table, so that joins can count its keys."""
+    requests = first_arrivals(feed.rows(table.spark, QUOTE_REQUESTS), REQUEST_ID)
+    return for_each_batch(requests, feed, table, lambda batch, notes: write(store(batch), notes))
 
 
 def start_quotes(
@@ -44,16 +54,20 @@ def start_quotes(
     rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Check and price each request once, and append its quote to the table at `output`."""
-    quotes = Quoter.load(spark, bundle, listings, rules).quote(_new_requests(spark, feed))
-    return append_to_table(quotes.select(*_QUOTES), feed, output)
+    quoter, table = Quoter.load(spark, bundle, listings, rules), VersionedTable(spark, output)
+
+    def answer(requests: DataFrame, notes: dict) -> None:
+        table.append(quoter.quote(requests).select(*_QUOTES), notes)
+
+    return _for_new_requests(feed, table, answer)
 
 
 def read_quotes(spark: SparkSession, output: str) -> DataFrame:
     """The quotes that `start_quotes` has given so far."""
-    return spark.read.schema(ddl(_QUOTES)).parquet(output)
+    return read_table(spark, output, _QUOTES)
 
 
-def session_table(spark: SparkSession, location: str) -> UpsertTable:
+def session_table(spark: SparkSession, location: str) -> KeyedTable:
     """Each visit's latest quote and its number of requests."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def session_table(spark: SparkSession, location: str) -> UpsertTable:
             .select("session_id", "request_count", "latest.*")
         )
 
-    return UpsertTable(spark, location, combine)
+    return KeyedTable(spark, location, ["session_id"], combine)
 
 
 def start_session_quotes(
@@ -76,24 +90,23 @@ def start_session_quotes(
     rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Keep the `session_table` at `output` current. A late request never displaces a newer one."""
-    requests = _new_requests(spark, feed).where(F.col("session_id").isNotNull())
-    quotes = (
-        Quoter.load(spark, bundle, listings, rules)
-        .quote(requests)
-        .select("session_id", "requested_at", REQUEST_ID, "is_valid", "pred_real")
-        .withColumn("request_count", F.lit(1))
-    )
-    return for_each_batch(quotes, feed, output, session_table(spark, output).upsert)
+    quoter, table = Quoter.load(spark, bundle, listings, rules), session_table(spark, output)
+
+    def follow(requests: DataFrame, notes: dict) -> None:
+        quotes = quoter.quote(requests.where(F.col("session_id").isNotNull()))
+        table.upsert(quotes.withColumn("request_count", F.lit(1)), notes)
 
+    return _for_new_requests(feed, table, follow)
 
-def request_count_table(spark: SparkSession, location: str) -> UpsertTable:
+
+def request_count_table(spark: SparkSession, location: str) -> KeyedTable:
     """Per day and district: how many requests came, and how many broke each of the form's rules."""
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = {name: F.sum(name) for name in _COUNTED}
         return rows.groupBy("request_day", DISTRICT).agg(*named(sums))
 
-    return UpsertTable(spark, location, combine)
+    return KeyedTable(spark, location, ["request_day", DISTRICT], combine)
 
 
 def start_request_counts(
@@ -105,10 +118,14 @@ def start_request_counts(
     rules: FormRules = FormRules(),
 ) -> StreamingQuery:
     """Keep the `request_count_table` at `output` current. A late request counts on its own day."""
-    checked = load_form(spark, bundle, listings, rules).complete(_new_requests(spark, feed))
-    ones = checked.select(
-        F.col("requested_at").cast("date").alias("request_day"),
-        DISTRICT,
-        *named({name: F.expr(condition).cast("long") for name, condition in _COUNTED.items()}),
-    )
-    return for_each_batch(ones, feed, output, request_count_table(spark, output).upsert)
+    form, table = load_form(spark, bundle, listings, rules), request_count_table(spark, output)
+
+    def count(requests: DataFrame, notes: dict) -> None:
+        ones = form.complete(requests).select(
+            F.col("requested_at").cast("date").alias("request_day"),
+            DISTRICT,
+            *named({name: F.expr(condition).cast("long") for name, condition in _COUNTED.items()}),
+        )
+        table.upsert(ones, notes)
+
+    return _for_new_requests(feed, table, count)

@@ -7,16 +7,14 @@ discarded together.
 from collections.abc import Callable
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rooftally.sources.versions import MAX_PARTS, VersionedTable
+from rooftally.sources.scratch import scratch_scope
+from rooftally.sources.versions import VersionedTable
 from rooftally.streaming.feeds import Feed
 from rooftally.streaming.state import state_on_disk
 
-# The name under which a table records the batches that its stream has written.
-STREAM = "stream"
-
 
 def _start(rows: DataFrame, writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
     checkpoint = join(output, "_checkpoint")
@@ -24,42 +22,23 @@ def _start(rows: DataFrame, writer: DataStreamWriter, feed: Feed, output: str) -
         return writer.option("checkpointLocation", checkpoint).trigger(**feed.trigger).start()
 
 
-def append_to_table(rows: DataFrame, feed: Feed, output: str, *partition_by: str) -> StreamingQuery:
+def append_to_table(rows: DataFrame, feed: Feed, output: str) -> StreamingQuery:
     """Append to a Parquet folder through Spark's file sink, whose log hides unfinished batches."""
-    writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", output)
     return _start(rows, writer, feed, output)
 
 
 def for_each_batch(
-    rows: DataFrame, feed: Feed, output: str, apply: Callable[[DataFrame, int], object]
+    rows: DataFrame, feed: Feed, table: VersionedTable, write: Callable[[DataFrame, dict], None]
 ) -> StreamingQuery:
-    """Hand each batch and its number to `apply`, which has to ignore a number it has seen."""
-    return _start(rows, rows.writeStream.foreachBatch(apply), feed, output)
-
-
-class UpsertTable:
-    """A table with one row per key that a stream updates.
-
-    A batch writes only the keys it touches. `combine` folds the rows of a key into one on reading,
-    and again for good when the table is compacted, so it has to be associative.
-    """
+    """Call `write(batch, notes)` once per batch. It has to commit the notes to the table."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame]
-    ):
-        self._table = VersionedTable(spark, location)
-        self._combine = combine
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        if self._table.has_batch(STREAM, batch_no):
-            # A replayed batch is still run through, because that rebuilds the stream's state.
-            rows.write.format("noop").mode("append").save()
-            return
-        note = self._table.batch_note(STREAM, batch_no)
-        if self._table.part_count() < MAX_PARTS:
-            self._table.append(self._combine(rows), note)
+    @scratch_scope()
+    def write_once(batch: DataFrame, batch_no: int) -> None:
+        if batch_no > table.notes().get("batch", -1):
+            write(batch, {"batch": batch_no})
         else:
-            self._table.replace(self._combine(rows.unionByName(self._table.read())), note)
+            # A replayed batch is still run through, because that rebuilds the stream's state.
+            batch.write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        return self._combine(self._table.read())
+    return _start(rows, rows.writeStream.foreachBatch(write_once), feed, table.location)

@@ -74,6 +74,14 @@ def test_a_file_from_another_tool_is_read(spark, tmp_path, infer, line_end):
     assert rows_of(listings) == [tuple(RECORD)]
 
 
+def test_columns_are_found_by_name_but_all_files_must_agree(spark, tmp_path):
+    write_by_hand(tmp_path / "a.csv", [["note", *HEADER[::-1]], ["extra", *RECORD[::-1]]])
+    assert rows_of(read_cleaned_listings(spark, str(tmp_path))) == [tuple(RECORD)]
+    write_by_hand(tmp_path / "b.csv", [["note", *HEADER], ["extra", *RECORD]])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_clean_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_cleaned_listings(spark, str(tmp_path / "nowhere"))
@@ -91,11 +99,11 @@ def test_a_folder_without_finished_output_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [
-        ([[HEADER[1], HEADER[0], *HEADER[2:]], RECORD], "header does not conform"),
+        ([HEADER[:-1], RECORD[:-1]], "UNRESOLVED_COLUMN"),
         ([HEADER, [*RECORD[:6], "many", *RECORD[7:]]], "MALFORMED"),
     ],
 )
-def test_other_columns_or_a_damaged_record_are_an_error(spark, tmp_path, rows, complaint):
+def test_a_missing_column_or_a_damaged_record_is_an_error(spark, tmp_path, rows, complaint):
     with pytest.raises(Exception, match=complaint):
         read_clean_csv(spark, write_by_hand(tmp_path / "cleaned.csv", rows)).collect()
 

@@ -8,16 +8,18 @@ import random
 import pytest
 
 from rooftally.functions.text import MISSING_MARKS
+from rooftally.operators.dedup import dedup_listings
 from rooftally.operators.records import (
     accepted_records,
     audit_exports,
     parse_exports,
     rejected_records,
 )
-from rooftally.schema import ADDRESS, DELIVERIES, EXPORT_HEADERS, FILE_ID, ROW_ID
+from rooftally.plans.cleaning import run_clean_exports
+from rooftally.schema import ADDRESS, DATE, DELIVERIES, EXPORT_HEADERS, FILE_ID, RECORD_IDS, ROW_ID
 from rooftally.sources.deliveries import from_lines, from_packed, read_deliveries
 from tests import samples
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, plan_of, rows_of, values_of
 
 HEADER = "," + ",".join(EXPORT_HEADERS)
 
@@ -46,8 +48,8 @@ def texts() -> dict[int, str]:
     return {file_id: samples.awkward_export(file_id * 9, chance) for file_id in range(12)}
 
 
-def test_packed_exports_are_read_like_the_csv_module_does(spark, either_size, texts):
-    parsed = parse_exports(packed(spark, texts), block_lines=7)
+def test_packed_exports_are_read_like_the_csv_module_does(spark, texts):
+    parsed = parse_exports(packed(spark, texts))
     assert rows_of(accepted_records(parsed)) == by_csv_module(texts)
 
 
@@ -102,9 +104,61 @@ def test_untrustworthy_records_are_set_aside_whole(spark):
     ]
 
 
-def test_a_stray_quote_spoils_no_other_record(spark):
-    parsed = parse_exports(packed(spark, {1: f'{HEADER}\n0,day,a 5" pipe\n1,day,"b, c"\n'}))
-    assert rows_of(parsed, ROW_ID, ADDRESS) == [(0, 'a 5" pipe'), (1, "b, c")]
+def test_a_stray_quote_spoils_no_other_record(spark, either_size, tmp_path):
+    expected = []
+    for file_id, address in enumerate(["b, c", "b,\nc\n"]):
+        others = "".join(f'{at},day,"{address}"\n' for at in range(1, 12_000))
+        samples.land_export(tmp_path, file_id, f'{HEADER}\n0,day,a 5" pipe\n{others}')
+        expected += [(file_id, at, address if at else 'a 5" pipe') for at in range(12_000)]
+    parsed = parse_exports(read_deliveries(spark, str(tmp_path)))
+    assert rows_of(parsed, FILE_ID, ROW_ID, ADDRESS) == expected
+
+
+@pytest.mark.parametrize("run_lines", [1, 4])
+def test_any_mix_of_quotes_reads_the_same_in_parts_as_whole(spark, tmp_path, run_lines):
+    chance, texts = random.Random(run_lines), {}
+    for file_id in range(60):
+        noise = chance.choices(['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "a", " "], k=90)
+        texts[file_id] = "\n" * (file_id % 3) + f"{HEADER[1:]}\n{''.join(noise)}\na\nb"
+        samples.land_export(tmp_path, file_id, texts[file_id])
+    lines = spark.read.text(str(tmp_path), lineSep="\n", recursiveFileLookup=True)
+    in_parts, whole = (
+        rows_of(parse_exports(deliveries).drop("file_name", "arrived_at"))
+        for deliveries in (from_lines(lines, run_lines), packed(spark, texts))
+    )
+    assert in_parts == whole
+
+
+def test_parts_stay_small_and_are_not_shuffled(spark, tmp_path):
+    records = "".join(f'{at},day,"two\nlines"\n' for at in range(2, 2000))
+    samples.land_export(tmp_path, 1, f'{HEADER}\n0,a 5" pipe\n1,day\n{records}')
+    samples.land_export(tmp_path, 2, f'{HEADER}\n0,"never closed\n' + "1,day\n" * 4000)
+    parts = from_lines(spark.read.text(str(tmp_path), lineSep="\n", recursiveFileLookup=True), 10)
+    assert " Exchange" not in plan_of(parts)
+    assert max(len(text) for (text,) in rows_of(parts, "csv_text")) < 300
+
+
+def test_the_date_may_be_absent_and_unknown_columns_are_reported(spark, tmp_path, caplog):
+    headers = list(EXPORT_HEADERS)
+    for file_id, names in enumerate([[*headers[1:], "Hướng"], headers[:-1]]):
+        text = samples.export_text([samples.advert()], names)
+        samples.land_export(tmp_path / "in", file_id, text)
+    cleaned = run_clean_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(cleaned.listings, FILE_ID, DATE) == [(0, None)]
+    assert "left out: Hướng" in caplog.text
+    audit = audit_exports(read_deliveries(spark, f"{tmp_path}/in"))
+    assert rows_of(audit, FILE_ID, "is_sound", "lacks_columns", "unknown_columns") == [
+        (0, True, False, ["Hướng"]),
+        (1, False, True, []),
+    ]
+
+
+def test_the_lowest_pair_of_ids_stays_whatever_their_size(spark):
+    chance, ids = random.Random(8), [-(2**63), 1 - 2**63, -2, -1, 0, 1, 2, 2**63 - 2, 2**63 - 1]
+    rows = [(*chance.choices(ids, k=2), at // 3) for at in range(900)]
+    records = values_of(spark, rows, "file_id long, row_id long, advert int")
+    firsts = dedup_listings(records, RECORD_IDS, ["advert"]).drop("copies")
+    assert rows_of(firsts) == sorted(min(rows[at : at + 3]) for at in range(0, 900, 3))
 
 
 def test_a_field_of_a_million_characters_is_read_whole(spark):
@@ -117,7 +171,8 @@ def test_a_field_of_a_million_characters_is_read_whole(spark):
 def test_audit_counts_an_empty_last_field_and_lists_header_only_files(spark):
     full = "0" + "," * 10
     texts = {1: HEADER, 2: f"{HEADER}\r\n{full}\r\n\r\n", 3: f"{HEADER}\n{full},\n1,a\n2\n{full}"}
-    assert rows_of(audit_exports(packed(spark, texts)).drop("file_name")) == [
+    audit = audit_exports(packed(spark, texts))
+    assert rows_of(audit.drop("file_name", "lacks_columns", "unknown_columns")) == [
         (1, 11, 0, 0, 0, False),
         (2, 11, 1, 0, 0, True),
         (3, 11, 4, 2, 1, False),

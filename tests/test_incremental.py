@@ -8,16 +8,12 @@ import pytest
 from rooftally.operators.encoding import fit_target_encoding
 from rooftally.operators.split import derive_label
 from rooftally.plans import incremental
-from rooftally.plans.incremental import (
-    CleanedTable,
-    CurrentExports,
-    run_refresh_cleaned,
-    run_refresh_encodings,
-)
+from rooftally.plans.encodings import run_refresh_encodings
+from rooftally.plans.incremental import CleanedTable, CurrentExports, run_refresh_cleaned
 from rooftally.schema import ADDRESS, ARCHIVE_LISTINGS, BEDROOMS, DELIVERIES, PRICE
 from rooftally.settings import CleaningRules
 from rooftally.sources.deliveries import from_packed
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import read_table, write_table
 from rooftally.sources.versions import VersionedTable
 from tests import samples
 from tests.samples import advert, delivery, export_text
@@ -53,7 +49,7 @@ def test_a_stopped_merge_is_repeated_without_doubling_rows(spark, tmp_path, monk
     monkeypatch.setattr(incremental, "MAX_PARTS", 2)
     table.merge(batch(spark, (3, "b", 2, ["other"])))
     compacted = VersionedTable(spark, str(tmp_path / "records"))
-    assert compacted.part_count() == 1
+    assert len(compacted.current().parts) == 1
     for rows in (compacted.read(), table.read()):
         assert rows_of(rows, ADDRESS) == [("new",), ("other",)]
 
@@ -110,3 +106,26 @@ def test_adding_listings_in_batches_equals_one_fit(spark, tmp_path):
     assert_same_rows(encodings.select("cat_col", "category", "encoded"), at_once.mappings)
     types = encodings.where("cat_col = 'type_of_housing'")
     assert rows_of(types.groupBy().sum("listing_count", "added_count")) == [(90, 30)]
+
+
+def test_rewritten_listings_count_once_and_changed_ones_replace_their_share(spark, tmp_path):
+    rows = samples.listings(80, random.Random(5))
+    source, table = f"{tmp_path}/cleaned", VersionedTable(spark, f"{tmp_path}/store")
+    for part, versions in ((rows[:40], 1), (rows[39::-1], 1), (rows, 2), (rows[70:], 3)):
+        listings = write_table(frame_of(spark, part, ARCHIVE_LISTINGS).coalesce(1), source)
+        run_refresh_encodings(spark, source, table.location)
+        stored = read_table(spark, table.location).select("cat_col", "category", "encoded")
+        assert_same_rows(stored, fit_target_encoding(derive_label(listings)).mappings)
+        assert table.newest() == versions
+
+
+def test_deliveries_without_a_survivor_are_taken_in_once(spark, tmp_path):
+    texts = [export_text([advert()]), export_text([]), export_text([]) + "0" + "," * 11]
+    files = [delivery(file_id, "a", 0, text) for file_id, text in enumerate(texts)]
+    deliveries = from_packed(frame_of(spark, files, DELIVERIES))
+    table = CleanedTable(spark, str(tmp_path))
+    table.refresh(deliveries)
+    written = set(tmp_path.rglob("*"))
+    assert rows_of(table.refresh(deliveries), "change_kind") == [("unchanged",)]
+    assert set(tmp_path.rglob("*")) == written
+    assert rows_of(table.read_quarantine(), "file_id", "problem") == [(2, "too_many_fields")]

@@ -11,14 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rooftally.operators.scoring import BundleError
-from rooftally.plans.incremental import EncodingStore
 from rooftally.queries import inputs, streams_sql
 from rooftally.schema import ROW_ID
-from rooftally.sources.versions import VersionedTable
-from rooftally.streaming import listings, requests, sinks
+from rooftally.sources.tables import read_table
+from rooftally.streaming import listings, requests
 from rooftally.streaming.feeds import Feed, backfill_feed
 from tests import samples
-from tests.support import assert_same_rows, rows_of, sql_rows, stop_before_commit, values_of
+from tests.support import assert_same_rows, rows_of, sql_rows, stop_before_commit
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,7 @@ STREAMS = {
     "encodings": Stream(
         inputs.ARCHIVE,
         listings.start_target_encoding,
-        lambda spark, output: EncodingStore(spark, output).read(),
+        read_table,
         streams_sql.STREAM_TARGET_ENCODING,
     ),
     "quotes": Stream(
@@ -73,13 +72,13 @@ STREAMS = {
     "sessions": Stream(
         inputs.REQUESTS,
         requests.start_session_quotes,
-        lambda spark, output: requests.session_table(spark, output).read(),
+        read_table,
         streams_sql.STREAM_SESSION_QUOTES,
     ),
     "counts": Stream(
         inputs.REQUESTS,
         requests.start_request_counts,
-        lambda spark, output: requests.request_count_table(spark, output).read(),
+        read_table,
         streams_sql.STREAM_REQUEST_COUNTS,
     ),
 }
@@ -127,16 +126,15 @@ def test_a_running_stream_picks_up_late_files_and_quarantines_long_records(spark
     assert rows_of(quarantined, "file_id", ROW_ID) == [(1, 2), (2, 2)]
 
 
-def test_an_upsert_table_is_compacted_without_changing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
-    table = sinks.UpsertTable(
-        spark, str(tmp_path), lambda rows: rows.groupBy("key").sum("n").toDF("key", "n")
-    )
-    for batch_no in (0, 1, 1, 2, 2, 3):
-        rows = values_of(spark, [("all", 1), (str(batch_no), 1)], "key string, n long")
-        table.upsert(rows, batch_no)
-    assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
-    assert VersionedTable(spark, str(tmp_path)).part_count() == 2
+def test_a_large_export_is_streamed_in_parts_whatever_its_name(spark, cluster_sized, tmp_path):
+    addresses = [f"{at}\nlines" for at in range(40)]
+    text = samples.export_text([samples.advert(address=address) for address in addresses])
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "may [1+2] 100%20.csv").write_bytes(text.encode())
+    query = listings.start_export_ingest(spark, Feed(f"{tmp_path}/in"), f"{tmp_path}/out")
+    query.awaitTermination()
+    ingested = listings.read_ingested(spark, f"{tmp_path}/out")
+    assert rows_of(ingested, ROW_ID, "address") == list(enumerate(addresses))
 
 
 def test_a_stream_does_not_start_without_its_bundle(spark, tmp_path):
@@ -157,3 +155,4 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     spark.range(0, 50, 1, 5).write.parquet(str(tmp_path / "table"))
     feed = backfill_feed(spark, str(tmp_path / "table"), batches=2)
     assert feed == Feed(str(tmp_path / "table"), files_per_batch=3)
+    assert backfill_feed(spark, feed.location, batch_bytes=600).bytes_per_batch == 600
