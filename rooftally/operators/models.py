@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from posixpath import join
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -18,22 +19,18 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators.binning import FeatureBins
-from rooftally.operators.encoding import VECTOR, assemble_features
-from rooftally.operators.lookup import store_measured
-from rooftally.schema import FEATURES, LABEL
-from rooftally.session import task_count
+from rooftally.operators.encoding import VECTOR, Encoder, assemble_features
+from rooftally.schema import FEATURES, LABEL, SIZES
 from rooftally.settings import TrainingSettings
 from rooftally.sources.scratch import checkpoint, scratch_folder
 from rooftally.sources.versions import Versions
 
 FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
-WEIGHT = "listing_count"
 
-# Fitting runs a job per tree level. With fewer cells than this, a task is mostly overhead.
-_WORTHWHILE_CELLS = 16_000
-# From fewer cells, a bootstrap sample may come out empty, and its tree would predict zero.
-_MIN_BOOTSTRAP_CELLS = 30
+# Fitting runs a job per tree level, so a few partitions are filled before more are used. These
+# are fixed, because the partitions decide which rows each tree of the forest draws.
+_FEW_PARTITIONS, _LEAST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 8, 16_000, 1_000_000
+_MAPPINGS = "mappings"
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 Result = TypeVar("Result")
@@ -51,63 +48,46 @@ def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) ->
         return [future.result() for future in futures]
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Listings as trees see them: a weighted `cell` for each combination of feature bins.
+def training_rows(train: DataFrame, count: int) -> DataFrame:
+    """The feature vector and label of each of `count` listings, laid out by their values alone.
 
-    A tree can't tell the listings of a cell apart, and their count and mean label give the same
-    squared-error splits and leaves as they do. The number of cells levels off as listings grow, so
-    on a large table the hundreds of passes that fitting takes run over far fewer rows.
+    Bootstrap samples are drawn by position. With the order fixed on shared storage, a rerun, a
+    cluster of another size or the stand-in for a lost executor draws the same ones.
     """
-
-    bins: FeatureBins
-    cells: DataFrame
-    cell_count: int
-
-    @classmethod
-    def of(cls, train: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Self:
-        bins = FeatureBins.fit(train, FEATURES, settings.feature_bins)
-        cells = store_measured(
-            bins.apply(train)
-            .groupBy(*bins.columns)
-            .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
-        )
-        # Bootstrap samples are drawn by position. With the order fixed on shared storage, a rerun
-        # or the stand-in for a lost executor draws the same ones.
-        partitions = task_count(train.sparkSession, cells.rows, _WORTHWHILE_CELLS)
-        spread = cells.frame.repartition(partitions, *bins.columns)
-        vectors = assemble_features(spread.sortWithinPartitions(bins.columns), bins.columns)
-        return cls(bins, checkpoint(vectors.select(VECTOR, LABEL, WEIGHT)), cells.rows)
+    few = min(_FEW_PARTITIONS, math.ceil(count / _LEAST_PARTITION_ROWS))
+    partitions = max(few, math.ceil(count / _MOST_PARTITION_ROWS))
+    # Encodings are sums whose last digit can vary between runs, so they only break ties.
+    given = [LABEL, *SIZES]
+    spread = train.select(*FEATURES, LABEL).repartition(partitions, *given)
+    ordered = spread.sortWithinPartitions(*given, *FEATURES)
+    return checkpoint(assemble_features(ordered).select(VECTOR, LABEL))
 
 
 def _shared_parameters(model_name: str, settings: TrainingSettings) -> dict:
     return {
         "featuresCol": VECTOR,
         "labelCol": LABEL,
-        "weightCol": WEIGHT,
         "predictionCol": prediction_name(model_name),
-        # With a bin to spare for zero, MLlib keeps all of the given bins apart.
-        "maxBins": settings.feature_bins + 1,
+        "maxBins": settings.feature_bins,
         "seed": settings.seed,
     }
 
 
 def train_random_forest(
-    data: TrainingSet, settings: TrainingSettings = TrainingSettings()
+    rows: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> RandomForestRegressionModel:
-    """Fit a regression forest to the log price. Each tree gets a bootstrap sample of the cells."""
+    """Fit a regression forest to the log price. Each tree gets a bootstrap sample of the rows."""
     return RandomForestRegressor(
         **_shared_parameters(FOREST, settings),
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
-        bootstrap=data.cell_count >= _MIN_BOOTSTRAP_CELLS,
-        # Cells remember their node, so the growing forest isn't sent to the tasks at each level.
+        # Rows remember their node, so the growing forest isn't sent to the tasks at each level.
         cacheNodeIds=True,
-    ).fit(data.cells)
+    ).fit(rows)
 
 
 def train_gbt(
-    data: TrainingSet, settings: TrainingSettings = TrainingSettings()
+    rows: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> GBTRegressionModel:
     """Fit gradient-boosted trees to the log price by squared error, without early stopping."""
     return GBTRegressor(
@@ -117,7 +97,7 @@ def train_gbt(
         stepSize=settings.boosting_step,
         # Keeps the lineage short, which every task carries and a lost executor has to replay.
         checkpointInterval=5,
-    ).fit(data.cells)
+    ).fit(rows)
 
 
 _TRAINERS = {FOREST: train_random_forest, BOOSTED: train_gbt}
@@ -126,37 +106,54 @@ _MODEL_TYPES = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel
 
 @dataclass(frozen=True)
 class PriceModels:
-    """Fitted MLlib models by name, and the bins that they take their features in."""
+    """Fitted MLlib models by name, and the encoder that gives them their features."""
 
-    bins: FeatureBins
+    encoder: Encoder
     by_name: dict[str, TreeModel]
 
     @classmethod
     def fit(
-        cls, data: TrainingSet, settings: TrainingSettings, names: Sequence[str] = MODEL_NAMES
+        cls,
+        rows: DataFrame,
+        encoder: Encoder,
+        settings: TrainingSettings,
+        names: Sequence[str] = MODEL_NAMES,
     ) -> Self:
-        fits = [partial(_TRAINERS[name], data, settings) for name in names]
-        return cls(data.bins, dict(zip(names, side_by_side(data.cells.sparkSession, fits))))
+        """Fit the named models on the result of `training_rows`."""
+        fits = [partial(_TRAINERS[name], rows, settings) for name in names]
+        return cls(encoder, dict(zip(names, side_by_side(rows.sparkSession, fits))))
+
+    @cached_property
+    def forest_weights(self) -> list[float]:
+        """Equal weights for the forest's trees, but none for a tree whose sample was empty.
 
-    def _with_vectors(self, encoded: DataFrame) -> DataFrame:
-        return assemble_features(self.bins.apply(encoded), self.bins.columns)
+        Such a tree is a single leaf of zero, which is no log price.
+        """
+        anywhere = Vectors.dense([0.0] * len(FEATURES))
+        grown = [tree.predict(anywhere) != 0 for tree in self.by_name[FOREST].trees]
+        return [flag / max(sum(grown), 1) for flag in grown]
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add each model's predicted log price to rows that have the eight features."""
-        rows = self._with_vectors(encoded)
+        rows = assemble_features(encoded)
         for model in self.by_name.values():
             rows = model.transform(rows)
-        return rows.drop(VECTOR, *self.bins.columns)
+        if FOREST in self.by_name:
+            trees, mean = len(self.forest_weights), prediction_name(FOREST)
+            grown = max(trees - self.forest_weights.count(0), 1)
+            rows = rows.withColumn(mean, F.col(mean) * (trees / grown))
+        return rows.drop(VECTOR)
 
     def boosting_errors(self, labelled: DataFrame) -> list[float]:
         """The boosted trees' log-price RMSE on some rows after each round, from one pass."""
-        rows = self._with_vectors(labelled).withColumn(WEIGHT, F.lit(1))
+        rows = assemble_features(labelled)
         return list(map(math.sqrt, self.by_name[BOOSTED].evaluateEachIteration(rows, "squared")))
 
     def save(self, spark: SparkSession, location: str) -> str:
-        """Publish the models in MLlib's own format, a subfolder each. Returns their folder."""
-        notes = {"models": list(self.by_name), "cuts": self.bins.cuts}
+        """Publish the encoder, and each model in MLlib's own format. Returns their folder."""
+        notes = {"models": list(self.by_name), "prior": self.encoder.prior}
         with Versions(spark, location).draft(notes) as version:
+            self.encoder.mappings.write.parquet(join(version.path, _MAPPINGS))
             for name, model in self.by_name.items():
                 model.save(join(version.path, name))
         return version.path
@@ -164,19 +161,18 @@ class PriceModels:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         version = Versions(spark, location).current()
+        mappings = spark.read.parquet(join(version.path, _MAPPINGS))
         names = version.notes["models"]
         by_name = {name: _MODEL_TYPES[name].load(join(version.path, name)) for name in names}
-        return cls(FeatureBins(version.notes["cuts"]), by_name)
+        return cls(Encoder.from_mappings(mappings, version.notes["prior"]), by_name)
 
     def as_tree_table(self, spark: SparkSession) -> DataFrame:
         """All trees as (tree_id, model_name, tree_weight, nodes), the form that bundles use."""
         saved = self.save(spark, scratch_folder(spark))
         trees, first_id = None, 0
         for name, model in self.by_name.items():
-            weights = model.treeWeights
-            if name == FOREST:
-                weights = [1 / len(weights)] * len(weights)
-            own = _saved_nodes(spark, join(saved, name), self.bins).select(
+            weights = self.forest_weights if name == FOREST else model.treeWeights
+            own = _saved_nodes(spark, join(saved, name)).select(
                 (F.col("treeID").cast("long") + first_id).alias("tree_id"),
                 F.lit(name).alias("model_name"),
                 F.lit(weights)[F.col("treeID")].alias("tree_weight"),
@@ -187,10 +183,9 @@ class PriceModels:
         return trees
 
 
-def _saved_nodes(spark: SparkSession, path: str, bins: FeatureBins) -> DataFrame:
-    """Each tree's nodes from the table that MLlib saves, with splits on values instead of bins."""
-    last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0))
-    threshold = bins.upper_end(F.col("split.featureIndex"), last_left_bin)
+def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Each tree's nodes from the table that MLlib saves."""
+    threshold = F.get("split.leftCategoriesOrThreshold", 0)
     is_split = F.col("leftChild") >= 0
     node = F.struct(
         F.when(is_split, F.col("split.featureIndex")).alias("feature_index"),

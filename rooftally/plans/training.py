@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.encoding import Encoder, assemble_features, fit_target_encoding
 from rooftally.operators.form import fill_default_counts, known_wards
 from rooftally.operators.metrics import regression_metrics
-from rooftally.operators.models import MODEL_NAMES, PriceModels, TrainingSet, prediction_name
+from rooftally.operators.models import MODEL_NAMES, PriceModels, prediction_name, training_rows
 from rooftally.operators.outliers import filter_quantile_fence
 from rooftally.operators.scoring import blend_predictions
 from rooftally.operators.split import (
@@ -119,9 +119,9 @@ def train(
     rows = train_side.count()
     if rows == 0:
         return Training(features, rows, None)
-    data = TrainingSet.of(train_side, settings)
-    log.info("Fitting on %d listings in %d cells", rows, data.cell_count)
-    return Training(features, rows, PriceModels.fit(data, settings, model_names))
+    log.info("Fitting on %d listings", rows)
+    data = training_rows(train_side, rows)
+    return Training(features, rows, PriceModels.fit(data, features.encoder, settings, model_names))
 
 
 @scratch_scope()
@@ -153,3 +153,35 @@ def run_training(
     elif bundle:
         log.warning("No training rows in %s; nothing was published to %s", listings, bundle)
     return metrics
+
+
+def run_train_model(
+    spark: SparkSession,
+    listings: str,
+    model_name: str,
+    output: str,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Fit one model, `rf` or `gbt`, and save it with its encoder at `output`.
+
+    Returns its log price for each held-out listing. Without training rows nothing is saved.
+    """
+    if model_name not in MODEL_NAMES:
+        raise ValueError(f"There is no model '{model_name}'. Choose from: {', '.join(MODEL_NAMES)}")
+    training = train(read_cleaned_listings(spark, listings), settings, [model_name])
+    held = training.test_predictions()
+    wanted = (LISTING_ID, LABEL, prediction_name(model_name))
+    predictions = held.select(*(name for name in wanted if name in held.columns))
+    if training.models is None:
+        return predictions.limit(0)
+    training.models.save(spark, output)
+    return predictions
+
+
+@scratch_scope()
+def run_predict(spark: SparkSession, listings: str, model: str, output: str) -> DataFrame:
+    """Write the cleaned `listings` with the log prices of a model that `train-model` saved."""
+    models, cleaned = PriceModels.load(spark, model), read_cleaned_listings(spark, listings)
+    predicted = models.predict(models.encoder.encode(fill_default_counts(cleaned)))
+    columns = [*cleaned.columns, *map(prediction_name, models.by_name)]
+    return write_table(predicted.select(columns), output)
