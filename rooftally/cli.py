@@ -15,23 +15,29 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rooftally.plans import cleaning, full_run, incremental, quoting, rejects, training
+from rooftally.plans import cleaning, encodings, full_run, incremental, quoting, rejects, training
 from rooftally.queries.catalog import run_query
 from rooftally.session import session_builder
 from rooftally.settings import read_settings
-from rooftally.sources.versions import current_path, superseded_paths
+from rooftally.sources.versions import current_paths, superseded_paths
 from rooftally.streaming import listings, requests
 from rooftally.streaming.feeds import Feed
 
 JOBS: dict[str, Callable] = {
+    "preview": cleaning.run_preview,
+    "audit-exports": cleaning.run_audit_exports,
+    "stage-counts": rejects.run_stage_counts,
     "clean-exports": cleaning.run_clean_exports,
     "clean-table": cleaning.run_clean_table,
     "quarantine-rejects": rejects.run_quarantine_rejects,
     "merge-exports": incremental.run_merge_exports,
     "refresh-cleaned": incremental.run_refresh_cleaned,
-    "refresh-encodings": incremental.run_refresh_encodings,
+    "fit-encodings": encodings.run_fit_encodings,
+    "refresh-encodings": encodings.run_refresh_encodings,
     "feature-table": training.run_feature_table,
     "train": training.run_training,
+    "train-model": training.run_train_model,
+    "predict": training.run_predict,
     "quote": quoting.run_quotes,
     "quote-one": quoting.quote_one,
     "price-list": quoting.run_price_list,
@@ -44,7 +50,7 @@ JOBS: dict[str, Callable] = {
     "stream-sessions": requests.start_session_quotes,
     "stream-counts": requests.start_request_counts,
     "query": run_query,
-    "current-path": current_path,
+    "current-paths": current_paths,
     "superseded-paths": superseded_paths,
 }
 

@@ -60,6 +60,12 @@ class Encoder:
         filled = {target: F.coalesce(target, prior) for target in targets}
         return rows.withColumns({**filled, "fallback_count": fallbacks})
 
+    def encode_as(self, rows: DataFrame, column: str, category: str) -> DataFrame:
+        """Set `<column>_encoded` to one category's value for all rows, which needs no join."""
+        match = self.lookups[column].frame.where(F.col(column) == category).first()
+        value = match[encoded_name(column)] if match else self.prior
+        return rows.withColumn(encoded_name(column), F.lit(value).cast("double"))
+
 
 def label_totals(listings: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """The listing count and label sum of every category, nulls included, in one shuffle."""

@@ -100,14 +100,14 @@ class QuoteForm:
     def every_choice(self) -> DataFrame:
         """A default-sized request for each ward, housing type and legal status on offer.
 
-        Each ward's row is expanded in place by the two option lists, so nothing is joined.
+        Each ward's row is expanded in place by the options' numbers, which are then looked up.
         """
-        if not (self.types.fits_broadcast and self.legal_papers.fits_broadcast):
-            raise ValueError("The bundle lists too many types or legal statuses for a form.")
         requests = self.wards.frame
         requests = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
         for name, choices in zip(LISTED_CHOICES, (self.types, self.legal_papers)):
-            options = choices.frame.agg(F.collect_list(name)).scalar()
-            requests = requests.withColumn(name, options).withColumn(name, F.explode(name))
+            numbered = choices.covering(number_rows(choices, [], name, "choice_no"))
+            numbers = F.explode(F.sequence(F.lit(0), F.lit(choices.rows)))
+            requests = requests.withColumn("choice_no", numbers).where("choice_no > 0")
+            requests = attach(requests, numbered, ["choice_no"]).drop("choice_no")
         defaults = {name: F.lit(value) for name, value in self.rules.defaults.items()}
         return requests.withColumns(defaults)

@@ -1,7 +1,7 @@
 """The jobs that use a bundle: quoting requests, the price list, and appraising listings."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from rooftally.operators.scoring import (
 )
 from rooftally.operators.split import derive_label
 from rooftally.plans.cleaning import clean_listings
+from rooftally.plans.encodings import EncodingStore
 from rooftally.schema import (
     AREA,
     BEDROOMS,
@@ -83,10 +84,16 @@ class Quoter:
         bundle: str,
         listings: str | None = None,
         rules: FormRules = FormRules(),
+        encodings: str | None = None,
     ) -> Self:
-        """The form offers the wards of the cleaned `listings`, or else those in the bundle."""
+        """The form offers the wards of the cleaned `listings`, or else those in the bundle.
+
+        The stored `encodings`, if given, take the place of the bundle's own.
+        """
         folder = BundleFolder(spark, bundle)
         loaded = folder.bundle()
+        if encodings:
+            loaded = replace(loaded, encoder=EncodingStore(spark, encodings).encoder())
         places = _places(spark, folder, listings)
         return cls(loaded, QuoteForm.offering(places, loaded.encoder.lookups, rules))
 
@@ -96,7 +103,10 @@ class Quoter:
 
     def price_list(self) -> DataFrame:
         """The price of a default-sized home for every choice that the form offers."""
-        priced = price_quotes(score_listings(self.form.every_choice(), self.bundle))
+        encoder = self.bundle.encoder
+        chosen = encoder.encode(self.form.every_choice(), [DISTRICT, WARD, *LISTED_CHOICES])
+        encoded = encoder.encode_as(chosen, STREET, self.form.rules.street)
+        priced = price_quotes(blend_predictions(predict_models(encoded, self.bundle)))
         return priced.select(DISTRICT, WARD, HOUSING_TYPE, LEGAL_PAPER, "pred_real", "price_per_m2")
 
 
@@ -121,8 +131,9 @@ def form_defaults_error(
     in_full = score_listings(derive_label(listings), bundle).select(
         HOUSING_TYPE, TOTAL_PRICE, *bundle.features, F.col("pred_real").alias("pred_full")
     )
-    as_asked = in_full.withColumns({STREET: F.lit(rules.street), BEDROOMS: F.lit(rules.bedrooms)})
-    both = blend_predictions(predict_models(bundle.encoder.encode(as_asked, [STREET]), bundle))
+    as_asked = bundle.encoder.encode_as(in_full, STREET, rules.street)
+    as_asked = as_asked.withColumn(BEDROOMS, F.lit(rules.bedrooms))
+    both = blend_predictions(predict_models(as_asked, bundle))
     actual, full, form = F.col(TOTAL_PRICE), F.col("pred_full"), F.col("pred_real")
     return both.groupBy(HOUSING_TYPE).agg(
         F.count("*").alias("listing_count"),
@@ -140,9 +151,10 @@ def run_quotes(
     output: str,
     listings: str | None = None,
     rules: FormRules = FormRules(),
+    encodings: str | None = None,
 ) -> DataFrame:
     """Check and price every request in the table at `requests`; write the quotes to `output`."""
-    quoter = Quoter.load(spark, bundle, listings, rules)
+    quoter = Quoter.load(spark, bundle, listings, rules, encodings)
     quotes = quoter.quote(distinct_requests(read_table(spark, requests, QUOTE_REQUESTS)))
     return write_table(quotes.select(*QUOTE_COLUMNS), output)
 

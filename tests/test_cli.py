@@ -8,6 +8,7 @@ from rooftally.schema import AREA
 from rooftally.settings import CleaningRules, FormRules, GroupFence, read_settings
 from rooftally.sources.tables import read_table
 from rooftally.streaming.listings import read_ingested
+from tests import samples
 from tests.support import rows_of
 
 
@@ -31,7 +32,7 @@ def test_a_batch_job_runs_with_a_settings_file(spark, odd_dir, tmp_path, capsys)
     settings.write_text("[cleaning]\narea = [40, 47]\n")
     cli.main(["clean-table", f"{odd_dir}/{inputs.RAW}", output, "--settings", str(settings)])
     assert rows_of(read_table(spark, output).select(AREA).distinct()) == [(46.5,)]
-    cli.main(["current-path", output])
+    cli.main(["current-paths", output])
     assert capsys.readouterr().out.endswith(f"{output}/v000001\n")
 
 
@@ -46,3 +47,13 @@ def test_a_query_is_run_by_name(spark, odd_dir, capsys):
     assert "legal_paper" in capsys.readouterr().out
     with pytest.raises(ValueError, match="Choose from"):
         cli.main(["query", "no_such_query", odd_dir])
+
+
+def test_a_folder_of_exports_can_be_previewed_and_counted(spark, tmp_path):
+    for file_id, addresses in ((2, "cb"), (1, "ab")):
+        adverts = [samples.advert(address=address) for address in addresses]
+        samples.land_export(tmp_path, file_id, samples.export_text(adverts))
+    preview = cli.JOBS["preview"](spark, str(tmp_path), 3)
+    assert rows_of(preview, "row_id", "address") == [(0, "a"), (1, "b"), (2, "c")]
+    counts = cli.JOBS["stage-counts"](spark, str(tmp_path))
+    assert rows_of(counts, "stage_no", "row_count") == list(enumerate([4, 3, 3, 3, 3], start=1))

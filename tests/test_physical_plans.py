@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from rooftally.operators.dedup import dedup_listings
 from rooftally.queries.catalog import QUERIES
+from rooftally.schema import RECORD_IDS
 from tests.support import plan_of
 
 
@@ -32,8 +34,27 @@ def test_reposts_collapse_before_the_only_shuffle_and_numbers_are_parsed_once(pl
 
 
 def test_records_and_fields_are_split_once(plan):
-    # Once each for blocks, the header's fields, records, and the records' fields.
-    assert plan("audit_export_files").count("regexp_extract_all(") == 4
+    # Once each for the header's fields, records, and the records' fields.
+    assert plan("audit_export_files").count("regexp_extract_all(") == 3
+
+
+def test_exports_are_parsed_where_they_are_read(plan):
+    assert "Exchange" not in operators(plan("quarantined_records"))
+
+
+def test_reposts_across_exports_collapse_without_a_sort(spark, small_dir):
+    records = QUERIES["read_raw_csv"](spark, small_dir)
+    steps = operators(plan_of(dedup_listings(records, RECORD_IDS)))
+    assert steps.count("HashAggregate") == 2 and "Sort" not in steps
+
+
+def test_cleaned_exports_are_computed_once(plan):
+    assert set(operators(plan("clean_export_files"))) == {"Scan", "ColumnarToRow"}
+
+
+@pytest.mark.parametrize("name", ["form_defaults_error", "ward_price_grid"])
+def test_the_default_street_needs_no_nested_loop(plan, name):
+    assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(operators(plan(name)))
 
 
 def test_the_table_fence_reaches_the_scan(plan):

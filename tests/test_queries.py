@@ -27,6 +27,8 @@ SIZE_DEPENDENT = [
     "district_ward_map",
     "category_domains",
     "complete_requests",
+    "ward_price_grid",
+    "stream_session_quotes",
     "stream_quotes",
 ]
 CASES = [
