@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.rows import lookup
-from rooftally.llm.union_find import find
 from rooftally.operators.lookup import Measured, store_measured
 from rooftally.sources.scratch import store
 

@@ -54,11 +54,13 @@ def corpus() -> list[Row]:
     passage = prose(55, chance)
     texts += [f"{prose(at * 3, chance)}\n{passage} {prose(at, chance)}" for at in range(8)]
     long = prose(25_000, chance, line_words=5000)
-    texts += [long, altered(long, 9, chance), "spam " * 400, "spam " * 300, "é" * 70, "É" + "é" * 40]
+    texts += [long, altered(long, 9, chance), "spam " * 400, "spam " * 300]
+    texts += ["é" * 70, "É" + "é" * 40]
     texts += [None, None, "", "", " \n\t\n", "one", "ONE", "Two\twords", "two words\r\n", "😀" * 20]
     ids = chance.sample(range(-50, 1000), len(texts))
     rows = list(zip(ids, texts))
-    return [*rows, rows[4], rows[4], (ids[5], texts[6]), (None, texts[7]), (None, prose(30, chance))]
+    without_id = [(None, texts[7]), (None, prose(30, chance))]
+    return [*rows, rows[4], rows[4], (ids[5], texts[6]), *without_id]
 
 
 def documents(spark: SparkSession, rows: list[Row]) -> DataFrame:
