@@ -11,13 +11,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.linking import as_fraction, mixed_buckets, similar, stray_pairs
+from rooftally.llm.linking import as_fraction, mixed_buckets, similar, spread, stray_pairs
 from rooftally.llm.rows import doc_place, let, lookup, renamed, restore, set_aside, whole_text
 from rooftally.llm.union_find import empty_forest, find, union
 from rooftally.operators.lookup import Measured, store_measured
 from rooftally.sources.scratch import store
 
-_UTF32_BYTES = 4
+# A line keeps about this many of its smallest hashes for each position of its signature.
+_HASHES_PER_POSITION = 3
+# Shingles at these shares of a line show whether the line repeats itself.
+_PROBES = (0.5, 0.75, 1)
 
 
 @dataclass(frozen=True)
@@ -100,18 +103,11 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     picks one position of the signature, and each position keeps its smallest hash. The lines are
     already partitioned by node, so their shingles are never shuffled.
     """
-    width = matching.shingle_chars * _UTF32_BYTES
     minima = [
         F.min(F.when(F.col("row") == row, F.col("hash"))) for row in range(matching.rows_per_band)
     ]
-    # Characters of one width make each shingle a constant-time slice, however long the line is.
     bands = store(
-        lines.selectExpr("node", "encode(line, 'UTF-32') AS chars")
-        .selectExpr(
-            "*",
-            f"explode(sequence(1, greatest(length(chars) - {width} + 1, 1), {_UTF32_BYTES})) AS at",
-        )
-        .selectExpr("node", f"xxhash64(substring(chars, at, {width})) AS hash")
+        _small_hashes(lines, matching)
         .selectExpr(
             "*",
             f"shiftright((hash & 65535) * {matching.bands}, 16) AS band",
@@ -125,6 +121,34 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return store(lookup(bands, shared, "bucket", "left_semi"))
 
 
+def _small_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Hash every shingle, and give the rows (node, hash) that are small enough to be a minimum.
+
+    The ceiling leaves one position in twenty empty, much the same ones in like lines. A line that
+    repeats itself has fewer shingles than its length suggests, so it gets no ceiling.
+    """
+    chars, line = matching.shingle_chars, F.col("line")
+    shingles = F.greatest(F.length(line) - chars + 1, F.lit(1))
+    probes = (F.ceil(shingles * share).cast("int") for share in _PROBES)
+    repeats = F.greatest(*(F.position(F.substring(line, at, chars), line) < at for at in probes))
+    wanted = _HASHES_PER_POSITION * matching.bands * matching.rows_per_band
+    share = F.when(repeats, 1).otherwise(wanted / shingles)
+    # Units of one width make each shingle a constant-time slice, however long the line is.
+    units = F.encode(line, "UTF-16BE").alias("units")
+    return (
+        lines.select("node", units, F.ceil((share - 0.5) * 2**32).alias("ceiling"))
+        .withColumn("at", F.explode(_shingle_starts(F.col("units"), chars, 2)))
+        .withColumn("hash", F.xxhash64(F.substring("units", F.col("at"), 2 * chars)))
+        .where("shiftright(hash, 32) <= ceiling")
+        .select("node", "hash")
+    )
+
+
+def _shingle_starts(units: Column, chars: int, unit_bytes: int) -> Column:
+    last = F.greatest(F.length(units) - chars * unit_bytes + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(unit_bytes))
+
+
 def _link(members: DataFrame, texts: Measured, matching: LineMatching) -> Measured:
     """The forest that verifying every pair of every bucket would give."""
     threshold = as_fraction(matching.threshold)
@@ -143,42 +167,60 @@ def _link(members: DataFrame, texts: Measured, matching: LineMatching) -> Measur
     unsettled = mixed_buckets(find(followers, forest))
     if not unsettled.rows:
         return forest
-    unsettled = unsettled.frame.selectExpr("node AS a", "b", "root").distinct()
-    regrouped = store(_by_differences(compared.join(unsettled, ["a", "b"]), threshold))
-    return union(forest, _compare(stray_pairs(regrouped, threshold), texts, matching).where(alike))
+    unsettled = unsettled.frame.selectExpr("struct(node AS a, b) AS pair", "root").distinct()
+    differences = lookup(
+        compared.withColumn("pair", F.struct("a", "b")), store_measured(unsettled), "pair", "inner"
+    ).selectExpr("b AS pivot", "a AS node", "root", "size", "extras")
+    pairs = _pairs_by_differences(differences, threshold)
+    return union(forest, _compare(pairs, texts, matching).where(alike))
 
 
 def _compare(pairs: DataFrame, texts: Measured, matching: LineMatching) -> DataFrame:
-    """For each pair, the sizes of both shingle sets and the hashed `extras` that only `a` has."""
-    every_shingle = F.lit(f"(?s)(?=(.{{{matching.shingle_chars}}}|\\A.+)).")
+    """For each pair, the sizes of both whole shingle sets and the `extras` that only `a` has."""
+    chars = matching.shingle_chars
+
+    def shingle_set(points: Column) -> Column:
+        starts = _shingle_starts(points, chars, 4)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(points, at, 4 * chars)))
+
+    pairs = spread(pairs)
     for side in "ab":
         pairs = lookup(pairs, renamed(texts, **{side: "node", f"line_{side}": "line"}), side)
     sets = {
-        f"set_{side}": F.array_distinct(F.regexp_extract_all(f"line_{side}", every_shingle))
+        f"set_{side}": F.array_distinct(let(F.encode(f"line_{side}", "UTF-32"), shingle_set))
         for side in "ab"
     }
     return store(
-        pairs.withColumns(sets).select(
+        pairs.withColumns(sets).selectExpr(
             "a",
             "b",
-            F.size("set_a").alias("size"),
-            F.size("set_b").alias("size_b"),
-            F.transform(F.array_except("set_a", "set_b"), lambda x: F.xxhash64(x)).alias("extras"),
+            "size(set_a) AS size",
+            "size(set_b) AS size_b",
+            "array_except(set_a, set_b) AS extras",
         )
     )
 
 
-def _by_differences(compared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Split each pivot's followers into finer buckets without parting any two that are alike.
+def _pairs_by_differences(differences: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs among each pivot's followers that could be alike, given how they differ from it.
 
     Two followers either share a shingle that the pivot lacks, and meet in the bucket of the first
     such shingle, or have no more in common than either has with the pivot, and meet in a last one.
     """
     extras = F.array_append(F.sort_array("extras"), F.lit(0).cast("long"))
-    return (
-        compared.select("a", "b", "root", "size", F.posexplode(extras).alias("missed", "extra"))
-        .selectExpr(
-            "xxhash64(b, extra) AS bucket", "a AS node", "root", "size", "size - missed AS reach"
-        )
+    entries = (
+        differences.select("*", F.posexplode(extras).alias("at", "hash"))
+        .withColumns({"bucket": F.xxhash64("pivot", "hash"), "reach": F.col("size") - F.col("at")})
         .where(similar(F.col("reach"), F.col("size"), F.col("reach"), threshold))
+        .drop("extras", "at", "hash")
+    )
+    pairs = stray_pairs(mixed_buckets(entries).frame, threshold, "pivot")
+    for side in "ab":
+        own = differences.drop("root").toDF("pivot", side, f"size_{side}", f"extras_{side}")
+        pairs = pairs.join(own.hint("merge"), ["pivot", side])
+    most = F.expr(
+        "least(size_a - size(extras_a), size_b - size(extras_b))"
+        " + size(array_intersect(extras_a, extras_b))"
     )
+    hopeful = pairs.where(similar(most, F.col("size_a"), F.col("size_b"), threshold))
+    return hopeful.select("a", "b").distinct()
