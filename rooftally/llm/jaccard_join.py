@@ -100,9 +100,32 @@ def drop_near_duplicates(
     return restore(rows.where("root IS NULL").unionByName(firsts), docs)
 
 
-def _components(docs: DataFrame, matching: ShingleMatching, block_bytes: int) -> Measured:
-    """One row per distinct text: (digest, size, root, component_id, members)."""
-    index = store(
+def similar_pairs(
+    docs: DataFrame, matching: ShingleMatching = ShingleMatching(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Every link between two different texts: (doc_id_a, doc_id_b, jaccard).
+
+    A text goes by the smallest id among its copies. A group of n near copies can have n² / 2
+    links, so prefer `near_duplicate_components`, which verifies only what joins components.
+    """
+    index = _index(docs, matching, block_bytes)
+    members = mixed_buckets(_entries(index).withColumn("root", F.col("node")))
+    pairs = stray_pairs(members.frame, as_fraction(matching.threshold))
+    links = _verify(pairs, _indexed_texts(index), matching)
+    firsts = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("id"))
+    indexed = index.where("text IS NOT NULL").select("digest", "node")
+    ids = store_measured(firsts.join(indexed.hint("merge"), "digest").drop("digest"))
+    for side in "ab":
+        links = lookup(links, renamed(ids, **{side: "node", f"id_{side}": "id"}), side)
+    return links.selectExpr(
+        "array_sort(array(id_a, id_b))[0] AS doc_id_a",
+        "array_sort(array(id_a, id_b))[1] AS doc_id_b",
+        "common / (size_a + size_b - common) AS jaccard",
+    )
+
+
+def _index(docs: DataFrame, matching: ShingleMatching, block_bytes: int) -> DataFrame:
+    return store(
         map_with_counts(
             deal_texts(docs, block_bytes),
             lambda texts: shingle_sets(texts, matching.shingle_words).members,
@@ -110,6 +133,20 @@ def _components(docs: DataFrame, matching: ShingleMatching, block_bytes: int) ->
             _INDEX,
         )
     )
+
+
+def _entries(index: DataFrame) -> DataFrame:
+    entries = "inline(arrays_zip(buckets, reaches)) AS (bucket, reach)"
+    return index.selectExpr("node", "size", entries)
+
+
+def _indexed_texts(index: DataFrame) -> Measured:
+    return store_measured(index.where("text IS NOT NULL").select("node", "size", "shared", "text"))
+
+
+def _components(docs: DataFrame, matching: ShingleMatching, block_bytes: int) -> Measured:
+    """One row per distinct text: (digest, size, root, component_id, members)."""
+    index = _index(docs, matching, block_bytes)
     texts = store_measured(find(index.select("digest", "node", "size"), _link(index, matching)))
     summaries = (
         lookup(docs.select("doc_id", text_digest().alias("digest")), texts, "digest")
@@ -121,11 +158,7 @@ def _components(docs: DataFrame, matching: ShingleMatching, block_bytes: int) ->
 
 def _link(index: DataFrame, matching: ShingleMatching) -> Measured:
     """The forest of all similar pairs. Each bucket's least novel text is tried first."""
-    indexed = index.where("text IS NOT NULL")
-    texts = store_measured(indexed.select("node", "size", "shared", "text"))
-    members = index.selectExpr(
-        "node", "size", "inline(arrays_zip(buckets, reaches)) AS (bucket, reach)"
-    )
+    texts, members = _indexed_texts(index), _entries(index)
     pivots = members.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("members"))
     pivots = store_measured(pivots.where("members > 1").drop("members"))
     pairs = lookup(members, pivots, "bucket", "inner").selectExpr("node AS a", "b")

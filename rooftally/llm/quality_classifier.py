@@ -100,7 +100,8 @@ def classify_quality(
 ) -> DataFrame:
     """Add `quality_score`, from 0 to 1, and `kept`. Without a model, one is trained on `docs`.
 
-    The score depends on the text alone. A null text, or one without words, scores 0.
+    The score depends on the text alone. A null text, or one without words, scores 0. No labeller
+    holds shortness against a text; the quality rules do that.
     """
     weights, _ = model or train_quality_model(docs)
 

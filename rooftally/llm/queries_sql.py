@@ -2,6 +2,10 @@
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WINDOWS = """
+    SELECT row_no, start, count(*) OVER five AS width, string_agg(word, ' ') OVER five AS phrase
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+    WINDOW five AS (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)"""
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE
@@ -9,10 +13,7 @@ texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS.format(text=_LOWERED)} AS words
     FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1),
-        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
-    FROM texts WHERE len(words) > 0),
+    SELECT DISTINCT row_no, phrase AS shingle FROM ({_WINDOWS}) WHERE width = 5 OR start = 0),
 sizes AS MATERIALIZED (
     SELECT row_no, doc_id, count(shingle) AS size
     FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL),
@@ -36,10 +37,7 @@ WITH texts AS MATERIALIZED (
         list_filter(string_split(coalesce(text, ''), chr(10)),
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
-windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 3)) AS start, unnest(list_transform(
-        range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS phrase
-    FROM texts),
+windows AS (FROM ({_WINDOWS}) WHERE width = 5),
 repeats AS (
     SELECT row_no, count(DISTINCT start + step) AS repeated
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(5) t(step)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from rooftally.llm.jaccard_join import (
     drop_near_duplicates,
     near_duplicate_components,
     prefix_entries,
+    similar_pairs,
 )
 from tests.llm import samples
 from tests.llm.samples import altered, collected, components, corpus, id_order, prose
@@ -60,6 +62,18 @@ def test_large_groups_chains_and_ties_across_many_blocks(spark, cluster_sized):
     assert collected(result, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_all_pairs_of_different_texts(docs):
+    firsts = {}
+    for doc_id, text in sorted(corpus(), key=lambda row: id_order(row[0])):
+        firsts.setdefault(text, doc_id)
+    expected = Counter(
+        (firsts[a], firsts[b], len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)))
+        for a, b in combinations(firsts, 2)
+        if linked(a, b)
+    )
+    assert Counter(similar_pairs(docs, ShingleMatching(class_floors=(3, 6))).collect()) == expected
+
+
 def test_one_row_of_each_component_stays(docs):
     expected = Counter((doc_id,) for doc_id, text in corpus() if not shingles(text))
     groups = components((text for _, text in corpus() if shingles(text)), linked)

@@ -109,4 +109,5 @@ def test_awkward_rows_are_scored_by_their_text_alone(docs):
     assert len(verdicts) == len({text for _, text in corpus()})
     assert {(None, 0, False), ("", 0, False)} <= verdicts
     kept = {text for text, _, kept in verdicts if kept}
-    assert {text for _, text in corpus()[:55]} <= kept and not {"one", "spam " * 400} & kept
+    assert {"one", *(text for _, text in corpus()[:55])} <= kept
+    assert not {"spam " * 300, "spam " * 400, " \n\t\n"} & kept
