@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from posixpath import join
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.encoding import Encoder, label_totals, listed
@@ -55,15 +55,14 @@ class EncodingStore(KeyedTable):
         Listings are known by their content, so nothing changes if the source holds the same ones
         as before, or if a new source holds the same as another. Returns whether anything changed.
         """
-        content = Observation()
-        digest = F.sum(F.xxhash64(LABEL, *CATEGORIES).cast("decimal(28)")).cast("string")
-        totals = store(label_totals(labelled.observe(content, digest.alias("digest"))))
-        digest = "0" if totals.isEmpty() else content.get["digest"]
+        hashes = F.xxhash64(LABEL, *CATEGORIES).cast("decimal(28)")
+        digest = str(labelled.agg(F.sum(hashes)).first()[0] or 0)
         sources = self.notes().get("sources", {})
         if digest in ([sources[source]] if source in sources else sources.values()):
             return False
 
-        self._share(digest).replace(totals)
+        self._share(digest).replace(label_totals(labelled))
+        totals = self._share(digest).read()
         changes = totals.selectExpr("*", "listing_count AS added")
         if source in sources:
             earlier = self._share(sources[source]).read()
