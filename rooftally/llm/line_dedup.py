@@ -8,7 +8,7 @@ union-find joins the verified pairs into components, of which only the first lin
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.linking import as_fraction, mixed_buckets, similar, spread, stray_pairs
@@ -201,20 +201,38 @@ def _compare(pairs: DataFrame, texts: Measured, matching: LineMatching) -> DataF
     )
 
 
-def _pairs_by_differences(differences: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs among each pivot's followers that could be alike, given how they differ from it.
+def _by_differences(differences: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split each pivot's followers into finer buckets without parting any two that are alike.
 
-    Two followers either share a shingle that the pivot lacks, and meet in the bucket of the first
+    Two followers either share a shingle that the pivot lacks, and meet in the bucket of the rarest
     such shingle, or have no more in common than either has with the pivot, and meet in a last one.
+    Shingles that the very same followers hold make one bucket.
     """
-    extras = F.array_append(F.sort_array("extras"), F.lit(0).cast("long"))
-    entries = (
-        differences.select("*", F.posexplode(extras).alias("at", "hash"))
-        .withColumns({"bucket": F.xxhash64("pivot", "hash"), "reach": F.col("size") - F.col("at")})
+    # The last bucket comes from an added shingle that all followers hold and `reach` leaves out.
+    extras = (
+        differences.selectExpr("*", "size - size(extras) AS common")
+        .selectExpr("*", "explode(array_append(extras, 0L)) AS extra")
+        .withColumn("hash", F.xxhash64("pivot", "extra"))
+    )
+    crowds = extras.groupBy("hash").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("pivot", "node")).alias("bucket"),
+        (F.min("root") < F.max("root")).alias("mixed"),
+    )
+    commonest_first = Window.partitionBy("pivot", "node").orderBy(F.desc("holders"), "bucket")
+    return store(
+        lookup(extras, store_measured(crowds.where("mixed").drop("mixed")), "hash", "inner")
+        .groupBy("pivot", "node", "root", "size", "common", "holders", "bucket")
+        .count()
+        .withColumn("reach", F.col("common") - 1 + F.sum("count").over(commonest_first))
         .where(similar(F.col("reach"), F.col("size"), F.col("reach"), threshold))
-        .drop("extras", "at", "hash")
+        .select("bucket", "pivot", "node", "root", "size", "reach")
     )
-    pairs = stray_pairs(mixed_buckets(entries).frame, threshold, "pivot")
+
+
+def _pairs_by_differences(differences: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs among each pivot's followers that could be alike, given how they differ from it."""
+    pairs = stray_pairs(_by_differences(differences, threshold), threshold, "pivot")
     for side in "ab":
         own = differences.drop("root").toDF("pivot", side, f"size_{side}", f"extras_{side}")
         pairs = pairs.join(own.hint("merge"), ["pivot", side])
