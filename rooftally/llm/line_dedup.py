@@ -19,8 +19,8 @@ from rooftally.sources.scratch import store
 
 # A line keeps about this many of its smallest hashes for each position of its signature.
 _HASHES_PER_POSITION = 3
-# Shingles at these shares of a line show whether the line repeats itself.
-_PROBES = (0.5, 0.75, 1)
+# A line counts as repeating itself if the shingle this far into it has occurred before.
+_PROBE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -127,16 +127,16 @@ def _small_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
     The ceiling leaves one position in twenty empty, much the same ones in like lines. A line that
     repeats itself has fewer shingles than its length suggests, so it gets no ceiling.
     """
-    chars, line = matching.shingle_chars, F.col("line")
-    shingles = F.greatest(F.length(line) - chars + 1, F.lit(1))
-    probes = (F.ceil(shingles * share).cast("int") for share in _PROBES)
-    repeats = F.greatest(*(F.position(F.substring(line, at, chars), line) < at for at in probes))
+    chars, line, shingles = matching.shingle_chars, F.col("line"), F.col("shingles")
+    probe = (shingles * _PROBE_SHARE).cast("int")
+    repeats = F.position(F.substring(line, probe, chars), line) < probe
     wanted = _HASHES_PER_POSITION * matching.bands * matching.rows_per_band
-    share = F.when(repeats, 1).otherwise(wanted / shingles)
+    share = F.when((shingles <= wanted) | repeats, 1).otherwise(wanted / shingles)
     # Units of one width make each shingle a constant-time slice, however long the line is.
     units = F.encode(line, "UTF-16BE").alias("units")
     return (
-        lines.select("node", units, F.ceil((share - 0.5) * 2**32).alias("ceiling"))
+        lines.withColumn("shingles", F.length(line) - chars + 1)
+        .select("node", units, F.ceil((share - 0.5) * 2**32).alias("ceiling"))
         .withColumn("at", F.explode(_shingle_starts(F.col("units"), chars, 2)))
         .withColumn("hash", F.xxhash64(F.substring("units", F.col("at"), 2 * chars)))
         .where("shiftright(hash, 32) <= ceiling")

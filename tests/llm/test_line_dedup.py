@@ -69,6 +69,12 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_none_below(spark):
     assert sum(removed[400:]) == 0
 
 
+def test_lines_that_repeat_one_phrase_are_alike_at_any_length(spark):
+    phrases = [prose(words, random.Random(words)).replace("\n", " ") for words in range(2, 22)]
+    rows = [(at, f"{phrase * 12}\n{phrase * 900}") for at, phrase in enumerate(phrases)]
+    assert rows_of(dedup_lines(documents(spark, rows)), "n_removed_lines") == [(1,)] * 20
+
+
 def test_union_find_joins_long_chains_and_takes_further_links(spark):
     order = random.Random(4).sample(range(20), 20)
     chains = [*zip(order, order[1:]), *((node, node + 1) for node in range(100, 140)), (7, 7)]
