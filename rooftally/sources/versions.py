@@ -60,7 +60,9 @@ class Versions:
     def newest(self) -> int:
         """The number of the last version that was begun, or 0."""
         pointer = self._folder.read_hint(_POINTER)
-        number = int(pointer) if pointer.isdigit() else max(self.numbers(), default=0)
+        if not pointer.isdigit():
+            return max(self.numbers(), default=0)
+        number = int(pointer)
         while self._folder.has(_name(number + 1)):
             number += 1
         return number
