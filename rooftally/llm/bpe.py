@@ -11,6 +11,7 @@ Token ids are passed around as binary values of little-endian unsigned 32-bit in
 import heapq
 import json
 import os
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -21,16 +22,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from rooftally.llm.arrays import binary_of, bytes_of, offsets_of, owners, portions, split_words
-from rooftally.llm.rows import whole_text
+from rooftally.llm.rows import restore, set_aside
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # These bound working memory. Longer portions of text have fewer distinct words per byte.
-_TEXT_BYTES, _WORD_BYTES, _DECODED_BYTES = 9 << 20, 1 << 16, 4 << 20
+_TEXT_BYTES, _WORD_BYTES, _DECODED_BYTES = 9 << 20, 1 << 16, 2 << 20
 # Merging in step takes a pass per merge, so longer words use a heap.
 _LOCKSTEP_BYTES = 48
 # A symbol is a byte, plus 256 at the end of a word.
@@ -53,13 +54,7 @@ def encode(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     A null or blank text has no tokens. A special token's string in a text becomes that token.
     """
     vocabulary = load_vocabulary(vocabulary_file)
-
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
-
-    # The flag keeps Spark from copying the call into each expression that reads the ids.
-    return docs.withColumn("ids", encoded.asNondeterministic()(whole_text()))
+    return _add_in_portions(docs, "text", vocabulary.encode, "ids", "binary", _TEXT_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -77,12 +72,33 @@ def decode(rows: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
         tokens = spellings.take(np.delete(ids, unknown))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
 
-    @F.arrow_udf("string")
-    def decoded(packed: pa.Array) -> pa.Array:
-        parts = portions(packed.fill_null(b""), _DECODED_BYTES)
-        return pa.concat_arrays([spell(part) for part in parts])
+    return _add_in_portions(rows, "ids", spell, "decoded", "string", _DECODED_BYTES)
+
+
+def _add_in_portions(
+    rows: DataFrame,
+    source: str,
+    convert: Callable[[pa.Array], pa.Array],
+    target: str,
+    data_type: str,
+    portion_bytes: int,
+) -> DataFrame:
+    """Add a column that is larger than its source, and hand each portion on as soon as it is made.
+
+    A column function would have to hold the result for a whole batch of rows. The price is that
+    all columns pass through Python, so drop those that aren't needed first.
+    """
+    position = [name.lower() for name in rows.columns].index(source)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch[position].fill_null(b""), portion_bytes):
+                yield batch[: len(part)].append_column("added", convert(part))
+                batch = batch[len(part) :]
 
-    return rows.withColumn("decoded", decoded("ids"))
+    own = set_aside(rows)
+    schema = own.withColumn("added", F.lit(None).cast(data_type)).schema
+    return restore(own.mapInArrow(extend, schema), rows, **{target: F.col("added")})
 
 
 def load_vocabulary(vocabulary_file: str | None = None) -> "Vocabulary":
@@ -111,9 +127,11 @@ def _byte_of_letter() -> dict[str, int]:
 class _WordCutter:
     """Normalises pieces of text without white space and cuts them into words."""
 
-    def __init__(self, definition: str, pattern: str, specials: list[str]):
+    def __init__(self, pattern: str, specials: list[str]):
         self._settled_words = regex.compile(f"\n|{pattern}")
-        self._normalizer = Tokenizer.from_str(definition).normalizer
+        spaces = normalizers.Replace(Regex(r"\s+"), " ")
+        steps = [normalizers.NFC(), spaces, normalizers.Lowercase()]
+        self._normalizer = normalizers.Sequence(steps)
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = "|".join(map(regex.escape, longest_first)) or "\n"
@@ -150,13 +168,13 @@ class Vocabulary:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
-        normalizers = (spec["normalizer"] or {}).get("normalizers")
-        if not suffix or spec["decoder"] or normalizers != _NORMALIZERS:
+        steps = (spec["normalizer"] or {}).get("normalizers")
+        if not suffix or spec["decoder"] or steps != _NORMALIZERS:
             raise ValueError("Only lower-casing byte-level BPE with word-end marks is supported.")
         ids = model["vocab"]
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._cutter = _WordCutter(definition, pattern, list(specials))
+        self._cutter = _WordCutter(pattern, list(specials))
         self.spellings = pa.array(sorted(ids | specials, key=(ids | specials).get))
         self.word_end = suffix
 

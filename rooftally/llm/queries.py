@@ -62,7 +62,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of their decoded text."""
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir))).selectExpr(
+    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"))
+    return bpe.decode(encoded.drop("text")).selectExpr(
         "doc_id",
         f"length(ids) DIV {bpe.ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
