@@ -55,11 +55,15 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._child(f".{uuid4().hex}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f".{uuid4().hex}.draft"
+        with closing(self._system.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(join(self.location, name))
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that isn't taken yet."""
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(join(self.location, new_name))
 
     def write_hint(self, name: str, text: str) -> None:
         """Write a file in place, for a value that readers can do without."""
