@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from rooftally.llm.rows import lookup
 from rooftally.operators.lookup import store_measured
+from rooftally.sources.files import Folder
+from rooftally.sources.scratch import store
 
 # A skippable frame is a magic number, a length and that many bytes. The format for
 # Zstandard-compressed WARC files reserves one of the sixteen magic numbers for the dictionary.
@@ -61,7 +63,7 @@ class Archiving:
 
 
 def write_archives(pages: DataFrame, location: str, archiving: Archiving | None = None) -> None:
-    """Write one record per row of (page_id, url, html) into a new folder of archives.
+    """Write one record per row of (page_id, url, html) into a new folder of `.warc.zst` files.
 
     Of pages with equal payloads, the one with the largest id is a response and the others revisit
     it. Rows that tie for that id are all responses, and a null id counts as the smallest. Null
@@ -77,6 +79,10 @@ def write_archives(pages: DataFrame, location: str, archiving: Archiving | None
 
     archives = records.mapInArrow(compress, "archive binary").selectExpr("string(archive)")
     archives.write.option("maxRecordsPerFile", 1).text(location, compression="none", lineSep="\n")
+    # Spark's writer chooses the suffix itself. The files are complete under either name.
+    folder = Folder(pages.sparkSession, location)
+    for name in folder.names("part-*.txt"):
+        folder.rename(name, f"{name.removesuffix('.txt')}.warc.zst")
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -209,6 +215,24 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, schema)
 
 
+def read_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The archived rows of (page_id, url, html), in which revisits have their response's payload.
+
+    Html that was null comes back empty. It is null for a revisit whose response lies elsewhere.
+    """
+    records = store(read_archives(spark, location))
+    revisited = records.where("record_type = 'revisit'").select("payload_digest").distinct()
+    responses = records.where("record_type = 'response'")
+    originals = (
+        lookup(responses, store_measured(revisited), "payload_digest", "left_semi")
+        .selectExpr("payload_digest", "payload AS original")
+        .dropDuplicates(["original"])
+    )
+    return lookup(records, store_measured(originals), "payload_digest").selectExpr(
+        "page_id", "url", "string(coalesce(payload, original)) AS html"
+    )
+
+
 def _frames(archive: memoryview) -> Iterator[tuple[int, bytes]]:
     """The offset and content of each frame that isn't skippable."""
     decompressor, position = zstandard.ZstdDecompressor(), 0

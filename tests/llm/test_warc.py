@@ -11,7 +11,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from rooftally.llm.warc import Archiving, read_archives, write_archives
+from rooftally.llm.warc import Archiving, read_archives, read_pages, write_archives
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import rows_of, values_of
 
@@ -52,11 +52,14 @@ def test_round_trip(spark, tmp_path, least):
     records = read_archives(spark, str(tmp_path / "out")).collect()
     assert Counter(record[:7] for record in records) == expected
     assert len({record.archive for record in records}) > 2
+    assert all(record.archive.endswith(".warc.zst") for record in records)
+    restored = Counter(rows_of(read_pages(spark, str(tmp_path / "out"))))
+    assert restored == Counter((page_id, url, html or "") for page_id, url, html in PAGES)
 
 
 def test_the_dictionary_leads_and_each_record_stands_alone(spark, tmp_path):
     write_archives(pages(spark, PAGES[:80]).coalesce(1), str(tmp_path / "out"))
-    (content,) = (path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
+    (content,) = (path.read_bytes() for path in (tmp_path / "out").glob("*.warc.zst"))
     magic, size = struct.unpack_from("<II", content)
     assert magic == 0x184D2A5D
     reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8 : 8 + size]))
