@@ -54,10 +54,12 @@ def deal_texts(docs: DataFrame, block_bytes: int) -> Blocks:
     count = math.ceil((copies.agg(F.sum("size")).first()[0] or 1) / block_bytes)
     surplus = (F.col("count") - 1) * F.col("size")
     heavy = store_measured(copies.where(surplus > block_bytes * _HEAVY_SHARE).select("digest"))
+    # Grouping by the join's own key would tie all copies of a text to one task of that join.
     collapsed = (
         lookup(rows, heavy, "digest", "left_semi")
-        .groupBy("digest", "text")
+        .groupBy("text")
         .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+        .withColumn("digest", text_digest())
     )
     rows = lookup(rows, heavy, "digest", "left_anti").unionByName(collapsed)
     return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count))), count)

@@ -34,7 +34,8 @@ def similar(common: Column, size_a: Column, size_b: Column, threshold: Fraction)
 def spread(pairs: DataFrame) -> DataFrame:
     """Share pairs among all tasks. They are tiny but costly, so Spark would put them into a few."""
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "a", "b")
+    # After `distinct`, Spark would drop a shuffle by the plain columns as redundant.
+    return pairs.repartition(tasks, F.xxhash64("a", "b"))
 
 
 def mixed_buckets(members: DataFrame) -> Measured:

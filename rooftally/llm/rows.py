@@ -49,7 +49,8 @@ def lookup(rows: DataFrame, table: Measured, key: str, how: str = "left") -> Dat
     """Join a stored table that has one row per key onto rows in which any key may be common.
 
     The table is broadcast if its measured size allows. Otherwise this is a plain sort-merge join
-    of two shuffles, which is the form whose oversized partitions adaptive execution splits.
+    of two shuffles, which is the form whose oversized partitions adaptive execution splits. It
+    does so only if the next step doesn't group or join by the same key.
     """
     fits = table.size * _HASH_TABLE_GROWTH <= size_limit(rows.sparkSession, BROADCAST_BYTES)
     return rows.join(table.frame.hint("broadcast" if fits else "merge"), key, how)
