@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import binary_of, bytes_of, offsets_of, owners
 from rooftally.llm.bpe import ID_BYTES, Vocabulary, load_vocabulary
-from rooftally.llm.rows import doc_place, lookup, whole_text
+from rooftally.llm.ranges import lookup_stretches
+from rooftally.llm.rows import doc_place, whole_text
 from rooftally.operators.lookup import store_measured
 from rooftally.operators.ranks import running_totals
 
@@ -78,7 +79,7 @@ def _with_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     )
     run = F.col("first_run") + F.col("source") % F.col("runs")
     rows = rows.withColumn("source", F.spark_partition_id())
-    return lookup(rows, store_measured(runs), "place").withColumn("run", run)
+    return lookup_stretches(rows, runs).withColumn("run", run)
 
 
 def _pack_run(run: pa.Table, vocabulary: Vocabulary, packing: Packing) -> pa.Table:
