@@ -33,7 +33,7 @@ _FILTER_BITS, _BITS_PER_FEATURE, _FEATURES_PER_FILTER = 2048, 5, 160
 # Overlap counts only beyond what chance explains, with this many standard deviations to spare.
 _CHANCE_DEVIATIONS = 2
 _FIXED_POINT_BITS = 16
-_PORTION_BYTES = 1 << 16
+_PORTION_BYTES, _COMPARED_ROWS = 1 << 16, 256
 
 
 def measure_rarity(docs: DataFrame) -> np.ndarray:
@@ -67,8 +67,7 @@ def fingerprint(text: Column, rarity: np.ndarray) -> Column:
 
     @F.arrow_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
-        parts = portions(texts.fill_null(""), _PORTION_BYTES)
-        return pa.array([chain for part in parts for chain in _chains(part, rarity)], pa.string())
+        return _fingerprints(texts.fill_null(""), rarity)
 
     return digest(text.cast("string"))
 
@@ -84,12 +83,48 @@ def likeness(first: Column, second: Column) -> Column:
 
     @F.arrow_udf("double")
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        return pa.array([_overlap(a, b) if a and b else None for a, b in pairs], pa.float64())
+        return _likenesses(lefts, rights)
 
     return compare(first, second)
 
 
+def compare_texts(text: Column, rarity: np.ndarray, /, **others: Column) -> Column:
+    """A struct of a text's `fingerprint`, with `<name>_fingerprint` and `near_<name>` per other.
+
+    The values are those of `fingerprint` and `likeness`, from a single pass. A text that nearby
+    rows repeat, as in a comparison of each version with the next, is fingerprinted once.
+    """
+    fields = {"fingerprint": "string"}
+    fields |= {f"{name}_fingerprint": "string" for name in others}
+    fields |= {f"near_{name}": "double" for name in others}
+
+    def compare_rows(columns: list[pa.Array]) -> pa.Array:
+        texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+        distinct = _fingerprints(texts.dictionary, rarity)
+        own, *theirs = map(distinct.take, texts.indices.to_numpy().reshape(len(columns), -1))
+        likenesses = [_likenesses(own, other) for other in theirs]
+        return pa.StructArray.from_arrays([own, *theirs, *likenesses], list(fields))
+
+    @F.arrow_udf(", ".join(f"`{name}` {data_type}" for name, data_type in fields.items()))
+    def compare(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), _COMPARED_ROWS)
+        slices = ([column.slice(start, _COMPARED_ROWS) for column in columns] for start in starts)
+        return pa.concat_arrays(list(map(compare_rows, slices)))
+
+    # The flag keeps Spark from repeating the call for each field that is read.
+    return compare.asNondeterministic()(*(one.cast("string") for one in (text, *others.values())))
+
+
+def _fingerprints(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
+    parts = portions(texts, _PORTION_BYTES)
+    return pa.array([chain for part in parts for chain in _chains(part, rarity)], pa.string())
+
+
+def _likenesses(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    pairs = zip(lefts.to_pylist(), rights.to_pylist())
+    return pa.array([_overlap(a, b) if a and b else None for a, b in pairs], pa.float64())
+
+
 def entropy_levels(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The level of the window that starts at each byte; `ENTROPY_LEVELS` if it leaves its text.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import bytes_of
 from rooftally.llm.fingerprints import (
     ENTROPY_LEVELS,
+    compare_texts,
     entropy_levels,
     fingerprint,
     fingerprint_documents,
@@ -67,3 +68,13 @@ def test_likeness_follows_the_share_of_common_text(spark, docs):
     scores = rows.select("low", "high", likeness(a, b), likeness(b, a), likeness(a, F.lit(None)))
     for low, high, forth, back, with_null in scores.collect():
         assert low <= forth == back <= high and with_null is None
+
+
+def test_one_pass_gives_what_the_single_steps_give(docs):
+    rarity, text = measure_rarity(docs), F.col("text")
+    other = F.when(F.col("doc_id") % 5 > 0, F.substring(text, 30, 4000))
+    own, theirs = fingerprint(text, rarity), fingerprint(other, rarity)
+    rows = docs.select("doc_id", "text", F.explode(F.lit([1, 2, 3, 4]))).coalesce(1)
+    compared = rows.select(compare_texts(text, rarity, cut=other).alias("it")).select("it.*")
+    assert compared.columns == ["fingerprint", "cut_fingerprint", "near_cut"]
+    assert compared.collect() == rows.select(own, theirs, likeness(own, theirs)).collect()
