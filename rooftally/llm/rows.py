@@ -40,9 +40,10 @@ def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def restore(frame: DataFrame, docs: DataFrame, /, **columns: Column) -> DataFrame:
     """Undo `set_aside(docs)`. The given columns replace those of the same name, or else follow."""
-    own = [columns.pop(name.lower(), f"_{position}") for position, name in enumerate(docs.columns)]
+    own = [columns.pop(name.lower(), F.col(f"_{at}")) for at, name in enumerate(docs.columns)]
     # Names come last, or an expression could take a restored column for a working one.
-    return frame.select(*own, *columns.values()).toDF(*docs.columns, *columns)
+    neutral = (column.alias(f"_out{at}") for at, column in enumerate([*own, *columns.values()]))
+    return frame.select(*neutral).toDF(*docs.columns, *columns)
 
 
 def lookup(rows: DataFrame, table: Measured, key: str, how: str = "left") -> DataFrame:
