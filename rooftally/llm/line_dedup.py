@@ -17,11 +17,6 @@ from rooftally.llm.union_find import empty_forest, find, union
 from rooftally.operators.lookup import Measured, store_measured
 from rooftally.sources.scratch import store
 
-# A line keeps about this many of its smallest hashes for each position of its signature.
-_HASHES_PER_POSITION = 3
-# A line counts as repeating itself if the shingle this far into it has occurred before.
-_PROBE_SHARE = 0.6
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -107,7 +102,7 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.min(F.when(F.col("row") == row, F.col("hash"))) for row in range(matching.rows_per_band)
     ]
     bands = store(
-        _small_hashes(lines, matching)
+        _shingle_hashes(lines, matching.shingle_chars)
         .selectExpr(
             "*",
             f"shiftright((hash & 65535) * {matching.bands}, 16) AS band",
@@ -121,26 +116,13 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return store(lookup(bands, shared, "bucket", "left_semi"))
 
 
-def _small_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Hash every shingle, and give the rows (node, hash) that are small enough to be a minimum.
-
-    The ceiling leaves one position in twenty empty, much the same ones in like lines. A line that
-    repeats itself has fewer shingles than its length suggests, so it gets no ceiling.
-    """
-    chars, line, shingles = matching.shingle_chars, F.col("line"), F.col("shingles")
-    probe = (shingles * _PROBE_SHARE).cast("int")
-    repeats = F.position(F.substring(line, probe, chars), line) < probe
-    wanted = _HASHES_PER_POSITION * matching.bands * matching.rows_per_band
-    share = F.when((shingles <= wanted) | repeats, 1).otherwise(wanted / shingles)
+def _shingle_hashes(lines: DataFrame, chars: int) -> DataFrame:
+    """One row (node, hash) for every shingle of every line."""
     # Units of one width make each shingle a constant-time slice, however long the line is.
-    units = F.encode(line, "UTF-16BE").alias("units")
     return (
-        lines.withColumn("shingles", F.length(line) - chars + 1)
-        .select("node", units, F.ceil((share - 0.5) * 2**32).alias("ceiling"))
+        lines.select("node", F.encode("line", "UTF-16BE").alias("units"))
         .withColumn("at", F.explode(_shingle_starts(F.col("units"), chars, 2)))
-        .withColumn("hash", F.xxhash64(F.substring("units", F.col("at"), 2 * chars)))
-        .where("shiftright(hash, 32) <= ceiling")
-        .select("node", "hash")
+        .select("node", F.xxhash64(F.substring("units", F.col("at"), 2 * chars)).alias("hash"))
     )
 
 

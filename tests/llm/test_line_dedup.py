@@ -75,6 +75,19 @@ def test_lines_that_repeat_one_phrase_are_alike_at_any_length(spark):
     assert rows_of(dedup_lines(documents(spark, rows)), "n_removed_lines") == [(1,)] * 20
 
 
+def test_long_lines_that_partly_repeat_themselves_are_found(spark):
+    # Made up for the test: near copies of a text, at different places in a row of empty cells.
+    chance, cell, rows = random.Random(5), "<td></td>", []
+    for at in range(100):
+        text = prose(50, chance).replace("\n", " ")
+        first = cell * 5 * at + text + cell * 5 * (100 - at)
+        second = cell * 300 + altered(text, 1, chance) + cell * 200
+        assert alike(first, second)
+        rows.append((at, f"{first}\n{second}"))
+    removed = rows_of(dedup_lines(documents(spark, rows)), "n_removed_lines")
+    assert removed.count((1,)) == 100
+
+
 def test_union_find_joins_long_chains_and_takes_further_links(spark):
     order = random.Random(4).sample(range(20), 20)
     chains = [*zip(order, order[1:]), *((node, node + 1) for node in range(100, 140)), (7, 7)]
