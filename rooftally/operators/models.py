@@ -29,7 +29,9 @@ FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
 
 # Fitting runs a job per tree level, so a few partitions are filled before more are used. These
 # are fixed, because the partitions decide which rows each tree of the forest draws.
-_FEW_PARTITIONS, _LEAST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 8, 16_000, 1_000_000
+_FEW_PARTITIONS, _LEAST_PARTITION_ROWS = 8, 16_000
+# A forest keeps a draw and a node per row and tree: with 50 trees, a task reads 900 bytes a row.
+_MOST_PARTITION_ROWS = 200_000
 _MAPPINGS = "mappings"
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
