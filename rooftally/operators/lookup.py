@@ -17,6 +17,8 @@ _WORTHWHILE_ROWS = 200_000
 _PORTION_ROWS = 50_000
 # Bounds the broadcast list of common keys. Rarer keys still join, each within one task.
 _MAX_COMMON_KEYS = 200_000
+# A key sets three bits in one 64-bit word. With fuller words, more unlisted keys pass as listed.
+_KEYS_PER_WORD, _MAX_WORDS = 6, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,28 @@ def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     return _salted_join(rows, table.frame, list(keys)).drop("_key", "_ways", "_salt")
 
 
+def null_unlisted(rows: DataFrame, table: Measured, key: str) -> DataFrame:
+    """Turn nearly all keys that the table doesn't list into null, and none that it does.
+
+    Only a few bits per listed key are broadcast, so rows that can't match are spared the shuffle
+    for a table that is itself too large to broadcast.
+    """
+    words = min(table.rows // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+    place = (f"pmod(shiftright(_hash, 18), {words}) AS _word", f"{' | '.join(bits)} AS _mask")
+
+    def placed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(key)).selectExpr("*", *place)
+
+    listed = placed(table.frame).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    return (
+        placed(rows)
+        .join(F.broadcast(listed), "_word", "left")
+        .withColumn(key, F.when(F.expr("(_bits & _mask) = _mask"), F.col(key)))
+        .select(*rows.columns)
+    )
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     common = F.broadcast(_common_keys(rows, keys))
     rows = rows.withColumn("_key", F.xxhash64(*keys)).join(common, "_key", "left")
