@@ -1,11 +1,18 @@
 """Dropping reposted adverts."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.schema import ADVERT_COLUMNS, ROW_ID
+from rooftally.session import ROWS_PER_TASK, size_limit
+
+# A task keeps the whole text of each distinct row that it is given in memory.
+_PORTION_ROWS = 250_000
+# Buckets are this much smaller than a portion, so that only a mass of copies can overfill one.
+_BUCKETS_PER_PORTION = 64
 
 
 def dedup_listings(
@@ -15,7 +22,27 @@ def dedup_listings(
 
     Nulls are equal, and any other column is dropped. This is an aggregation and not a window, so
     the copies of a much-reposted advert collapse before the shuffle.
+
+    In a large table only those do, since collapsing makes a task hold all the text that it scans.
+    They are found by counting rows per hash bucket. All other rows are shuffled as they come, into
+    portions of a fixed size. `listings` is read several times, so it should be a stored table.
     """
+    rows, limit = listings.count(), size_limit(listings.sparkSession, ROWS_PER_TASK)
+    if rows <= limit:
+        return _firsts(listings, ids, columns)
+    portion = min(_PORTION_ROWS, limit)
+    tasks = math.ceil(rows / portion)
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(tasks * _BUCKETS_PER_PORTION))
+    sizes = listings.groupBy(bucket.alias("bucket")).count()
+    crowded = [row.bucket for row in sizes.where(F.col("count") > portion).collect()]
+    if not crowded:
+        return _firsts(listings.repartition(tasks, *columns), ids, columns)
+    masses = _firsts(listings.where(bucket.isin(crowded)), ids, columns)
+    others = listings.where(~bucket.isin(crowded)).repartition(tasks, *columns)
+    return _firsts(others, ids, columns).unionByName(masses)
+
+
+def _firsts(listings: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     copies = F.count("*").alias("copies")
     if len(ids) == 1:
         firsts = listings.groupBy(*columns).agg(F.min(ids[0]).alias(ids[0]), copies)

@@ -130,7 +130,7 @@ class CleanedTable:
         columns = ["advert", *CLEANED_LISTINGS]
         parsed = store(records.parse_exports(deliveries))
         raw = records.accepted_records(parsed)
-        postings = plausible_postings(raw, self._rules).select(*RECORD_IDS, *columns)
+        postings = store(plausible_postings(raw, self._rules).select(*RECORD_IDS, *columns))
         if earlier is not None:
             postings = postings.unionByName(earlier)
         # After a stop between these two writes the deliveries come again, as harmless reposts.

@@ -1,6 +1,9 @@
 """Cleaning more adverts than one task should hold. All adverts here are made up for the tests."""
 
-from rooftally.plans import rejects
+import pytest
+from pyspark.sql import functions as F
+
+from rooftally.plans import cleaning, rejects
 from rooftally.schema import RAW_LISTINGS, ROW_ID
 from tests.samples import advert
 from tests.support import frame_of, rows_of
@@ -12,6 +15,19 @@ def at_addresses(spark, numbers: list[int], **changes: str):
     return frame_of(spark, rows, RAW_LISTINGS)
 
 
+def largest_task(frame) -> int:
+    return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("copies", [2, 300])
+def test_reposts_are_dropped_in_portions(spark, cluster_sized, copies):
+    raw = at_addresses(spark, [*range(500), *[7] * (copies - 1)])
+    plausible = cleaning.plausible_listings(raw)
+    expected = [(at, copies if at == 7 else 1) for at in range(500)]
+    assert rows_of(plausible, ROW_ID, "copies") == expected
+    assert largest_task(plausible) <= 50
+
+
 def test_only_rows_of_reposted_adverts_are_joined_for_rejects(spark, either_size, monkeypatch):
     joined, attach = [], rejects.attach
 
