@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.cells import WEIGHT, merge_into_cells
 from rooftally.operators.encoding import VECTOR, Encoder, assemble_features
 from rooftally.operators.lookup import store_measured
+from rooftally.operators.ranks import running_totals
 from rooftally.schema import AREA, FEATURES, LABEL, SIZES
 from rooftally.settings import TrainingSettings
 from rooftally.sources.scratch import checkpoint, scratch_folder
@@ -35,6 +36,8 @@ FOREST, BOOSTED = MODEL_NAMES = "rf", "gbt"
 _FEW_PARTITIONS, _LEAST_PARTITION_ROWS = 8, 16_000
 # A forest keeps a draw and a node per row and tree: with 50 trees, a task reads 900 bytes a row.
 _MOST_PARTITION_ROWS = 200_000
+# Chance alone doesn't fill a partition this far beyond that; a mass of equal listings does.
+_OVERFILL = 1.25
 # Fewer rows than this seldom share a cell, so that merging them would save little.
 _MOST_UNMERGED_ROWS = 1_600_000
 _MAPPINGS = "mappings"
@@ -64,15 +67,39 @@ def training_rows(train: DataFrame, count: int) -> DataFrame:
     """The feature vector and label of each of `count` listings, laid out by their values alone.
 
     Bootstrap samples are drawn by position. With the order fixed on shared storage, a rerun, a
-    cluster of another size or the stand-in for a lost executor draws the same ones.
+    cluster of another size or the stand-in for a lost executor draws the same ones. Listings of
+    equal price and sizes share a partition, unless that would overfill one.
     """
     # Encodings are sums whose last digit can vary between runs, so they only break ties.
     given = [LABEL, *SIZES]
-    spread = train.select(*FEATURES, LABEL).repartition(_partition_count(count), *given)
-    ordered = spread.sortWithinPartitions(*given, *FEATURES)
+    order = list(dict.fromkeys([*given, *FEATURES]))
+    rows, partitions = train.select(*FEATURES, LABEL), _partition_count(count)
+    most = _MOST_PARTITION_ROWS * _OVERFILL
+    if count > most and _fullest_partition(rows, partitions, given) > most:
+        spread = _spread_by_rank(rows, partitions, order)
+    else:
+        spread = rows.repartition(partitions, *given)
+    ordered = spread.sortWithinPartitions(*order)
     return checkpoint(assemble_features(ordered).select(VECTOR, LABEL))
 
 
+def _fullest_partition(rows: DataFrame, partitions: int, keys: Sequence[str]) -> int:
+    """How many rows the largest partition would get from `repartition` by the keys."""
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
+def _spread_by_rank(rows: DataFrame, partitions: int, order: Sequence[str]) -> DataFrame:
+    """Even partitions however many rows are equal, since each takes a rank of its own.
+
+    `order` names all columns, so it doesn't matter which of two tied rows comes first.
+    """
+    # The id lets the ranking itself cut a mass of copies into slices.
+    keys = {"_order": F.struct(*order), "_id": F.monotonically_increasing_id()}
+    ranked = running_totals(store_measured(rows.withColumns(keys)), [], "_order", F.lit(1))
+    return ranked.repartition(partitions, "upto").select(*rows.columns)
+
+
 def _training_cells(rows: DataFrame, bins: int) -> DataFrame:
     """The result of `training_rows` as weighted cells, likewise laid out by their values alone."""
     values = rows.select(vector_to_array(VECTOR).alias(VECTOR), LABEL)

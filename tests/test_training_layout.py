@@ -1,9 +1,29 @@
 """How much of the training set a single task has to hold."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators import models
+from rooftally.operators.encoding import VECTOR, assemble_features
 from rooftally.operators.models import training_rows
-from rooftally.schema import FEATURES, LABEL
+from rooftally.schema import FEATURES, LABEL, SIZES
+
+
+@pytest.fixture
+def small_partitions(monkeypatch):
+    monkeypatch.setattr(models, "_MOST_PARTITION_ROWS", 100)
+
+
+def partitions_of(rows) -> dict[int, list[tuple]]:
+    partitions = {}
+    for number, vector, label in rows.select(F.spark_partition_id(), VECTOR, LABEL).collect():
+        partitions.setdefault(number, []).append((*vector.toArray(), label))
+    return partitions
+
+
+def numbered_homes(spark, label: str, files: int = 4):
+    columns = {name: F.lit(1.0) for name in FEATURES} | {LABEL: F.expr(label).cast("double")}
+    return spark.range(0, 900, numPartitions=files).withColumns(columns)
 
 
 def test_more_training_rows_take_more_tasks_and_not_larger_ones(spark):
@@ -13,3 +33,20 @@ def test_more_training_rows_take_more_tasks_and_not_larger_ones(spark):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == count
     assert max(sizes) < 210_000
+
+
+def test_a_mass_of_equal_rows_is_spread_alike_from_any_files(spark, small_partitions, either_size):
+    first, second = (
+        partitions_of(training_rows(numbered_homes(spark, "least(id, 300)", files), 900))
+        for files in (2, 7)
+    )
+    labels = sorted(row[-1] for rows in first.values() for row in rows)
+    assert labels == [*range(300), *[300] * 600]
+    assert max(map(len, first.values())) <= 125
+    assert first == second
+
+
+def test_rows_that_spread_evenly_are_placed_by_price_and_sizes(spark, small_partitions):
+    homes = numbered_homes(spark, "id")
+    expected = assemble_features(homes.repartition(9, LABEL, *SIZES).sortWithinPartitions(LABEL))
+    assert partitions_of(training_rows(homes, 900)) == partitions_of(expected)
