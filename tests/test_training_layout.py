@@ -1,12 +1,21 @@
-"""How much of the training set a single task has to hold."""
+"""How much of the training set a single task has to hold. The listings are made up for this."""
+
+import random
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rooftally.operators import models
 from rooftally.operators.encoding import VECTOR, assemble_features
 from rooftally.operators.models import training_rows
-from rooftally.schema import FEATURES, LABEL, SIZES
+from rooftally.plans.training import run_training
+from rooftally.schema import ARCHIVE_LISTINGS, AREA, BEDROOMS, FEATURES, FLOORS, LABEL, PRICE, SIZES
+from rooftally.settings import TrainingSettings
+from tests import samples
+from tests.support import frame_of
+
+SMALL = TrainingSettings(forest_trees=3, forest_depth=2, boosting_rounds=1, boosting_depth=2)
 
 
 @pytest.fixture
@@ -14,6 +23,30 @@ def small_partitions(monkeypatch):
     monkeypatch.setattr(models, "_MOST_PARTITION_ROWS", 100)
 
 
+@pytest.fixture
+def forest_tasks(small_partitions, monkeypatch) -> list[list[int]]:
+    """For each forest that the test fits, the number of rows in each of its tasks."""
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def measured_fit(forest, rows):
+        sizes.append([len(partition) for partition in partitions_of(rows).values()])
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", measured_fit)
+    return sizes
+
+
+@pytest.fixture(scope="module")
+def estate(spark, tmp_path_factory) -> str:
+    """A table in which two listings of three are the same kind of home at the same price."""
+    standard = {FLOORS: 4, BEDROOMS: 3, AREA: 50.0, PRICE: 100.0}
+    listings = samples.listings(900, random.Random(4))
+    rows = [row | standard if at % 3 else row for at, row in enumerate(listings)]
+    path = str(tmp_path_factory.mktemp("estate") / "listings")
+    frame_of(spark, rows, ARCHIVE_LISTINGS).write.parquet(path)
+    return path
+
+
 def partitions_of(rows) -> dict[int, list[tuple]]:
     partitions = {}
     for number, vector, label in rows.select(F.spark_partition_id(), VECTOR, LABEL).collect():
@@ -50,3 +83,9 @@ def test_rows_that_spread_evenly_are_placed_by_price_and_sizes(spark, small_part
     homes = numbered_homes(spark, "id")
     expected = assemble_features(homes.repartition(9, LABEL, *SIZES).sortWithinPartitions(LABEL))
     assert partitions_of(training_rows(homes, 900)) == partitions_of(expected)
+
+
+def test_training_shares_equal_listings_among_its_tasks(spark, estate, forest_tasks):
+    metrics = run_training(spark, estate, settings=SMALL).first()
+    [sizes] = forest_tasks
+    assert sum(sizes) == metrics.train_rows and max(sizes) <= 125
