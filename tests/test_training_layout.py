@@ -1,5 +1,6 @@
 """How much of the training set a single task has to hold. The listings are made up for this."""
 
+import math
 import random
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from rooftally.operators import models
 from rooftally.operators.encoding import VECTOR, assemble_features
 from rooftally.operators.models import training_rows
+from rooftally.plans.quoting import run_quotes
 from rooftally.plans.training import run_training
+from rooftally.queries import inputs
 from rooftally.schema import ARCHIVE_LISTINGS, AREA, BEDROOMS, FEATURES, FLOORS, LABEL, PRICE, SIZES
 from rooftally.settings import TrainingSettings
 from tests import samples
@@ -89,3 +92,11 @@ def test_training_shares_equal_listings_among_its_tasks(spark, estate, forest_ta
     metrics = run_training(spark, estate, settings=SMALL).first()
     [sizes] = forest_tasks
     assert sum(sizes) == metrics.train_rows and max(sizes) <= 125
+
+
+def test_a_bundle_from_spread_listings_quotes(spark, estate, forest_tasks, odd_dir, tmp_path):
+    bundle, requests = f"{tmp_path}/bundle", f"{odd_dir}/{inputs.REQUESTS}"
+    run_training(spark, estate, bundle, SMALL)
+    quotes = run_quotes(spark, requests, bundle, f"{tmp_path}/quotes").collect()
+    assert max(forest_tasks[0]) <= 125
+    assert len(quotes) == 150 and all(math.isfinite(quote.pred_real) for quote in quotes)
