@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.operators import models
 from rooftally.operators.encoding import VECTOR, assemble_features
 from rooftally.operators.models import training_rows
+from rooftally.plans.diagnostics import tune_forest_depth
 from rooftally.plans.quoting import run_quotes
 from rooftally.plans.training import run_training
 from rooftally.queries import inputs
@@ -100,3 +101,9 @@ def test_a_bundle_from_spread_listings_quotes(spark, estate, forest_tasks, odd_d
     quotes = run_quotes(spark, requests, bundle, f"{tmp_path}/quotes").collect()
     assert max(forest_tasks[0]) <= 125
     assert len(quotes) == 150 and all(math.isfinite(quote.pred_real) for quote in quotes)
+
+
+def test_every_fold_shares_equal_listings_among_its_tasks(spark, estate, forest_tasks):
+    trials = tune_forest_depth(spark.read.parquet(estate), [2], settings=SMALL).collect()
+    assert sorted(map(sum, forest_tasks)) == sorted(trial.fit_rows for trial in trials)
+    assert len(forest_tasks) == 3 and max(map(max, forest_tasks)) <= 125
