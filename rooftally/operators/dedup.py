@@ -13,6 +13,8 @@ from rooftally.session import ROWS_PER_TASK, size_limit
 _PORTION_ROWS = 250_000
 # Buckets are this much smaller than a portion, so that only a mass of copies can overfill one.
 _BUCKETS_PER_PORTION = 64
+# To more partitions than this, a task shuffles nothing until it has buffered all that it scans.
+_UNBUFFERED_PARTITIONS = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def dedup_listings(
@@ -25,13 +27,15 @@ def dedup_listings(
 
     In a large table only those do, since collapsing makes a task hold all the text that it scans.
     They are found by counting rows per hash bucket. All other rows are shuffled as they come, into
-    portions of a fixed size. `listings` is read several times, so it should be a stored table.
+    portions of a bounded size. `listings` is read several times, so it should be a stored table.
     """
     rows, limit = listings.count(), size_limit(listings.sparkSession, ROWS_PER_TASK)
     if rows <= limit:
         return _firsts(listings, ids, columns)
     portion = min(_PORTION_ROWS, limit)
-    tasks = math.ceil(rows / portion)
+    unbuffered = int(listings.sparkSession.conf.get(_UNBUFFERED_PARTITIONS, "200"))
+    # Portions may grow to the limit first, since that takes less memory than buffering a scan.
+    tasks = max(min(math.ceil(rows / portion), unbuffered), math.ceil(rows / limit))
     bucket = F.pmod(F.xxhash64(*columns), F.lit(tasks * _BUCKETS_PER_PORTION))
     sizes = listings.groupBy(bucket.alias("bucket")).count()
     crowded = [row.bucket for row in sizes.where(F.col("count") > portion).collect()]

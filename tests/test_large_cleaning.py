@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators import dedup
 from rooftally.plans import cleaning, rejects
+from rooftally.queries import cleaning_sql, inputs
+from rooftally.queries.catalog import QUERIES
 from rooftally.schema import RAW_LISTINGS, ROW_ID
+from rooftally.session import ROWS_PER_TASK
 from tests.samples import advert
-from tests.support import frame_of, rows_of
+from tests.support import assert_same_rows, frame_of, rows_of, sql_rows
 
 
 def at_addresses(spark, numbers: list[int], **changes: str):
@@ -19,6 +23,31 @@ def largest_task(frame) -> int:
     return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
+@pytest.fixture
+def portion_counts(spark, monkeypatch):
+    """How many portions each table is dealt into, if they should hold 2 rows and may hold 4."""
+    counts, firsts = [], dedup._firsts
+
+    def counting_firsts(listings, ids, columns):
+        counts.append(listings.rdd.getNumPartitions())
+        return firsts(listings, ids, columns)
+
+    monkeypatch.setattr(dedup, "_PORTION_ROWS", 2)
+    monkeypatch.setattr(dedup, "_firsts", counting_firsts)
+    monkeypatch.setattr(dedup, "size_limit", lambda _, name: {ROWS_PER_TASK: 4}[name])
+    return counts
+
+
+@pytest.fixture(scope="module")
+def many_adverts(spark, tmp_path_factory) -> str:
+    """A data folder with 500 distinct adverts, of which a fifth give no floors."""
+    folder = tmp_path_factory.mktemp("adverts")
+    floors = F.expr("IF(row_id % 5 > 0, string(row_id % 5), NULL)")
+    raw = at_addresses(spark, list(range(500))).withColumn("num_floors", floors)
+    raw.write.parquet(str(folder / inputs.RAW))
+    return str(folder)
+
+
 @pytest.mark.parametrize("copies", [2, 300])
 def test_reposts_are_dropped_in_portions(spark, cluster_sized, copies):
     raw = at_addresses(spark, [*range(500), *[7] * (copies - 1)])
@@ -43,3 +72,15 @@ def test_only_rows_of_reposted_adverts_are_joined_for_rejects(spark, either_size
     ]
     [(rows, adverts)] = joined
     assert adverts == 20 and 40 <= rows < 70
+
+
+@pytest.mark.parametrize(("rows", "portions"), [(300, 150), (600, 200), (1000, 250)])
+def test_portions_grow_to_their_limit_before_scans_buffer(spark, portion_counts, rows, portions):
+    cleaning.distinct_listings(at_addresses(spark, list(range(rows))))
+    assert portion_counts == [portions]
+
+
+def test_gaps_are_filled_without_buffering_scans(spark, many_adverts, portion_counts):
+    filled = QUERIES["impute_median_cascade"](spark, many_adverts)
+    assert_same_rows(filled, sql_rows(cleaning_sql.IMPUTE_MEDIAN_CASCADE, many_adverts))
+    assert portion_counts == [200]
