@@ -25,6 +25,7 @@ from rooftally.operators.encoding import VECTOR, Encoder, assemble_features
 from rooftally.operators.lookup import store_measured
 from rooftally.operators.ranks import running_totals
 from rooftally.schema import AREA, FEATURES, LABEL, SIZES
+from rooftally.session import task_count
 from rooftally.settings import TrainingSettings
 from rooftally.sources.scratch import checkpoint, scratch_folder
 from rooftally.sources.versions import Versions
@@ -101,11 +102,16 @@ def _spread_by_rank(rows: DataFrame, partitions: int, order: Sequence[str]) -> D
 
 
 def _training_cells(rows: DataFrame, bins: int) -> DataFrame:
-    """The result of `training_rows` as weighted cells, likewise laid out by their values alone."""
+    """The result of `training_rows` as weighted cells, in an equal share for every core.
+
+    Each of boosting's hundreds of passes waits for its last task, so no core should stay idle.
+    """
     values = rows.select(vector_to_array(VECTOR).alias(VECTOR), LABEL)
     features = (F.col(VECTOR)[at].alias(name) for at, name in enumerate(FEATURES))
     cells = store_measured(merge_into_cells(values.select(*features, LABEL), bins))
-    spread = cells.frame.repartition(_partition_count(cells.rows), *FEATURES)
+    tasks = task_count(rows.sparkSession, cells.rows, _LEAST_PARTITION_ROWS)
+    at_once = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    spread = cells.frame.repartition(math.ceil(tasks / at_once) * at_once, *FEATURES)
     # Area decides most splits, so in this order neighbours mostly take the same way down a tree.
     ordered = spread.sortWithinPartitions(AREA, *FEATURES)
     return checkpoint(assemble_features(ordered).select(VECTOR, LABEL, WEIGHT))
@@ -152,9 +158,11 @@ def train_gbt(
     )
     if rows.count() <= _MOST_UNMERGED_ROWS:
         return booster.fit(rows)
-    # MLlib may set a bin aside for zero even if no row has it, which must not cost a level its own.
-    booster.setParams(weightCol=WEIGHT, maxBins=settings.feature_bins + 1)
-    model = booster.fit(_training_cells(rows, settings.feature_bins))
+    cells = _training_cells(rows, settings.feature_bins)
+    # MLlib looks for a feature's levels in a sample of maxBins ** 2 rows, drawn by position. With
+    # all cells in it, each level gets its bin on any cluster. One more bin may be kept for zero.
+    most_bins = max(settings.feature_bins, math.isqrt(cells.count())) + 1
+    model = booster.setParams(weightCol=WEIGHT, maxBins=most_bins).fit(cells)
     # The model is evaluated on listings, which have no weight.
     return model.copy({model.weightCol: ""})
 

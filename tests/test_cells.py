@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
@@ -71,3 +72,20 @@ def test_a_model_of_cells_traces_its_errors_on_rows(homes, merged_fit, unmerged_
     expected = pytest.approx(list(unmerged_model.evaluateEachIteration(rows, "squared")))
     for fitted in (model, GBTRegressionModel.load(path)):
         assert list(fitted.evaluateEachIteration(rows, "squared")) == expected
+
+
+@pytest.mark.parametrize("cores", [3, 12])
+def test_cells_fill_the_cores_and_rare_levels_keep_their_bins(spark, monkeypatch, cores):
+    given, fit, count = [], GBTRegressor.fit, 8**6
+    monkeypatch.setattr(models, "_MOST_UNMERGED_ROWS", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda gbt, rows: given.append(rows) or fit(gbt, rows))
+    # Every home is a cell, and the price follows from the floors: one, except for three homes.
+    digits = {name: F.shiftright("id", 3 * (at % 6)) % 8 + 1.0 for at, name in enumerate(FEATURES)}
+    floors = F.greatest(4.0 - F.col("id"), F.lit(1.0))
+    columns = digits | {AREA: digits[FLOORS], FLOORS: floors, LABEL: floors}
+    rows = models.training_rows(spark.range(count).withColumns(columns), count)
+    model = models.train_gbt(rows, TrainingSettings(boosting_rounds=1, boosting_depth=3))
+    assert given[0].rdd.getNumPartitions() == cores
+    predicted = model.transform(rows).select(LABEL, "p_gbt").distinct()
+    assert rows_of(predicted) == [(1, 1), (2, 2), (3, 3), (4, 4)]
