@@ -7,7 +7,7 @@ from rooftally.operators import dedup
 from rooftally.plans import cleaning, rejects
 from rooftally.queries import cleaning_sql, inputs
 from rooftally.queries.catalog import QUERIES
-from rooftally.schema import RAW_LISTINGS, ROW_ID
+from rooftally.schema import PRICE, RAW_LISTINGS, ROW_ID
 from rooftally.session import ROWS_PER_TASK
 from tests.samples import advert
 from tests.support import assert_same_rows, frame_of, rows_of, sql_rows
@@ -84,3 +84,10 @@ def test_gaps_are_filled_without_buffering_scans(spark, many_adverts, portion_co
     filled = QUERIES["impute_median_cascade"](spark, many_adverts)
     assert_same_rows(filled, sql_rows(cleaning_sql.IMPUTE_MEDIAN_CASCADE, many_adverts))
     assert portion_counts == [200]
+
+
+def test_quartiles_are_estimated_without_buffering_scans(spark, many_adverts, portion_counts):
+    estimates = QUERIES["approx_group_quartiles"](spark, many_adverts)
+    [price] = sql_rows(cleaning_sql.FILTER_VALID_RANGES, many_adverts)[PRICE].unique().to_pylist()
+    assert rows_of(estimates, "listing_count", "q1", "q3") == [(400, price, price)]
+    assert portion_counts == [200]
